@@ -33,12 +33,14 @@ def _present(path: str) -> Column:
 
 def with_body(messages: DataFrame) -> DataFrame:
     """Add ``_v`` (the parsed body) and ``_is_object`` (it is a JSON object)."""
-    return messages.withColumn("_v", F.expr("try_parse_json(value)")).withColumn(
-        "_is_object", F.regexp_like("value", F.lit(_JSON_OBJECT_START)) & F.col("_v").isNotNull())
+    is_object = F.regexp_like("value", F.lit(_JSON_OBJECT_START)) & F.col("_v").isNotNull()
+    return (messages.withColumn("_v", F.expr("try_parse_json(value)"))
+            .withColumn("_is_object", F.coalesce(is_object, F.lit(False))))
 
 
 def _has_integer_timestamp() -> Column:
-    return F.expr("schema_of_variant(variant_get(_v, '$.timestamp'))") == F.lit("BIGINT")
+    kind = F.expr("schema_of_variant(variant_get(_v, '$.timestamp'))")
+    return F.coalesce(kind == F.lit("BIGINT"), F.lit(False))
 
 
 def _has_meta() -> Column:

@@ -21,19 +21,17 @@ def window_counts(event_rows: DataFrame, size: str = "3 seconds", delay: str = "
     """Events per (tumbling window, wiki); NULL wiki is its own group.
 
     With ``wikis``, only those wikis are reported while the watermark still
-    follows every valid event: the selection is part of the grouping key and
-    applied after the aggregation, because a filter before it would be
-    pushed below the watermark and change it. Other wikis share one counter
-    per window.
+    follows every valid event. A plain filter would be pushed below the
+    watermark (it does not reference the event time) and so change it;
+    instead other wikis share one counter per window, and the selection is a
+    filter on an aggregate, which stays after the aggregation.
     """
     watermarked = event_rows.withWatermark("event_time", delay)
     win = F.window("event_time", size)
     if wikis:
-        selected = F.col("wiki").isin(wikis)
-        counts = (watermarked.groupBy(win.alias("window"),
-                                      F.when(selected, F.col("wiki")).alias("wiki"),
-                                      selected.alias("_selected"))
-                  .agg(F.count(F.lit(1)).alias("cnt"))
+        selected = F.coalesce(F.col("wiki").isin(wikis), F.lit(False))
+        counts = (watermarked.groupBy(win.alias("window"), F.when(selected, F.col("wiki")).alias("wiki"))
+                  .agg(F.count(F.lit(1)).alias("cnt"), F.max(selected).alias("_selected"))
                   .where(F.col("_selected")))
     else:
         counts = (watermarked.groupBy(win.alias("window"), "wiki")
