@@ -2,27 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from infolens.operators.broadcast import checked_broadcast
 
 
-def nearest_by_prefix(keys: DataFrame, key_col: str, reference: DataFrame, ref_col: str,
+def prefix_candidates(df: DataFrame, key_col: str, reference: DataFrame, ref_col: str,
                       prefix: int = 4, carry: list[str] | None = None) -> DataFrame:
-    """Match each distinct key to the nearest reference name sharing its prefix.
+    """Pair each row of ``df`` with the reference names sharing the first
+    ``prefix`` characters of its key (case- and accent-sensitive), with the
+    edit distance between the lower-cased names in ``_distance``.
 
-    A key and a reference name are candidates when their first ``prefix``
-    characters are equal (case- and accent-sensitive): this is an equi-join on
-    the prefix, not a cross join, and each key meets only the reference names
-    of its own block. Among candidates the lowest edit distance between the
-    lower-cased names wins, ties going to the smaller reference name. Keys
-    with no candidate are dropped.
-
-    Only distinct keys are matched, and the reference is broadcast after a
-    size check, so the key side is never shuffled for the join; the final
-    per-key minimum is a partial (map-side) aggregation. Returns
-    ``key_col, ref_col, distance`` plus any ``carry`` columns of the reference.
+    This is an equi-join on the prefix block, not a cross join: a key meets
+    only the reference names of its own block, so the pairs per key are
+    bounded by the reference (a fixed dimension), which is broadcast after a
+    size check. ``df`` is not shuffled. Reference columns come out as
+    ``_ref`` and ``_carry_<name>``.
     """
     carry = carry or []
     ref = reference.select(
@@ -30,15 +26,32 @@ def nearest_by_prefix(keys: DataFrame, key_col: str, reference: DataFrame, ref_c
         F.substring(F.col(ref_col), 1, prefix).alias("_block"),
         *[F.col(c).alias(f"_carry_{c}") for c in carry],
     ).where(F.col("_ref").isNotNull())
-    distinct_keys = (keys.select(F.col(key_col).alias("_key"))
-                     .where(F.col("_key").isNotNull()).distinct()
-                     .withColumn("_block", F.substring("_key", 1, prefix)))
-    candidates = distinct_keys.join(checked_broadcast(ref), "_block").withColumn(
-        "_distance", F.levenshtein(F.lower("_key"), F.lower("_ref")))
-    best = candidates.groupBy("_key").agg(
-        F.min(F.struct("_distance", "_ref", *[f"_carry_{c}" for c in carry])).alias("_best"))
+    keyed = df.where(F.col(key_col).isNotNull()).withColumn(
+        "_block", F.substring(F.col(key_col), 1, prefix))
+    return (keyed.join(checked_broadcast(ref), "_block").drop("_block")
+            .withColumn("_distance", F.levenshtein(F.lower(F.col(key_col)), F.lower("_ref"))))
+
+
+def best_candidate(carry: list[str] | None = None) -> Column:
+    """The candidate of least distance, ties to the smaller reference name."""
+    return F.min(F.struct("_distance", "_ref", *[f"_carry_{c}" for c in carry or []]))
+
+
+def nearest_by_prefix(keys: DataFrame, key_col: str, reference: DataFrame, ref_col: str,
+                      prefix: int = 4, carry: list[str] | None = None) -> DataFrame:
+    """Match each distinct key to the nearest reference name sharing its prefix.
+
+    Among candidates (see :func:`prefix_candidates`) the lowest edit distance
+    wins, ties going to the smaller reference name; keys with no candidate
+    are dropped. Returns ``key_col, ref_col, distance`` plus the ``carry``
+    columns of the reference.
+    """
+    carry = carry or []
+    distinct_keys = keys.select(key_col).distinct()
+    cands = prefix_candidates(distinct_keys, key_col, reference, ref_col, prefix, carry)
+    best = cands.groupBy(key_col).agg(best_candidate(carry).alias("_best"))
     return best.select(
-        F.col("_key").alias(key_col),
+        key_col,
         F.col("_best._ref").alias(ref_col),
         F.col("_best._distance").alias("distance"),
         *[F.col(f"_best._carry_{c}").alias(c) for c in carry],

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from infolens.functions import normalise as N
 from infolens.functions.infobox import attributes
-from infolens.operators.matching import nearest_by_prefix
+from infolens.operators.matching import best_candidate, nearest_by_prefix, prefix_candidates
 from infolens.plans.corpus import of_type
 
 FOOTBALLER = "Infobox Footballeur"
@@ -87,15 +87,17 @@ def footballer_stats(players: DataFrame, countries: DataFrame, weight: str = "he
     reproduces the published table: each (token, foot) group's mean weighted
     by all its players, heights or not.
     """
+    # Match the (token, foot) partials themselves: one corpus scan, and the
+    # per-group pick keeps the partials' partitioning (no further shuffle).
     partials = _group_partials(players)
-    matches = nearest_by_prefix(partials.select("nationality"), "nationality", countries,
-                                "french", carry=["english"])
-    matches = matches.select("nationality", F.col("english").alias("country_en"))
-    joined = partials.join(matches, "nationality")
+    group = ["nationality", "foot", "n", "n_height", "sum_height"]
+    cands = prefix_candidates(partials, "nationality", countries, "french", carry=["english"])
+    joined = (cands.groupBy(*group).agg(best_candidate(["english"]).alias("_best"))
+              .select(*group, F.col("_best._carry_english").alias("country_en")))
     if weight == "heights":
-        avg = F.try_divide(F.sum("sum_height"), F.sum("n_height")).cast("double")
+        avg = F.try_divide(F.sum("sum_height").cast("double"), F.sum("n_height"))
     elif weight == "rows":
-        group_mean = F.try_divide(F.col("sum_height"), F.col("n_height")).cast("double")
+        group_mean = F.try_divide(F.col("sum_height").cast("double"), F.col("n_height"))
         avg = F.try_divide(F.sum(F.col("n") * group_mean), F.sum("n").cast("double"))
     else:
         raise ValueError("weight must be 'heights' or 'rows'")

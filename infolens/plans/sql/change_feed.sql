@@ -12,6 +12,6 @@ o AS (
 valid AS (
     SELECT *, CAST(j ->> '$.timestamp' AS BIGINT) AS ts, j ->> '$.wiki' AS wiki FROM o WHERE is_object AND has_ts
 )
-SELECT CAST(TRY_CAST(j ->> '$.id' AS BIGINT) AS VARCHAR) AS id, j ->> '$.title' AS title,
+SELECT CAST(CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j ->> '$.id' AS BIGINT) END AS VARCHAR) AS id, j ->> '$.title' AS title,
        j ->> '$.server_name' AS server_name, TRY_CAST(j ->> '$.bot' AS BOOLEAN) AS bot
 FROM o WHERE is_object

@@ -19,13 +19,21 @@ NOT_JSON = "not_json"
 NO_TIMESTAMP = "no_timestamp"
 NO_META = "no_meta"
 
-_JSON_OBJECT_START = r"^[ \t\n\r]*\{"
+# A body is one JSON object: "{" first and "}" last (JSON white space aside);
+# the parser itself stops after the first value, so text after it is caught here.
+_JSON_OBJECT_TEXT = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
 
 
 def _get(path: str, type_: str) -> Column:
     return F.expr(f"try_variant_get(_v, '{path}', '{type_}')")
 
 
+def _integer(path: str) -> Column:
+    """A JSON integer as bigint; NULL for any other JSON type (text, fraction)."""
+    kind = F.expr(f"schema_of_variant(variant_get(_v, '{path}'))")
+    return F.when(kind == F.lit("BIGINT"), _get(path, "bigint"))
+
+
 def _present(path: str) -> Column:
     """The key exists (its value may be JSON null)."""
     return F.expr(f"variant_get(_v, '{path}')").isNotNull()
@@ -33,7 +41,7 @@ def _present(path: str) -> Column:
 
 def with_body(messages: DataFrame) -> DataFrame:
     """Add ``_v`` (the parsed body) and ``_is_object`` (it is a JSON object)."""
-    is_object = F.regexp_like("value", F.lit(_JSON_OBJECT_START)) & F.col("_v").isNotNull()
+    is_object = F.regexp_like("value", F.lit(_JSON_OBJECT_TEXT)) & F.col("_v").isNotNull()
     return (messages.withColumn("_v", F.expr("try_parse_json(value)"))
             .withColumn("_is_object", F.coalesce(is_object, F.lit(False))))
 
@@ -65,14 +73,14 @@ def change_records(messages: DataFrame) -> DataFrame:
     top-level fields. Messages that are not JSON objects, or whose ``meta``
     lacks one of the five keys, give no row (see :func:`record_rejects`)."""
     body = with_body(messages)
-    meta = F.struct(*[_get(f"$.meta.{k}", "bigint" if k == "offset" else "string").alias(k)
-                      for k in META_KEYS])
+    meta = F.struct(*[(_integer(f"$.meta.{k}") if k == "offset" else _get(f"$.meta.{k}", "string"))
+                      .alias(k) for k in META_KEYS])
     record = [
         meta.alias("meta"),
-        _get("$.id", "bigint").alias("id"),
+        _integer("$.id").alias("id"),
         _get("$.title", "string").alias("title"),
         _get("$.comment", "string").alias("comment"),
-        _get("$.timestamp", "bigint").alias("timestamp"),
+        _integer("$.timestamp").alias("timestamp"),
         _get("$.user", "string").alias("user"),
         _get("$.bot", "boolean").alias("bot"),
         _get("$.length", "struct<old: bigint, new: bigint>").alias("length"),
@@ -96,9 +104,9 @@ def parse_changes(messages: DataFrame) -> DataFrame:
     """Typed change events: JSON objects with an integer ``timestamp`` (epoch seconds)."""
     body = with_body(messages)
     record = [
-        _get("$.id", "bigint").alias("id"),
+        _integer("$.id").alias("id"),
         _get("$.title", "string").alias("title"),
-        _get("$.timestamp", "bigint").alias("timestamp"),
+        _integer("$.timestamp").alias("timestamp"),
         _get("$.user", "string").alias("user"),
         _is_bot_strict().alias("is_bot"),
         _get("$.server_name", "string").alias("server_name"),
@@ -120,7 +128,7 @@ def change_feed(messages: DataFrame) -> DataFrame:
     server name and bot flag."""
     body = with_body(messages)
     record = [
-        _get("$.id", "bigint").cast("string").alias("id"),
+        _integer("$.id").cast("string").alias("id"),
         _get("$.title", "string").alias("title"),
         _get("$.server_name", "string").alias("server_name"),
         _get("$.bot", "boolean").alias("bot"),
@@ -166,8 +174,8 @@ def events(messages: DataFrame, unit: str = "s") -> DataFrame:
         ts.alias("timestamp"),
         event_time.alias("event_time"),
     ]
-    return _emit(body, F.col("_is_object") & _has_integer_timestamp(), record,
-                 ["partition", "offset", "arrived"])
+    position = [c for c in ("partition", "offset", "arrived") if c in messages.columns]
+    return _emit(body, F.col("_is_object") & _has_integer_timestamp(), record, position)
 
 
 def topic_records(records: DataFrame) -> DataFrame:
