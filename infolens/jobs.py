@@ -21,7 +21,7 @@ from infolens.plans import films as FI
 from infolens.plans import football as FO
 from infolens.plans import reports as R
 from infolens.plans import skyscrapers as S
-from infolens.session import work_folder
+from infolens.session import checkpoint_root, work_folder
 from infolens.sources import tables as io
 from infolens.sources.feed import feed_file_stream
 from infolens.streaming import changes as CH
@@ -363,7 +363,11 @@ def edits_by_subdomain(spark, data_dir):
 
 
 def late_change_events(spark, data_dir):
+    """Events dropped as late. The typed events are checkpointed (written once
+    to the checkpoint root) because the analysis reads them twice: for the
+    running maximum within each arrival bucket and for the per-bucket maxima."""
     messages = io.read_feed_messages(_utc(spark), io.table_path(data_dir, "feed_messages"))
-    return W.late_events(CH.events(messages))
+    checkpoint_root(spark)
+    return W.late_events(CH.events(messages).checkpoint())
 
 

@@ -19,9 +19,10 @@ NOT_JSON = "not_json"
 NO_TIMESTAMP = "no_timestamp"
 NO_META = "no_meta"
 
-# A body is one JSON object: "{" first and "}" last (JSON white space aside);
-# the parser itself stops after the first value, so text after it is caught here.
-_JSON_OBJECT_TEXT = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
+# A body is one JSON object: "{" first and "}" last, JSON white space aside.
+# The parser stops after the first value, so text after it is caught here.
+_STARTS_AS_OBJECT = r"^[ \t\n\r]*\{"
+_ENDS_AS_OBJECT = "endswith(trim(TRAILING ' \\t\\n\\r' FROM value), '}')"
 
 
 def _get(path: str, type_: str) -> Column:
@@ -41,7 +42,8 @@ def _present(path: str) -> Column:
 
 def with_body(messages: DataFrame) -> DataFrame:
     """Add ``_v`` (the parsed body) and ``_is_object`` (it is a JSON object)."""
-    is_object = F.regexp_like("value", F.lit(_JSON_OBJECT_TEXT)) & F.col("_v").isNotNull()
+    is_object = (F.regexp_like("value", F.lit(_STARTS_AS_OBJECT)) & F.expr(_ENDS_AS_OBJECT)
+                 & F.col("_v").isNotNull())
     return (messages.withColumn("_v", F.expr("try_parse_json(value)"))
             .withColumn("_is_object", F.coalesce(is_object, F.lit(False))))
 
