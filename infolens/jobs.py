@@ -55,6 +55,13 @@ def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_file_stream(_utc(spark), io.table_path(data_dir, "feed_messages"))
 
 
+def _summary(df: DataFrame) -> DataFrame:
+    """Materialise a small summary once (checkpointed under the checkpoint root)
+    so report queries that read it several times scan the corpus once."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 # Corpus
 
 def stage_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,8 +191,8 @@ def movies_top_countries(spark, data_dir, limit: int = 5):
 
 def movies_by_genre_country(spark, data_dir, genre: str = "%", genre_limit: int = 5,
                             country_limit: int = 5):
-    return R.genre_country_cells(film_stats_by_genre_country(spark, data_dir), genre,
-                                 genre_limit, country_limit)
+    table = _summary(film_stats_by_genre_country(spark, data_dir))
+    return R.genre_country_cells(table, genre, genre_limit, country_limit)
 
 
 def total_movies(spark, data_dir, genre: str = "%", genre_limit: int = 5, country_limit: int = 5):
@@ -194,7 +201,7 @@ def total_movies(spark, data_dir, genre: str = "%", genre_limit: int = 5, countr
 
 
 def boxplot_films_by_genre(spark, data_dir, limit: int = 5):
-    film_rows = films(spark, data_dir)
+    film_rows = _summary(films(spark, data_dir))
     return R.genre_boxplot(FI.stats_by_genre(film_rows), FI.stats_by_genre_country(film_rows), limit)
 
 
@@ -235,7 +242,8 @@ def football_right_vs_left(spark, data_dir):
 
 def football_selected_data(spark, data_dir, country: str = "%", foot: str | None = "%",
                            limit: int = 5):
-    return R.football_selection(footballer_stats(spark, data_dir), country, foot, limit)
+    stats = _summary(footballer_stats(spark, data_dir))
+    return R.football_selection(stats, country, foot, limit)
 
 
 def football_selection_total(spark, data_dir, country: str = "%", foot: str | None = "%",
@@ -267,7 +275,7 @@ def skyscrapers_selection_total(spark, data_dir, limit: int = 5):
 
 
 def skyscrapers_top_country_rows(spark, data_dir, limit: int = 5):
-    return R.top_skyscraper_rows(skyscraper_stats(spark, data_dir), limit)
+    return R.top_skyscraper_rows(_summary(skyscraper_stats(spark, data_dir)), limit)
 
 
 def skyscraper_search_with_totals(spark, data_dir, limit: int = 5, text: str = ""):
