@@ -40,19 +40,27 @@ def _utc(spark: SparkSession) -> SparkSession:
 
 
 def articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return io.read_articles(_utc(spark), io.table_path(data_dir, "articles"))
+    """The article dump: ``articles.parquet``, or a JSON-lines ``articles.jsonl``."""
+    return io.read_articles(_utc(spark), *io.find_table(spark, data_dir, "articles"))
 
 
 def countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return io.read_countries(spark, io.table_path(data_dir, "countries"))
+    return io.read_countries(spark, *io.find_table(spark, data_dir, "countries"))
 
 
 def requested_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return io.read_requested_cities(spark, io.table_path(data_dir, "requested_cities"))
+    return io.read_requested_cities(spark, *io.find_table(spark, data_dir, "requested_cities"))
+
+
+def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored feed messages, read as a batch table."""
+    return io.read_feed_messages(_utc(spark), *io.find_table(spark, data_dir, "feed_messages"))
 
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_file_stream(_utc(spark), io.table_path(data_dir, "feed_messages"))
+    """Stored feed messages, read as a stream."""
+    path, fmt = io.find_table(_utc(spark), data_dir, "feed_messages")
+    return feed_file_stream(spark, path, fmt)
 
 
 def _summary(df: DataFrame) -> DataFrame:
@@ -374,7 +382,7 @@ def late_change_events(spark, data_dir):
     """Events dropped as late. The typed events are checkpointed (written once
     to the checkpoint root) because the analysis reads them twice: for the
     running maximum within each arrival bucket and for the per-bucket maxima."""
-    messages = io.read_feed_messages(_utc(spark), io.table_path(data_dir, "feed_messages"))
+    messages = feed_messages(spark, data_dir)
     checkpoint_root(spark)
     return W.late_events(CH.events(messages).checkpoint())
 

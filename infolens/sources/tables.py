@@ -16,33 +16,57 @@ from pyspark.sql import types as T
 from infolens import schemas
 
 
+# Extensions tried, in order, when a table is looked up by name in a folder.
+TABLE_FORMATS = [("parquet", "parquet"), ("jsonl", "json"), ("json", "json"), ("csv", "csv")]
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of Parquet tables."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def find_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """``(path, format)`` of table ``name`` in ``data_dir``: ``name.parquet``,
+    ``name.jsonl``, ``name.json`` or ``name.csv`` (a file or a folder of parts),
+    on any file system Spark can reach."""
+    for ext, fmt in TABLE_FORMATS:
+        path = os.path.join(data_dir, f"{name}.{ext}")
+        if _exists(spark, path):
+            return path, fmt
+    raise FileNotFoundError(f"no table {name!r} in {data_dir}")
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
-               fmt: str = "parquet") -> DataFrame:
+               fmt: str = "parquet", mode: str = "PERMISSIVE") -> DataFrame:
     """Read a table with a declared schema.
 
     ``fmt`` is ``parquet``, ``json`` (one JSON document per line) or ``csv``
     (headered). Columns of the file that the schema does not declare are not
-    read; declared columns missing from a JSON record are null.
+    read; declared columns missing from a JSON record are null. For JSON,
+    ``mode`` decides what a malformed line becomes: a row of NULLs
+    (``PERMISSIVE``, Spark's default) or nothing (``DROPMALFORMED``).
     """
     reader = spark.read.schema(schema)
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "json":
-        return reader.option("mode", "PERMISSIVE").json(path)
+        return reader.option("mode", mode).json(path)
     if fmt == "csv":
         return reader.option("header", True).csv(path)
     raise ValueError(f"unknown format {fmt!r}")
 
 
 def read_articles(spark: SparkSession, path: str, fmt: str = "parquet",
-                  schema: T.StructType = schemas.ARTICLE) -> DataFrame:
+                  schema: T.StructType = schemas.ARTICLE, mode: str = "PERMISSIVE") -> DataFrame:
     """The article dump, as nested records with the declared partial schema."""
-    return read_table(spark, path, schema, fmt)
+    return read_table(spark, path, schema, fmt, mode)
 
 
 def read_countries(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
