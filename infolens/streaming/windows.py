@@ -59,32 +59,42 @@ def edits_by_subdomain(messages: DataFrame) -> DataFrame:
 
 
 def late_events(event_rows: DataFrame, size_seconds: int = 3, delay_seconds: int = 1,
-                bucket: str = "minute") -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """Events a windowed count drops because their window had already closed.
 
     Events are taken in arrival order (``arrived``, then partition, offset).
     An event is late when the largest event time among events that arrived
     before it, minus ``delay``, has reached its window's end.
 
-    The running maximum is computed in two levels so no single task sees the
-    whole feed: within each arrival ``bucket`` (a window partitioned by
-    bucket), and across buckets over the per-bucket maxima (one row per
-    bucket).
+    The running maximum is computed in two levels so no task sees the whole
+    feed, however bursty the arrivals. Arrival times are cut into ``buckets``
+    of about equal size at approximate quantiles (``buckets - 1`` cut points
+    come back to the driver); the maximum runs within each bucket, and the
+    maxima of all earlier buckets (one row per bucket, a bounded broadcast)
+    are added. The bucket is a pure function of the arrival time, so both
+    uses of the events agree on it. Reading the events twice, callers should
+    pass a materialised (checkpointed) input.
     """
-    rows = (event_rows.where(F.col("event_time").isNotNull())
-            .withColumn("_bucket", F.date_trunc(bucket, "arrived"))
-            .withColumn("_t", F.unix_millis("event_time")))
+    spark = event_rows.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ["arrived", "partition", "offset"]
+    rows = (event_rows.where(F.col("event_time").isNotNull())
+            .select(*order, "wiki", "timestamp", F.unix_millis("event_time").alias("_t"),
+                    F.unix_micros("arrived").alias("_a")))
+    cuts = sorted(set(rows.approxQuantile("_a", [i / n for i in range(1, n)], 0.001))) if n > 1 else []
+    bucket = F.aggregate(F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>"),
+                         F.lit(0), lambda acc, c: acc + F.when(F.col("_a") >= c, 1).otherwise(0))
+    rows = rows.withColumn("_bucket", bucket)
     within = (Window.partitionBy("_bucket").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("_max_in_bucket", F.max("_t").over(within))
+    ranked = rows.withColumn("_max_in_bucket", F.max("_t").over(within))
     bucket_max = rows.groupBy("_bucket").agg(F.max("_t").alias("_bucket_max"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = bucket_max.select("_bucket", F.max("_bucket_max").over(before).alias("_max_before"))
     size_ms = size_seconds * 1000
     win_start = F.floor(F.col("_t") / size_ms) * size_ms
     seen = F.greatest(F.col("_max_in_bucket"), F.col("_max_before"))
-    out = (rows.join(prefix, "_bucket")
+    out = (ranked.join(F.broadcast(prefix), "_bucket")
            .withColumn("win_start", win_start.cast("bigint"))
            .withColumn("watermark_ms", seen - delay_seconds * 1000))
     late = out.where(F.col("win_start") + size_ms <= F.col("watermark_ms"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from infolens import schemas
-from infolens.session import build_session
+from infolens.session import build_session, checkpoint_root
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +19,7 @@ def spark(tmp_path_factory) -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+    checkpoint_root(session)
     yield session
 
 

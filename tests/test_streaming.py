@@ -108,3 +108,26 @@ def test_late_events_listing(spark):
     late = W.late_events(CH.events(messages)).collect()
     # After 110 arrives the watermark is 109 s: windows ending at or before it are closed.
     assert sorted((r.offset, r.timestamp) for r in late) == [(3, 100), (6, 99)]
+
+
+def test_late_events_agree_for_any_bucket_count(spark):
+    import random
+    rng = random.Random(11)
+    rows, t = [], 1000
+    for i in range(3000):
+        t += rng.choice([0, 1, 1, 2])
+        ts = t - rng.choice([0] * 20 + [2, 5, 30, 700])
+        rows.append((i % 6, i, dt.datetime(2024, 9, 15) + dt.timedelta(milliseconds=37 * i), "w",
+                     json.dumps({"timestamp": ts, "wiki": "w"})))
+    messages = spark.createDataFrame(rows, "partition int, offset bigint, arrived timestamp, key string, value string")
+    events = CH.events(messages).checkpoint()
+    # Plain-Python arrival-order scan.
+    expected, seen = set(), None
+    for p, o, _, _, v in rows:
+        ts = json.loads(v)["timestamp"]
+        if seen is not None and (ts // 3) * 3 + 3 <= seen - 1:
+            expected.add(o)
+        seen = ts if seen is None else max(seen, ts)
+    for n in (1, 7, 64):
+        got = {r.offset for r in W.late_events(events, buckets=n).collect()}
+        assert got == expected
