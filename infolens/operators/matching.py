@@ -9,7 +9,8 @@ from infolens.operators.broadcast import checked_broadcast
 
 
 def prefix_candidates(df: DataFrame, key_col: str, reference: DataFrame, ref_col: str,
-                      prefix: int = 4, carry: list[str] | None = None) -> DataFrame:
+                      prefix: int = 4, carry: list[str] | None = None,
+                      max_distance: int | None = None) -> DataFrame:
     """Pair each row of ``df`` with the reference names sharing the first
     ``prefix`` characters of its key (case- and accent-sensitive), with the
     edit distance between the lower-cased names in ``_distance``.
@@ -18,7 +19,8 @@ def prefix_candidates(df: DataFrame, key_col: str, reference: DataFrame, ref_col
     only the reference names of its own block, so the pairs per key are
     bounded by the reference (a fixed dimension), which is broadcast after a
     size check. ``df`` is not shuffled. Reference columns come out as
-    ``_ref`` and ``_carry_<name>``.
+    ``_ref`` and ``_carry_<name>``. With ``max_distance``, farther pairs are
+    dropped (Spark's thresholded edit distance stops early on them).
     """
     carry = carry or []
     ref = reference.select(
@@ -28,8 +30,12 @@ def prefix_candidates(df: DataFrame, key_col: str, reference: DataFrame, ref_col
     ).where(F.col("_ref").isNotNull())
     keyed = df.where(F.col(key_col).isNotNull()).withColumn(
         "_block", F.substring(F.col(key_col), 1, prefix))
-    return (keyed.join(checked_broadcast(ref), "_block").drop("_block")
-            .withColumn("_distance", F.levenshtein(F.lower(F.col(key_col)), F.lower("_ref"))))
+    left, right = F.lower(F.col(key_col)), F.lower(F.col("_ref"))
+    pairs = keyed.join(checked_broadcast(ref), "_block").drop("_block")
+    if max_distance is None:
+        return pairs.withColumn("_distance", F.levenshtein(left, right))
+    return (pairs.withColumn("_distance", F.levenshtein(left, right, max_distance))
+            .where(F.col("_distance") >= 0))
 
 
 def best_candidate(carry: list[str] | None = None) -> Column:
@@ -38,7 +44,8 @@ def best_candidate(carry: list[str] | None = None) -> Column:
 
 
 def nearest_by_prefix(keys: DataFrame, key_col: str, reference: DataFrame, ref_col: str,
-                      prefix: int = 4, carry: list[str] | None = None) -> DataFrame:
+                      prefix: int = 4, carry: list[str] | None = None,
+                      max_distance: int | None = None) -> DataFrame:
     """Match each distinct key to the nearest reference name sharing its prefix.
 
     Among candidates (see :func:`prefix_candidates`) the lowest edit distance
@@ -48,7 +55,8 @@ def nearest_by_prefix(keys: DataFrame, key_col: str, reference: DataFrame, ref_c
     """
     carry = carry or []
     distinct_keys = keys.select(key_col).distinct()
-    cands = prefix_candidates(distinct_keys, key_col, reference, ref_col, prefix, carry)
+    cands = prefix_candidates(distinct_keys, key_col, reference, ref_col, prefix, carry,
+                              max_distance)
     best = cands.groupBy(key_col).agg(best_candidate(carry).alias("_best"))
     return best.select(
         key_col,
@@ -67,3 +75,12 @@ def translate(df: DataFrame, on: str, reference: DataFrame, ref_col: str, out_co
     joined = df.join(checked_broadcast(ref), F.col(on) == F.col("_ref"), "inner")
     cols = [F.col("_out").alias(out_name) if c == on else F.col(c) for c in df.columns]
     return joined.select(*cols)
+
+
+def best_per_group(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """The first row of each group under ``order`` (which should end with a
+    tie-break). Spark plans the rank-1 filter as a per-group limit before the
+    shuffle, so each task forwards at most one row per group."""
+    from pyspark.sql import Window
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

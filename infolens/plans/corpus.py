@@ -25,6 +25,10 @@ def of_type(articles: DataFrame, type_name: str) -> DataFrame:
     On a staged table the test is on the top-level ``infobox1_name`` column,
     which Parquet row-group statistics can use to skip data.
     """
+    if "family" in articles.columns:
+        # A listed type sits in its own folder; any other type in "other".
+        return articles.where((F.col("family") == type_name)
+                              | ((F.col("family") == "other") & (F.col("infobox1_name") == type_name)))
     if "infobox1_name" in articles.columns:
         return articles.where(F.col("infobox1_name") == type_name)
     return articles.where(entity_type("infoboxes") == type_name)
@@ -39,18 +43,30 @@ def stage_articles(articles: DataFrame) -> DataFrame:
         n_chars.cast("int").alias("n_chars"), "infoboxes")
 
 
-def write_staged(articles: DataFrame, path: str) -> None:
+def write_staged(articles: DataFrame, path: str, families: list[str] | None = None) -> None:
     """Write the staged table, overwriting, with rows of one type kept together.
 
     Sorting within each task (no shuffle) by type clusters each type into few
-    row groups, so a later filter on ``infobox1_name`` skips the rest.
+    row groups, so a later filter on ``infobox1_name`` skips the rest. With
+    ``families``, the table is also partitioned into one folder per listed type
+    plus ``other``, so jobs on those types read only their folder; a few
+    families, not one folder per type, keeps the file count bounded.
     """
-    (stage_articles(articles)
-     .sortWithinPartitions("infobox1_name", "identifier")
-     .write.mode("overwrite").parquet(path))
-
-
-def read_staged(spark: SparkSession, path: str) -> DataFrame:
+    staged = stage_articles(articles)
+    writer_df = staged.sortWithinPartitions("infobox1_name", "identifier")
+    if families:
+        family = F.when(F.col("infobox1_name").isin(families), F.col("infobox1_name")).otherwise("other")
+        (writer_df.withColumn("family", family)
+         .write.mode("overwrite").partitionBy("family").parquet(path))
+    else:
+        writer_df.write.mode("overwrite").parquet(path)
+
+
+def read_staged(spark: SparkSession, path: str, families: bool = False) -> DataFrame:
+    """Read a staged table; with ``families`` the ``family`` folder column is kept."""
+    if families:
+        schema = schemas.STAGED_ARTICLE.add("family", "string")
+        return spark.read.schema(schema).parquet(path)
     return spark.read.schema(schemas.STAGED_ARTICLE).parquet(path)
 
 

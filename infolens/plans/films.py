@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from infolens.functions import normalise as N
-from infolens.functions.infobox import attributes
 from infolens.operators.summaries import duration_summary, exact_quantile
-from infolens.plans.corpus import of_type
+from infolens.plans.entities import extract_entities
 
 FILM = "Infobox Cinéma (film)"
 
@@ -20,8 +19,7 @@ EXCLUDED_COUNTRY = "Afrique"
 
 
 def _film_fields(articles: DataFrame) -> DataFrame:
-    return of_type(articles, FILM).select(
-        F.col("identifier").alias("id"), "name", *attributes(FILM_LABELS, "infoboxes"))
+    return extract_entities(articles, FILM, FILM_LABELS)
 
 
 def films(articles: DataFrame) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from infolens.functions import normalise as N
-from infolens.functions.infobox import attributes
 from infolens.operators.matching import best_candidate, nearest_by_prefix, prefix_candidates
-from infolens.plans.corpus import of_type
+from infolens.plans.entities import extract_entities
 
 FOOTBALLER = "Infobox Footballeur"
 
@@ -26,8 +25,7 @@ KEPT_FEET = ["left", "right", "both"]
 
 
 def _player_fields(articles: DataFrame) -> DataFrame:
-    return of_type(articles, FOOTBALLER).select(
-        F.col("identifier").alias("id"), "name", *attributes(PLAYER_LABELS, "infoboxes"))
+    return extract_entities(articles, FOOTBALLER, PLAYER_LABELS)
 
 
 def footballers(articles: DataFrame) -> DataFrame:

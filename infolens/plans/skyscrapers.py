@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from infolens.functions import normalise as N
-from infolens.functions.infobox import attributes
 from infolens.operators.matching import translate
-from infolens.plans.corpus import of_type
+from infolens.plans.entities import extract_entities
 
 SKYSCRAPER = "Infobox Gratte-ciel"
 
@@ -16,8 +15,7 @@ BUILDING_LABELS = {"pays": "Pays", "hauteur": "Hauteur"}
 
 
 def _building_fields(articles: DataFrame) -> DataFrame:
-    return of_type(articles, SKYSCRAPER).select(
-        F.col("identifier").alias("id"), "name", *attributes(BUILDING_LABELS, "infoboxes"))
+    return extract_entities(articles, SKYSCRAPER, BUILDING_LABELS)
 
 
 def building_heights(articles: DataFrame) -> DataFrame:

@@ -159,3 +159,40 @@ def test_stage_round_trip(spark, tmp_path):
     # Empty and null infobox arrays stay apart.
     kinds = {r.identifier: r.infoboxes for r in back.where(F.col("identifier").isin(5, 6)).collect()}
     assert kinds == {5: [], 6: None}
+
+
+def test_family_partitioned_stage_prunes_and_keeps_results(spark, tmp_path):
+    df = odd_articles(spark)
+    path = str(tmp_path / "staged_families")
+    corpus.write_staged(df, path, families=[COMMUNE])
+    staged = corpus.read_staged(spark, path, families=True)
+    assert sorted(map(str, cities.city_stats(staged).collect())) == \
+        sorted(map(str, cities.city_stats(df).collect()))
+    other = corpus.of_type(staged, "Infobox Localité")
+    assert [r.identifier for r in other.collect()] == [4]
+    plan = other._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "family" in plan
+
+
+def test_generic_extraction_and_rules(spark):
+    from infolens.functions import normalise as N
+    from infolens.plans.entities import extract_entities, normalise
+    arts = articles_df(spark, [entity(1, "Infobox Lac", {"Superficie": "12,30 km 2", "Pays": "France"}),
+                               entity(2, "Infobox Lac", {"Pays": "Italie"})])
+    lakes = extract_entities(arts, "Infobox Lac", {"area_text": "Superficie", "country": "Pays"})
+    typed = normalise(lakes, {"area_km2": ("area_text", N.area),
+                              "country_upper": ("country", F.upper)})
+    assert sorted(tuple(r) for r in typed.collect()) == [
+        (1, "article 1", "12,30 km 2", "France", 12.3, "FRANCE"),
+        (2, "article 2", None, "Italie", None, "ITALIE")]
+
+
+def test_matching_with_a_distance_cap_and_best_per_group(spark):
+    from infolens.operators.matching import best_per_group, nearest_by_prefix
+    ref = spark.createDataFrame([("Nigéria",), ("Niger",)], "french string")
+    keys = spark.createDataFrame([("Nigérian",), ("Nigxxxxxxxx",)], "k string")
+    capped = {r.k: (r.french, r.distance) for r in nearest_by_prefix(keys, "k", ref, "french", max_distance=2).collect()}
+    assert capped == {"Nigérian": ("Nigéria", 1)}
+    df = spark.createDataFrame([("a", 3, "x"), ("a", 1, "y"), ("a", 1, "b"), ("c", 5, "z")], "g string, d int, n string")
+    best = best_per_group(df, ["g"], [F.col("d"), F.col("n")])
+    assert sorted(tuple(r) for r in best.collect()) == [("a", 1, "b"), ("c", 5, "z")]
