@@ -21,6 +21,7 @@ from infolens.plans import films as FI
 from infolens.plans import football as FO
 from infolens.plans import reports as R
 from infolens.plans import skyscrapers as S
+from infolens.plans.entities import extract_entities
 from infolens.session import checkpoint_root, work_folder
 from infolens.sources import tables as io
 from infolens.sources.feed import feed_file_stream
@@ -28,10 +29,10 @@ from infolens.streaming import changes as CH
 from infolens.streaming import runner
 from infolens.streaming import windows as W
 
-# Field labels extracted by the generic entity job: a locality's basic facts.
-LOCALITY = "Infobox Localité"
-LOCALITY_LABELS = {"country": "Pays", "region": "Région", "population": "Population",
-                   "altitude": "Altitude", "coordinates": "Coordonnées"}
+# Field labels extracted by the generic entity job: a commune's administrative
+# facts, which the city table does not carry.
+COMMUNE_ADMIN_LABELS = {"country": "Pays", "region": "Région", "department": "Département",
+                        "insee_code": "Code commune", "demonym": "Gentilé", "altitude": "Altitude"}
 
 
 def _utc(spark: SparkSession) -> SparkSession:
@@ -102,11 +103,10 @@ def infobox_label_coverage(spark, data_dir):
     return corpus.label_coverage(articles(spark, data_dir))
 
 
-def entity_attributes(spark, data_dir):
-    from infolens.functions.infobox import attributes
-    from pyspark.sql import functions as F
-    return corpus.of_type(articles(spark, data_dir), LOCALITY).select(
-        F.col("identifier").alias("id"), "name", *attributes(LOCALITY_LABELS))
+def entity_attributes(spark, data_dir, type_name: str = corpus.COMMUNE,
+                      labels: dict[str, str] | None = None):
+    """Any type's labelled fields as text columns (default: commune administration)."""
+    return extract_entities(articles(spark, data_dir), type_name, labels or COMMUNE_ADMIN_LABELS)
 
 
 # Communes
