@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from infolens import schemas
 from infolens.functions.dates import quarter_label
@@ -65,7 +66,7 @@ def write_staged(articles: DataFrame, path: str, families: list[str] | None = No
 def read_staged(spark: SparkSession, path: str, families: bool = False) -> DataFrame:
     """Read a staged table; with ``families`` the ``family`` folder column is kept."""
     if families:
-        schema = schemas.STAGED_ARTICLE.add("family", "string")
+        schema = T.StructType(schemas.STAGED_ARTICLE.fields + [T.StructField("family", T.StringType())])
         return spark.read.schema(schema).parquet(path)
     return spark.read.schema(schemas.STAGED_ARTICLE).parquet(path)
 
