@@ -59,18 +59,22 @@ def city_stats_for_ids(articles: DataFrame, requested: DataFrame) -> DataFrame:
     """City columns for a kept list of ``(id, name)``; listed ids without an
     article keep one row of NULLs.
 
-    The list is deduplicated first. The corpus is then cut down with a
-    semi-join against the distinct ids (broadcast after a size check), so only
-    matching articles are parsed and the final left join is between two small
-    inputs.
+    The list is deduplicated first. The corpus is cut down with a semi-join
+    against the distinct ids, and the matched articles are paired with the
+    listed pairs by a join that broadcasts the (small) list, both after a
+    size check: the corpus side is never shuffled, and an id repeated across
+    many article rows fans out where those rows are read instead of in one
+    task. Listed ids with no article are added back by an anti-join on ids.
     """
     pairs = requested.select("id", F.col("name").alias("listed_name")).distinct()
     ids = pairs.select("id").distinct()
-    hits = articles.join(checked_broadcast(ids),
-                         articles["identifier"] == ids["id"], "left_semi")
+    hits = articles.join(checked_broadcast(ids), articles["identifier"] == ids["id"], "left_semi")
     parsed = parse_city_fields(_raw_fields(hits)).withColumnRenamed("id", "article_id")
-    joined = pairs.join(parsed, pairs["id"] == parsed["article_id"], "left")
-    return joined.select(*CITY_COLUMNS)
+    matched = parsed.join(checked_broadcast(pairs), parsed["article_id"] == pairs["id"], "inner")
+    found = hits.select(F.col("identifier").alias("id")).distinct()
+    missing = pairs.join(found, "id", "left_anti").select(
+        "id", *[F.lit(None).cast(parsed.schema[c].dataType).alias(c) for c in CITY_COLUMNS[1:]])
+    return matched.select(*CITY_COLUMNS).unionByName(missing)
 
 
 def first_rows(cities: DataFrame, n: int = 20) -> DataFrame:
