@@ -74,32 +74,39 @@ def _summary(df: DataFrame) -> DataFrame:
 # Corpus
 
 def stage_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dump as Parquet with the type as a column; returns the stored table."""
     path = os.path.join(work_folder(spark, "staged_articles"), "articles")
     corpus.write_staged(articles(spark, data_dir), path)
     return corpus.read_staged(spark, path)
 
 
 def infobox_counts(spark, data_dir):
+    """Article rows per first-infobox name, largest first; no infobox is the NULL group."""
     return corpus.infobox_counts(articles(spark, data_dir))
 
 
 def corpus_stats(spark, data_dir):
+    """Total characters, mean characters per article and the number of article rows."""
     return corpus.corpus_stats(articles(spark, data_dir))
 
 
 def creation_timeline(spark, data_dir):
+    """Article rows per creation quarter (2024-Q3); undated rows in the '' bucket."""
     return corpus.creation_timeline(articles(spark, data_dir))
 
 
 def creation_timeline_with_fallback(spark, data_dir):
+    """As creation_timeline, the modification date standing in for a missing creation date."""
     return corpus.creation_timeline(articles(spark, data_dir), fallback_to_modified=True)
 
 
 def city_index(spark, data_dir):
+    """Identifiers and names of the commune articles, by name then id."""
     return corpus.entity_index(articles(spark, data_dir), corpus.COMMUNE)
 
 
 def infobox_label_coverage(spark, data_dir):
+    """Per type and field label, the article rows whose first section has it, and how many have a value."""
     return corpus.label_coverage(articles(spark, data_dir))
 
 
@@ -112,103 +119,127 @@ def entity_attributes(spark, data_dir, type_name: str = corpus.COMMUNE,
 # Communes
 
 def raw_city_fields(spark, data_dir):
+    """Raw text of the commune fields the city table parses."""
     return C.raw_city_fields(articles(spark, data_dir))
 
 
 def city_stats(spark, data_dir):
+    """The typed commune table: mayor, postal code, population, density, coordinates, area."""
     return C.city_stats(articles(spark, data_dir))
 
 
 def city_stats_for_listed_ids(spark, data_dir):
+    """City columns for a kept list of ids; listed ids without an article keep a row of NULLs."""
     return C.city_stats_for_ids(articles(spark, data_dir), requested_cities(spark, data_dir))
 
 
 def city_stats_extract(spark, data_dir):
+    """The first twenty rows of the commune table by id."""
     return C.first_rows(C.city_stats(articles(spark, data_dir)), 20)
 
 
 def normalise_postal_code(spark, data_dir):
+    """Postal code of each commune: the first number, as text."""
     return C.postal_codes(articles(spark, data_dir))
 
 
 def normalise_population(spark, data_dir):
+    """Population and census year of each commune."""
     return C.populations(articles(spark, data_dir))
 
 
 def normalise_density(spark, data_dir):
+    """Density of each commune in inhabitants per km²."""
     return C.densities(articles(spark, data_dir))
 
 
 def normalise_area(spark, data_dir):
+    """Area of each commune in km²."""
     return C.areas(articles(spark, data_dir))
 
 
 def normalise_mandate(spark, data_dir):
+    """Mayor's name, mandate start and end year of each commune."""
     return C.mandates(articles(spark, data_dir))
 
 
 def normalise_coordinates(spark, data_dir):
+    """Signed decimal latitude and longitude of each commune."""
     return C.coordinates(articles(spark, data_dir))
 
 
 # Films
 
 def films(spark, data_dir):
+    """The film table: title, first country, first genre and duration, for films with a duration."""
     return FI.films(articles(spark, data_dir))
 
 
 def normalise_film_duration(spark, data_dir):
+    """Running time of each film in minutes."""
     return FI.durations(articles(spark, data_dir))
 
 
 def primary_genre(spark, data_dir):
+    """First genre word of each film, lower-cased; 'unknown' when missing."""
     return FI.genres(articles(spark, data_dir))
 
 
 def primary_country(spark, data_dir):
+    """First production-country word of each film."""
     return FI.countries(articles(spark, data_dir))
 
 
 def film_stats_by_genre(spark, data_dir):
+    """Film durations per genre: count, quartiles, extremes, mean, median."""
     return FI.stats_by_genre(films(spark, data_dir))
 
 
 def film_stats_by_country(spark, data_dir):
+    """Film durations per first production country: count, quartiles, extremes."""
     return FI.stats_by_country(films(spark, data_dir))
 
 
 def film_stats_by_genre_country(spark, data_dir):
+    """The report's film table: durations per genre and country, without unknown countries or 'Afrique'."""
     return FI.stats_by_genre_country(films(spark, data_dir))
 
 
 def film_duration_quartiles_exact(spark, data_dir):
+    """Exact lower and upper duration quartiles per genre."""
     return FI.exact_quartiles_by_genre(films(spark, data_dir))
 
 
 def film_countries(spark, data_dir):
+    """Distinct countries of the report's film table."""
     return R.distinct_values(film_stats_by_genre_country(spark, data_dir), "country")
 
 
 def movies_top_genres(spark, data_dir, limit: int = 5):
+    """Genres with the most films (top ten, then cut to ``limit``)."""
     return R.top_genres(film_stats_by_genre_country(spark, data_dir), limit)
 
 
 def movies_top_countries(spark, data_dir, limit: int = 5):
+    """Countries with the most films, cut to ``limit``."""
     return R.top_countries(film_stats_by_genre_country(spark, data_dir), limit)
 
 
 def movies_by_genre_country(spark, data_dir, genre: str = "%", genre_limit: int = 5,
                             country_limit: int = 5):
+    """Film-table cells in the top genres and top countries whose genre matches a pattern."""
     table = _summary(film_stats_by_genre_country(spark, data_dir))
     return R.genre_country_cells(table, genre, genre_limit, country_limit)
 
 
 def total_movies(spark, data_dir, genre: str = "%", genre_limit: int = 5, country_limit: int = 5):
+    """Films in the current genre-by-country selection."""
     cells = movies_by_genre_country(spark, data_dir, genre, genre_limit, country_limit)
     return R.total(cells, "n_movies")
 
 
 def boxplot_films_by_genre(spark, data_dir, limit: int = 5):
+    """Duration summaries of the top genres, capitalised, by median descending."""
     film_rows = _summary(films(spark, data_dir))
     return R.genre_boxplot(FI.stats_by_genre(film_rows), FI.stats_by_genre_country(film_rows), limit)
 
@@ -216,87 +247,106 @@ def boxplot_films_by_genre(spark, data_dir, limit: int = 5):
 # Footballers
 
 def footballers(spark, data_dir):
+    """The typed player table: team, position, nationality, height, foot, death, alive."""
     return FO.footballers(articles(spark, data_dir))
 
 
 def normalise_person_height(spark, data_dir):
+    """Height of each player in metres."""
     return FO.person_heights(articles(spark, data_dir))
 
 
 def normalise_foot(spark, data_dir):
+    """Strong foot of each player as left, right or both."""
     return FO.feet(articles(spark, data_dir))
 
 
 def nationality_country_match(spark, data_dir):
+    """Nearest country for each distinct nationality token."""
     return FO.nationality_matches(footballers(spark, data_dir), countries(spark, data_dir))
 
 
 def footballer_stats(spark, data_dir):
+    """Players and mean height per matched country and foot."""
     return FO.footballer_stats(footballers(spark, data_dir), countries(spark, data_dir))
 
 
 def footballer_stats_row_weighted(spark, data_dir):
+    """Footballer statistics with group means weighted by all players, as published."""
     return FO.footballer_stats(footballers(spark, data_dir), countries(spark, data_dir),
                                weight="rows")
 
 
 def football_countries(spark, data_dir):
+    """Distinct countries of the footballer statistics."""
     return R.distinct_values(footballer_stats(spark, data_dir), "country_ref")
 
 
 def football_right_vs_left(spark, data_dir):
+    """Percent right-footed among left- and right-footed players per country."""
     return R.right_foot_share(footballer_stats(spark, data_dir))
 
 
 def football_selected_data(spark, data_dir, country: str = "%", foot: str | None = "%",
                            limit: int = 5):
+    """Largest footballer cells matching country and foot patterns, with their right-foot share."""
     stats = _summary(footballer_stats(spark, data_dir))
     return R.football_selection(stats, country, foot, limit)
 
 
 def football_selection_total(spark, data_dir, country: str = "%", foot: str | None = "%",
                              limit: int = 5):
+    """Players in the current football selection."""
     return R.total(football_selected_data(spark, data_dir, country, foot, limit), "n_players")
 
 
 # Skyscrapers
 
 def normalise_building_height(spark, data_dir):
+    """Height of each skyscraper in metres."""
     return S.building_heights(articles(spark, data_dir))
 
 
 def skyscraper_buildings(spark, data_dir):
+    """Skyscrapers with their height and English country name."""
     return S.buildings(articles(spark, data_dir), countries(spark, data_dir))
 
 
 def skyscraper_stats(spark, data_dir):
+    """Skyscrapers and height summary per English country name."""
     return S.skyscraper_stats(skyscraper_buildings(spark, data_dir))
 
 
 def skyscrapers_top_countries(spark, data_dir, limit: int = 5):
+    """Countries with the most skyscrapers, cut to ``limit``."""
     return R.top_skyscraper_countries(skyscraper_stats(spark, data_dir), limit)
 
 
 def skyscrapers_selection_total(spark, data_dir, limit: int = 5):
+    """Skyscrapers in the top-country selection."""
     return R.total(skyscrapers_top_countries(spark, data_dir, limit), "n_skyscrapers",
                    "skyscrapers_total")
 
 
 def skyscrapers_top_country_rows(spark, data_dir, limit: int = 5):
+    """Full statistics rows of the top countries, largest first."""
     return R.top_skyscraper_rows(_summary(skyscraper_stats(spark, data_dir)), limit)
 
 
 def skyscraper_search_with_totals(spark, data_dir, limit: int = 5, text: str = ""):
+    """Top-country rows containing a search text, then a totals row."""
     return R.search_with_totals(skyscrapers_top_country_rows(spark, data_dir, limit), text)
 
 
 # Report headline numbers
 
 def report_headline_stats(spark, data_dir):
+    """The report's headline numbers: articles, characters, mean characters."""
     return R.headline_stats(corpus_stats(spark, data_dir))
 
 
 def report_article_dates(spark, data_dir):
+    """Articles per creation quarter, without the undated bucket."""
     return R.dated_quarters(creation_timeline(spark, data_dir))
 
 
@@ -313,35 +363,43 @@ def _stream_table(spark: SparkSession, stream: DataFrame, name: str, fmt: str =
 
 
 def normalise_changes(spark, data_dir):
+    """Forwarded record of each readable change message (stream)."""
     return _stream_table(spark, CH.change_records(feed_stream(spark, data_dir)), "normalise_changes")
 
 
 def change_record_rejects(spark, data_dir):
+    """Messages the record normaliser sets aside, with the reason (stream)."""
     return _stream_table(spark, CH.record_rejects(feed_stream(spark, data_dir)), "record_rejects")
 
 
 def publish_changes(spark, data_dir):
+    """Topic records for the forwarded changes: key, JSON value, header (stream)."""
     records = CH.topic_records(CH.change_records(feed_stream(spark, data_dir)))
     return _stream_table(spark, records, "publish_changes")
 
 
 def parse_changes(spark, data_dir):
+    """Typed change events (stream)."""
     return _stream_table(spark, CH.parse_changes(feed_stream(spark, data_dir)), "parse_changes")
 
 
 def change_rejects(spark, data_dir):
+    """Messages that cannot be typed, with the reason (stream)."""
     return _stream_table(spark, CH.change_rejects(feed_stream(spark, data_dir)), "change_rejects")
 
 
 def change_feed(spark, data_dir):
+    """Stateless feed: id as text, title, server name, bot flag (stream)."""
     return _stream_table(spark, CH.change_feed(feed_stream(spark, data_dir)), "change_feed")
 
 
 def change_log_lines(spark, data_dir):
+    """One 'Title: …, User: …' line per message (stream)."""
     return _stream_table(spark, CH.change_log_lines(feed_stream(spark, data_dir)), "change_log_lines")
 
 
 def raw_feed_tail(spark, data_dir):
+    """Messages passed through unparsed (stream)."""
     raw = feed_stream(spark, data_dir).select("partition", "offset", "value")
     return _stream_table(spark, raw, "raw_feed_tail")
 
@@ -353,23 +411,28 @@ def _window_job(spark, data_dir, name, size="3 seconds", wikis=None, unit="s"):
 
 
 def edit_window_counts(spark, data_dir, unit: str = "s"):
+    """Closed three-second windows per wiki under a one-second watermark (stream)."""
     return _window_job(spark, data_dir, "edit_window_counts", unit=unit)
 
 
 def edit_window_counts_selected_wikis(spark, data_dir, unit: str = "s"):
+    """Closed three-second windows of the English and French wikis (stream)."""
     return _window_job(spark, data_dir, "edit_window_counts_selected_wikis",
                        wikis=["enwiki", "frwiki"], unit=unit)
 
 
 def edits_per_wiki_hourly(spark, data_dir, unit: str = "s"):
+    """Closed one-hour windows per wiki (stream)."""
     return _window_job(spark, data_dir, "edits_per_wiki_hourly", size="1 hour", unit=unit)
 
 
 def window_log_lines(spark, data_dir):
+    """One log line per closed three-second window (stream)."""
     return W.window_log_lines(edit_window_counts(spark, data_dir))
 
 
 def edits_by_subdomain(spark, data_dir):
+    """Running count per first server-name label, without commons and unknown servers (stream, update mode)."""
     base = work_folder(spark, "edits_by_subdomain")
     counts = W.edits_by_subdomain(feed_stream(spark, data_dir))
     runner.run_to_end(runner.start_update_table(counts, os.path.join(base, "out"),
@@ -387,3 +450,4 @@ def late_change_events(spark, data_dir):
     return W.late_events(CH.events(messages).checkpoint())
 
 
+
