@@ -272,7 +272,7 @@ def footballer_stats(spark, data_dir):
 
 
 def footballer_stats_row_weighted(spark, data_dir):
-    """Footballer statistics with group means weighted by all players, as published."""
+    """Footballer statistics with each group mean weighted by all its players."""
     return FO.footballer_stats(footballers(spark, data_dir), countries(spark, data_dir),
                                weight="rows")
 
@@ -448,6 +448,3 @@ def late_change_events(spark, data_dir):
     messages = feed_messages(spark, data_dir)
     checkpoint_root(spark)
     return W.late_events(CH.events(messages).checkpoint())
-
-
-

@@ -82,8 +82,8 @@ def footballer_stats(players: DataFrame, countries: DataFrame, weight: str = "he
     """Players and mean height per (English country name, foot).
 
     ``weight="heights"`` averages over players with a height. ``weight="rows"``
-    reproduces the published table: each (token, foot) group's mean weighted
-    by all its players, heights or not.
+    weights each (token, foot) group's mean by all its players, heights or
+    not, the way the report's table was first computed.
     """
     # Match the (token, foot) partials themselves: one corpus scan, and the
     # per-group pick keeps the partials' partitioning (no further shuffle).
