@@ -32,17 +32,20 @@ def feed_file_stream(spark: SparkSession, path: str, fmt: str = "parquet",
 
 
 def topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                 starting_offsets: str = "latest") -> DataFrame:
+                 starting_offsets: str = "latest", min_partitions: int | None = None) -> DataFrame:
     """Read the change topic from a Kafka broker as a stream.
 
     Needs the Kafka connector on the classpath. Keys and values are decoded
-    as UTF-8; the broker timestamp becomes ``arrived``.
+    as UTF-8; the broker timestamp becomes ``arrived``. ``min_partitions``
+    splits topic partitions into more tasks without a shuffle.
     """
-    raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", bootstrap_servers)
-           .option("subscribe", topic)
-           .option("startingOffsets", starting_offsets)
-           .load())
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
+    raw = reader.load()
     return raw.select(
         F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("bigint").alias("offset"),
