@@ -10,6 +10,7 @@ table, so the result is exactly what the streaming sink committed.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ from infolens.streaming import changes as CH
 from infolens.streaming import runner
 from infolens.streaming import windows as W
 
+log = logging.getLogger("infolens")
+
 # Field labels extracted by the generic entity job: a commune's administrative
 # facts, which the city table does not carry.
 COMMUNE_ADMIN_LABELS = {"country": "Pays", "region": "Région", "department": "Département",
@@ -352,19 +355,36 @@ def report_article_dates(spark, data_dir):
 
 # Change feed
 
-def _stream_table(spark: SparkSession, stream: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
-    """Run ``stream`` over all available input into a new folder; read it back."""
+def _stream_table(spark: SparkSession, stream: DataFrame, name: str, fmt: str = "parquet",
+                  rejects: DataFrame | None = None) -> DataFrame:
+    """Run ``stream`` over all available input into a new folder and read it back.
+
+    With ``rejects``, the messages the job cannot use are written by a second
+    query, running alongside, to a ``rejects`` folder beside the output.
+    """
     base = work_folder(spark, name)
-    out, checkpoint = os.path.join(base, "out"), os.path.join(base, "checkpoint")
-    runner.run_to_end(runner.start_file_sink(stream, out, checkpoint, fmt=fmt,
-                                             available_now=True))
+    queries = [runner.start_file_sink(stream, os.path.join(base, "out"),
+                                      os.path.join(base, "checkpoint"), fmt=fmt, available_now=True)]
+    if rejects is not None:
+        queries.append(runner.start_file_sink(rejects, os.path.join(base, "rejects"),
+                                              os.path.join(base, "rejects_checkpoint"),
+                                              fmt="parquet", available_now=True))
+    for q in queries:
+        runner.run_to_end(q)
+    dropped = runner.rows_dropped_late(queries[0])
+    if dropped:
+        log.info("%s: %d rows dropped as late", name, dropped)
     reader = spark.read.schema(stream.schema)
+    out = os.path.join(base, "out")
     return reader.option("header", True).csv(out) if fmt == "csv" else reader.parquet(out)
 
 
 def normalise_changes(spark, data_dir):
-    """Forwarded record of each readable change message (stream)."""
-    return _stream_table(spark, CH.change_records(feed_stream(spark, data_dir)), "normalise_changes")
+    """Forwarded record of each readable change message (stream); unreadable or
+    meta-less messages are written aside with their offsets."""
+    messages = feed_stream(spark, data_dir)
+    return _stream_table(spark, CH.change_records(messages), "normalise_changes",
+                         rejects=CH.record_rejects(messages))
 
 
 def change_record_rejects(spark, data_dir):
@@ -379,8 +399,10 @@ def publish_changes(spark, data_dir):
 
 
 def parse_changes(spark, data_dir):
-    """Typed change events (stream)."""
-    return _stream_table(spark, CH.parse_changes(feed_stream(spark, data_dir)), "parse_changes")
+    """Typed change events (stream); messages that cannot be typed are written aside."""
+    messages = feed_stream(spark, data_dir)
+    return _stream_table(spark, CH.parse_changes(messages), "parse_changes",
+                         rejects=CH.change_rejects(messages))
 
 
 def change_rejects(spark, data_dir):
@@ -405,9 +427,9 @@ def raw_feed_tail(spark, data_dir):
 
 
 def _window_job(spark, data_dir, name, size="3 seconds", wikis=None, unit="s"):
-    counts = W.window_counts(CH.events(feed_stream(spark, data_dir), unit), size=size,
-                             delay="1 second", wikis=wikis)
-    return _stream_table(spark, counts, name, fmt="csv")
+    messages = feed_stream(spark, data_dir)
+    counts = W.window_counts(CH.events(messages, unit), size=size, delay="1 second", wikis=wikis)
+    return _stream_table(spark, counts, name, fmt="csv", rejects=CH.change_rejects(messages))
 
 
 def edit_window_counts(spark, data_dir, unit: str = "s"):
