@@ -93,11 +93,13 @@ def mandate(c: str | Column) -> Column:
 
 
 def _arc_value(text: Column, deg: int, sign_group: int, negative_word: str) -> Column:
-    parts = [extract(text, COORDINATES, deg + i).try_cast("int") for i in range(3)]
-    arcsec = parts[0] * 3600 + parts[1] * 60 + parts[2]
+    d, m, sec = [extract(text, COORDINATES, deg + i).try_cast("bigint") for i in range(3)]
+    # try_ arithmetic: absurdly long digit runs give NULL instead of an overflow.
+    arcsec = F.try_add(F.try_add(F.try_multiply(d, F.lit(3600)), F.try_multiply(m, F.lit(60))), sec)
     # Degrees to three decimals, rounded half-up in integer arithmetic:
     # arcsec / 3600 * 1000 = arcsec * 5 / 18, plus 9/18 to round.
-    magnitude = F.floor((arcsec * 5 + 9) / 18) / 1000
+    scaled = F.try_add(F.try_multiply(arcsec, F.lit(5)), F.lit(9))
+    magnitude = F.floor(scaled / 18) / 1000
     negative = F.lower(extract(text, COORDINATES, sign_group)) == negative_word
     return F.when(negative, -magnitude).otherwise(magnitude)
 

@@ -166,9 +166,10 @@ def events(messages: DataFrame, unit: str = "s") -> DataFrame:
     body = with_body(messages)
     ts = _get("$.timestamp", "bigint")
     if unit == "s":
-        event_time = F.when(F.abs(ts) <= 253_402_300_799, F.timestamp_seconds(ts))
+        event_time = F.when(ts.between(-253_402_300_799, 253_402_300_799), F.timestamp_seconds(ts))
     elif unit == "ms":
-        event_time = F.when(F.abs(ts) <= 253_402_300_799_999, F.timestamp_millis(ts))
+        event_time = F.when(ts.between(-253_402_300_799_999, 253_402_300_799_999),
+                            F.timestamp_millis(ts))
     else:
         raise ValueError("unit must be 's' or 'ms'")
     record = [

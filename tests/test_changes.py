@@ -29,6 +29,7 @@ MESSAGES = [
     (1, 4, body(timestamp=105) + " trailing"),                             # not valid JSON
     (1, 5, "  " + body(timestamp=106, wiki="enwiki")),                     # leading spaces
     (1, 5, "  " + body(timestamp=106, wiki="enwiki")),                     # redelivered copy
+    (2, 0, body(timestamp=-9223372036854775808, wiki="x")),                # far outside time range
 ]
 
 
@@ -48,7 +49,7 @@ def test_parse_and_rejects_partition_the_messages(spark):
     assert by_ts[100].is_bot is True and by_ts[100].title == "Été"
     assert by_ts[101].id is None and by_ts[101].is_bot is False and by_ts[101].wiki is None
     assert by_ts[102].title == "café \U0001F600"
-    assert sorted(r.timestamp for r in parsed) == [100, 101, 102, 103, 104, 106, 106]
+    assert sorted(r.timestamp for r in parsed) == [-9223372036854775808, 100, 101, 102, 103, 104, 106, 106]
 
 
 def test_records_need_all_meta_keys(spark):
@@ -79,7 +80,7 @@ def test_topic_records_round_trip(spark):
 def test_feed_and_log_lines(spark):
     df = messages(spark)
     feed = CH.change_feed(df).collect()
-    assert len(feed) == 10
+    assert len(feed) == 11
     assert {r.id for r in feed} >= {"1", "3", None}
     lines = sorted(r.line for r in CH.change_log_lines(df).collect())
     assert "Title: None, User: None" in lines and "Title: Été, User: u1" in lines
@@ -90,3 +91,4 @@ def test_event_time_units(spark):
     secs = {r.timestamp: r.event_time for r in CH.events(df, "s").collect()}
     millis = {r.timestamp: r.event_time for r in CH.events(df, "ms").collect()}
     assert secs[100].timestamp() == 100 and millis[100].timestamp() == 0.1
+    assert secs[-9223372036854775808] is None

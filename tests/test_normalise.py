@@ -67,11 +67,13 @@ def test_coordinates(spark):
               "5° 22′ 39″ nord, 52° 57′ 35″ ouest",
               "48° 44′ 37″ NORD, 2° 48′ 49″ Est",
               f"48°{NBSP}44′{NBSP}37″{NBSP}nord, 2° 48′ 49″ est",
-              "x 48° 44′ 37″ nord, 2° 48′ 49″ est", None, ""]
+              "x 48° 44′ 37″ nord, 2° 48′ 49″ est", None, "",
+              "99999999999999999999° 1′ 1″ nord, 1° 1′ 1″ est",
+              "9999999999999999° 1′ 1″ sud, 1° 1′ 1″ est"]
     assert apply(spark, N.coordinates, values, "lat") == [
-        -16.051, 48.744, None, 5.378, 48.744, 48.744, None, None, None]
+        -16.051, 48.744, None, 5.378, 48.744, 48.744, None, None, None, None, None]
     assert apply(spark, N.coordinates, values, "lon") == [
-        -145.658, 2.814, None, -52.96, 2.814, 2.814, None, None, None]
+        -145.658, 2.814, None, -52.96, 2.814, 2.814, None, None, None, 1.017, 1.017]
 
 
 def test_coordinate_rounding_is_half_up_on_all_arcseconds(spark):
