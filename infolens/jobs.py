@@ -119,6 +119,16 @@ def entity_attributes(spark, data_dir, type_name: str = corpus.COMMUNE,
     return extract_entities(articles(spark, data_dir), type_name, labels or COMMUNE_ADMIN_LABELS)
 
 
+def latest_articles(spark, data_dir):
+    """One row per identifier: its latest revision, with how many rows it had."""
+    return corpus.latest_revisions(articles(spark, data_dir))
+
+
+def repeated_articles(spark, data_dir):
+    """Identifiers present more than once, with their rows and distinct revisions."""
+    return corpus.repeated_articles(articles(spark, data_dir))
+
+
 # Communes
 
 def raw_city_fields(spark, data_dir):
@@ -141,6 +151,11 @@ def city_stats_extract(spark, data_dir):
     return C.first_rows(C.city_stats(articles(spark, data_dir)), 20)
 
 
+def city_density_consistency(spark, data_dir, tolerance: float = 0.05):
+    """Communes whose stated density is off population / area by more than 5 %."""
+    return C.density_consistency(C.city_stats(articles(spark, data_dir)), tolerance)
+
+
 def normalise_postal_code(spark, data_dir):
     """Postal code of each commune: the first number, as text."""
     return C.postal_codes(articles(spark, data_dir))
@@ -463,6 +478,11 @@ def edits_by_subdomain(spark, data_dir):
     return runner.latest_updates(spark, os.path.join(base, "out"), ["country"])
 
 
+def bot_share_by_wiki(spark, data_dir):
+    """Per wiki: typed change events, those made by bots, and the bots' share."""
+    return W.bot_share(CH.parse_changes(feed_messages(spark, data_dir)))
+
+
 def late_change_events(spark, data_dir):
     """Events dropped as late. The typed events are checkpointed (written once
     to the checkpoint root) because the analysis reads them twice: for the

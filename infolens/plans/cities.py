@@ -120,3 +120,14 @@ def coordinates(articles: DataFrame) -> DataFrame:
     c = N.coordinates("coords_str")
     return raw.select("id", "coords_str", c.getField("lat").alias("lat"),
                       c.getField("lon").alias("lon"))
+
+
+def density_consistency(cities: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """Communes whose stated density disagrees with population / area by more
+    than ``tolerance`` (relative), with the computed density and the gap.
+    Rows missing any of the three values are not judged."""
+    computed = F.try_divide(F.col("population").cast("double"), F.col("area_km2"))
+    gap = F.abs(F.try_divide(computed - F.col("density_km2"), F.col("density_km2")))
+    judged = cities.select("id", "name", "population", "area_km2", "density_km2",
+                           computed.alias("computed_density"), gap.alias("relative_gap"))
+    return judged.where(F.col("relative_gap") > tolerance)

@@ -133,3 +133,37 @@ def label_coverage(articles: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_articles"),
                  F.count(F.when(F.col("l.has_value"), 1)).alias("n_with_value"))
             .orderBy("infobox1_name", F.desc("n_articles"), "label"))
+
+
+def latest_revisions(articles: DataFrame) -> DataFrame:
+    """One row per identifier: its latest revision (greatest ``date_modified``,
+    then character count and name), with ``n_rows`` the rows it had.
+
+    A keyed maximum, not a window: each task keeps one candidate per
+    identifier before the shuffle, so a heavily repeated identifier never
+    gathers all its rows in one task.
+    """
+    n_chars = (F.col("n_chars") if "n_chars" in articles.columns
+               else F.col("version.number_of_characters"))
+    others = [c for c in articles.columns if c != "identifier"]
+    ranked = articles.select(
+        "identifier",
+        F.struct(F.col("date_modified").alias("_m"), n_chars.alias("_c"), F.col("name").alias("_n"),
+                 F.struct(*others).alias("_row")).alias("_key"))
+    best = ranked.groupBy("identifier").agg(F.max("_key").alias("_best"),
+                                            F.count(F.lit(1)).alias("n_rows"))
+    return best.select("identifier", *[F.col(f"_best._row.{c}").alias(c) for c in others], "n_rows")
+
+
+def repeated_articles(articles: DataFrame) -> DataFrame:
+    """Identifiers present more than once: rows, distinct revisions (by
+    modification date and character count) and the latest modification date."""
+    n_chars = (F.col("n_chars") if "n_chars" in articles.columns
+               else F.col("version.number_of_characters"))
+    per_revision = (articles.groupBy("identifier", "date_modified", n_chars.alias("n_chars"))
+                    .agg(F.count(F.lit(1)).alias("n")))
+    return (per_revision.groupBy("identifier")
+            .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_revisions"),
+                 F.max("date_modified").alias("latest_modified"))
+            .where(F.col("n_rows") > 1)
+            .orderBy(F.desc("n_rows"), "identifier"))

@@ -100,3 +100,12 @@ def late_events(event_rows: DataFrame, size_seconds: int = 3, delay_seconds: int
     late = out.where(F.col("win_start") + size_ms <= F.col("watermark_ms"))
     return late.select("partition", "offset", "arrived", "wiki", "timestamp", "win_start",
                        (F.col("win_start") + size_ms).alias("win_end"), "watermark_ms")
+
+
+def bot_share(event_rows: DataFrame) -> DataFrame:
+    """Per wiki: change events, events by bots and the bots' share in percent."""
+    return (event_rows.groupBy("wiki")
+            .agg(F.count(F.lit(1)).alias("n_events"),
+                 F.count(F.when(F.col("is_bot"), 1)).alias("n_bot"))
+            .withColumn("bot_pct", F.round(100.0 * F.col("n_bot") / F.col("n_events"), 3))
+            .orderBy(F.desc("n_events"), F.asc_nulls_first("wiki")))

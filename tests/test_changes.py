@@ -92,3 +92,11 @@ def test_event_time_units(spark):
     millis = {r.timestamp: r.event_time for r in CH.events(df, "ms").collect()}
     assert secs[100].timestamp() == 100 and millis[100].timestamp() == 0.1
     assert secs[-9223372036854775808] is None
+
+
+def test_bot_share(spark):
+    from infolens.streaming.windows import bot_share
+    rows = spark.createDataFrame([("fr", True), ("fr", False), ("fr", False), ("de", None), (None, True)],
+                                 "wiki string, is_bot boolean")
+    out = [tuple(r) for r in bot_share(rows).collect()]
+    assert out == [("fr", 3, 1, 33.333), (None, 1, 1, 100.0), ("de", 1, 0, 0.0)]

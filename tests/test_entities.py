@@ -196,3 +196,30 @@ def test_matching_with_a_distance_cap_and_best_per_group(spark):
     df = spark.createDataFrame([("a", 3, "x"), ("a", 1, "y"), ("a", 1, "b"), ("c", 5, "z")], "g string, d int, n string")
     best = best_per_group(df, ["g"], [F.col("d"), F.col("n")])
     assert sorted(tuple(r) for r in best.collect()) == [("a", 1, "b"), ("c", 5, "z")]
+
+
+def test_latest_revisions_and_repeats(spark):
+    import datetime as dt
+    d1, d2 = dt.datetime(2020, 1, 1), dt.datetime(2024, 1, 1)
+    rows = [
+        article(1, "old", None, n_chars=5, modified=d1),
+        article(1, "new", None, n_chars=3, modified=d2),
+        article(1, "new", None, n_chars=3, modified=d2),          # exact copy
+        article(2, "undated", None, n_chars=1, modified=None),
+        article(2, "dated", None, n_chars=1, modified=d1),
+        article(3, "alone", None, n_chars=None, modified=None),
+    ]
+    df = articles_df(spark, rows)
+    latest = {r.identifier: (r.name, r.n_rows) for r in corpus.latest_revisions(df).collect()}
+    assert latest == {1: ("new", 3), 2: ("dated", 2), 3: ("alone", 1)}
+    reps = [tuple(r) for r in corpus.repeated_articles(df).collect()]
+    assert reps == [(1, 3, 2, d2), (2, 2, 2, d1)]
+
+
+def test_density_consistency(spark):
+    rows = spark.createDataFrame(
+        [(1, "a", 1000, 10.0, 100.0), (2, "b", 1000, 10.0, 90.0), (3, "c", None, 10.0, 5.0),
+         (4, "d", 10, 0.0, 5.0), (5, "e", 10, 1.0, 0.0)],
+        "id bigint, name string, population int, area_km2 double, density_km2 double")
+    out = [(r.id, round(r.relative_gap, 4)) for r in cities.density_consistency(rows).collect()]
+    assert out == [(2, 0.1111)]
