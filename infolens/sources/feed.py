@@ -25,12 +25,20 @@ def feed_file_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     reader = spark.readStream.schema(schemas.FEED_MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if not os.path.isdir(path) and not any(ch in path for ch in "*?["):
+    if not any(ch in path for ch in "*?[") and _is_file(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path) or "."
     return reader.format(fmt).load(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                  starting_offsets: str = "latest", min_partitions: int | None = None) -> DataFrame:
     """Read the change topic from a Kafka broker as a stream.

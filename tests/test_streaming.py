@@ -131,3 +131,20 @@ def test_late_events_agree_for_any_bucket_count(spark):
     for n in (1, 7, 64):
         got = {r.offset for r in W.late_events(events, buckets=n).collect()}
         assert got == expected
+
+
+def test_cli_window_job_once_with_rejects(spark, tmp_path, capsys):
+    from infolens.cli import main
+    feed = Feed(str(tmp_path / "data" / "feed_messages.parquet"))
+    feed.add([(100, "frwiki"), (101, "enwiki"), (110, "frwiki")])
+    # A made-up body that is not JSON, stored as its own file.
+    bad = [{"partition": 0, "offset": 99, "arrived": dt.datetime(2024, 9, 15, tzinfo=dt.timezone.utc),
+            "key": None, "value": "not json"}]
+    pq.write_table(pa.Table.from_pylist(bad, FEED_SCHEMA), str(tmp_path / "data" / "feed_messages.parquet" / "bad.parquet"))
+    out, rejects = tmp_path / "windows", tmp_path / "rejects"
+    main(["windows", "--data", str(tmp_path / "data"), "--out", str(out), "--rejects", str(rejects),
+          "--checkpoint", str(tmp_path / "ck"), "--once"])
+    counts = spark.read.schema("win_start bigint, win_end bigint, wiki string, cnt bigint").option("header", True).csv(str(out))
+    assert sorted((r.win_start, r.wiki, r.cnt) for r in counts.collect()) == [(99000, "enwiki", 1), (99000, "frwiki", 1)]
+    rej = spark.read.schema("partition int, offset bigint, value string, reason string").option("header", True).csv(str(rejects))
+    assert [(r.offset, r.reason) for r in rej.collect()] == [(99, "not_json")]
