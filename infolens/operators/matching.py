@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from infolens.operators.broadcast import checked_broadcast
@@ -81,6 +81,5 @@ def best_per_group(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     """The first row of each group under ``order`` (which should end with a
     tie-break). Spark plans the rank-1 filter as a per-group limit before the
     shuffle, so each task forwards at most one row per group."""
-    from pyspark.sql import Window
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

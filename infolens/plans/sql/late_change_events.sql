@@ -17,7 +17,7 @@ ordered AS (
                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
     FROM valid
 )
-SELECT "partition", "offset", arrived, wiki, ts AS "timestamp",
+SELECT "partition", "offset", arrived AT TIME ZONE 'UTC' AS arrived, wiki, ts AS "timestamp",
        CAST(floor(ts / 3) AS BIGINT) * 3000 AS win_start,
        CAST(floor(ts / 3) AS BIGINT) * 3000 + 3000 AS win_end,
        seen * 1000 - 1000 AS watermark_ms

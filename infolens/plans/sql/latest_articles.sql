@@ -7,6 +7,7 @@ WITH ranked AS (
            count(*) OVER (PARTITION BY identifier) AS n_rows
     FROM articles
 )
-SELECT identifier, name, date_created, date_modified, CASE WHEN version IS NOT NULL THEN {'number_of_characters': version.number_of_characters} END AS version,
+SELECT identifier, name, date_created AT TIME ZONE 'UTC' AS date_created,
+       date_modified AT TIME ZONE 'UTC' AS date_modified, CASE WHEN version IS NOT NULL THEN {'number_of_characters': version.number_of_characters} END AS version,
        infoboxes, n_rows
 FROM ranked WHERE rn = 1
