@@ -7,6 +7,7 @@ import json
 import os
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 import pyarrow.parquet as pq
 
 from infolens.sources.feed import feed_file_stream
@@ -128,7 +129,7 @@ def test_late_events_agree_for_any_bucket_count(spark):
         if seen is not None and (ts // 3) * 3 + 3 <= seen - 1:
             expected.add(o)
         seen = ts if seen is None else max(seen, ts)
-    for n in (1, 7, 64):
+    for n in (1, 7, 64, 300):
         got = {r.offset for r in W.late_events(events, buckets=n).collect()}
         assert got == expected
 
@@ -148,3 +149,13 @@ def test_cli_window_job_once_with_rejects(spark, tmp_path, capsys):
     assert sorted((r.win_start, r.wiki, r.cnt) for r in counts.collect()) == [(99000, "enwiki", 1), (99000, "frwiki", 1)]
     rej = spark.read.schema("partition int, offset bigint, value string, reason string").option("header", True).csv(str(rejects))
     assert [(r.offset, r.reason) for r in rej.collect()] == [(99, "not_json")]
+
+
+def test_bucket_of_matches_bisect(spark):
+    import bisect
+    from infolens.streaming.windows import _bucket_of
+    cuts = sorted({float(x * 7 % 1000) for x in range(1, 200)})
+    values = [float(v) for v in range(-5, 1010, 3)] + [None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r.b for r in df.select(_bucket_of(F.col("v"), cuts).alias("b")).collect()]
+    assert got == [bisect.bisect_right(cuts, v) if v is not None else 0 for v in values]
