@@ -9,8 +9,11 @@ throughout, so a missing or empty array gives NULL instead of an error.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from infolens import schemas
 
 
 def _col(c: str | Column) -> Column:
@@ -51,3 +54,24 @@ def attributes(mapping: dict[str, str], infoboxes: str | Column = "infoboxes") -
     """One text column per ``{column_name: field_label}`` entry."""
     fields = first_section_fields(infoboxes)
     return [field_value(fields, label).alias(name) for name, label in mapping.items()]
+
+
+def has_text_parts(df: DataFrame, infoboxes: str = "infoboxes") -> bool:
+    """True when the infoboxes' sections are still raw JSON text."""
+    element = df.schema[infoboxes].dataType.elementType
+    return isinstance(element["has_parts"].dataType, T.StringType)
+
+
+def parse_parts(infoboxes: str | Column = "infoboxes") -> Column:
+    """Infoboxes with sections given as JSON text, turned into the typed tree."""
+    sections = schemas.INFOBOX["has_parts"].dataType
+    return F.transform(_col(infoboxes), lambda ib: F.struct(
+        ib["name"].alias("name"), ib["type"].alias("type"),
+        F.from_json(ib["has_parts"], sections).alias("has_parts")))
+
+
+def with_typed_parts(df: DataFrame, infoboxes: str = "infoboxes") -> DataFrame:
+    """``df`` with typed infobox sections, parsing them if they are text."""
+    if infoboxes in df.columns and has_text_parts(df, infoboxes):
+        return df.withColumn(infoboxes, parse_parts(infoboxes))
+    return df

@@ -15,6 +15,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from infolens import schemas
+
 
 from infolens.plans import cities as C
 from infolens.plans import corpus
@@ -43,9 +45,14 @@ def _utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article dump: ``articles.parquet``, or a JSON-lines ``articles.jsonl``."""
-    return io.read_articles(_utc(spark), *io.find_table(spark, data_dir, "articles"))
+def articles(spark: SparkSession, data_dir: str, defer_parts: bool = False) -> DataFrame:
+    """The article dump: ``articles.parquet``, or a JSON-lines ``articles.jsonl``.
+
+    With ``defer_parts`` the infobox sections are read as raw JSON text and
+    parsed only for the articles a job keeps.
+    """
+    schema = schemas.ARTICLE_TEXT_PARTS if defer_parts else schemas.ARTICLE
+    return io.read_articles(_utc(spark), *io.find_table(spark, data_dir, "articles"), schema=schema)
 
 
 def countries(spark: SparkSession, data_dir: str) -> DataFrame:

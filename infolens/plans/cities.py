@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from infolens.functions import normalise as N
-from infolens.functions.infobox import attributes
+from infolens.functions.infobox import attributes, with_typed_parts
 from infolens.operators.broadcast import checked_broadcast
 from infolens.plans.corpus import COMMUNE, of_type
 
@@ -69,7 +69,7 @@ def city_stats_for_ids(articles: DataFrame, requested: DataFrame) -> DataFrame:
     pairs = requested.select("id", F.col("name").alias("listed_name")).distinct()
     ids = pairs.select("id").distinct()
     hits = articles.join(checked_broadcast(ids), articles["identifier"] == ids["id"], "left_semi")
-    parsed = parse_city_fields(_raw_fields(hits)).withColumnRenamed("id", "article_id")
+    parsed = parse_city_fields(_raw_fields(with_typed_parts(hits))).withColumnRenamed("id", "article_id")
     matched = parsed.join(checked_broadcast(pairs), parsed["article_id"] == pairs["id"], "inner")
     found = hits.select(F.col("identifier").alias("id")).distinct()
     missing = pairs.join(found, "id", "left_anti").select(

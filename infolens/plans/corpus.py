@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from infolens import schemas
 from infolens.functions.dates import quarter_label
-from infolens.functions.infobox import entity_type, first_section_fields
+from infolens.functions.infobox import entity_type, first_section_fields, with_typed_parts
 
 COMMUNE = "Infobox Commune de France"
 
@@ -28,15 +28,19 @@ def of_type(articles: DataFrame, type_name: str) -> DataFrame:
     """
     if "family" in articles.columns:
         # A listed type sits in its own folder; any other type in "other".
-        return articles.where((F.col("family") == type_name)
+        kept = articles.where((F.col("family") == type_name)
                               | ((F.col("family") == "other") & (F.col("infobox1_name") == type_name)))
-    if "infobox1_name" in articles.columns:
-        return articles.where(F.col("infobox1_name") == type_name)
-    return articles.where(entity_type("infoboxes") == type_name)
+    elif "infobox1_name" in articles.columns:
+        kept = articles.where(F.col("infobox1_name") == type_name)
+    else:
+        kept = articles.where(entity_type("infoboxes") == type_name)
+    # Sections kept as JSON text are parsed only for the articles of this type.
+    return with_typed_parts(kept)
 
 
 def stage_articles(articles: DataFrame) -> DataFrame:
     """Columnar form of the dump: the type lifted to a column, characters flattened."""
+    articles = with_typed_parts(articles)
     n_chars = (F.col("n_chars") if "n_chars" in articles.columns
                else F.col("version.number_of_characters"))
     return with_entity_type(articles).select(
@@ -120,7 +124,7 @@ def label_coverage(articles: DataFrame) -> DataFrame:
     Each article's distinct labels are computed inside the row (array
     functions, no shuffle); only the (type, label) counts are aggregated.
     """
-    typed = with_entity_type(articles).where(F.col("infobox1_name").isNotNull())
+    typed = with_typed_parts(with_entity_type(articles).where(F.col("infobox1_name").isNotNull()))
     fields = first_section_fields("infoboxes")
     labels = F.array_distinct(F.filter(fields.getField("name"), lambda x: x.isNotNull()))
     per_label = F.transform(labels, lambda label: F.struct(

@@ -27,6 +27,14 @@ INFOBOX = T.StructType([
 
 INFOBOXES = T.ArrayType(INFOBOX)
 
+# The same infoboxes with each one's sections kept as raw JSON text, to be
+# parsed only for the articles a job keeps (deferred parsing of the dump).
+INFOBOXES_TEXT = T.ArrayType(T.StructType([
+    T.StructField("name", T.StringType()),
+    T.StructField("type", T.StringType()),
+    T.StructField("has_parts", T.StringType()),
+]))
+
 ARTICLE = T.StructType([
     T.StructField("identifier", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -38,6 +46,9 @@ ARTICLE = T.StructType([
     T.StructField("infoboxes", INFOBOXES),
 ])
 
+ARTICLE_TEXT_PARTS = T.StructType(
+    [f if f.name != "infoboxes" else T.StructField("infoboxes", INFOBOXES_TEXT) for f in ARTICLE.fields])
+
 STAGED_ARTICLE = T.StructType([
     T.StructField("identifier", T.LongType()),
     T.StructField("name", T.StringType()),

@@ -69,3 +69,19 @@ def test_cli_runs_a_job_and_reports_time(spark, data_root, tmp_path, capsys):
     report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert report["job"] == "infobox_counts" and report["seconds"] > 0
     assert glob.glob(str(out / "*.csv"))
+
+
+def test_deferred_section_parsing_gives_the_same_results(spark, data_root, tmp_path):
+    from infolens.plans import cities, corpus, football
+    folder, src = make_json_folder(spark, data_root, tmp_path)
+    typed = jobs.articles(spark, folder)
+    deferred = jobs.articles(spark, folder, defer_parts=True)
+    assert dict(deferred.dtypes)["infoboxes"].startswith("array<struct<name:string,type:string,has_parts:string")
+    countries = jobs.countries(spark, folder)
+    for build in (cities.city_stats, football.footballers, corpus.infobox_counts, corpus.label_coverage,
+                  lambda a: football.footballer_stats(football.footballers(a), countries),
+                  lambda a: cities.city_stats_for_ids(a, jobs.requested_cities(spark, folder)),
+                  corpus.stage_articles):
+        a = sorted(map(repr, build(typed).collect()))
+        b = sorted(map(repr, build(deferred).collect()))
+        assert a == b
