@@ -35,7 +35,8 @@ from infolens.streaming import windows as W
 # Jobs whose result is a single small file rather than a folder of parts.
 SINGLE_FILE_JOBS = {"city_stats_extract", "corpus_stats"}
 
-_HELPERS = {"articles", "countries", "requested_cities", "feed_messages", "feed_stream"}
+_HELPERS = {"articles", "countries", "requested_cities", "feed_messages", "feed_stream",
+            "register_report_views"}
 
 
 def batch_jobs() -> dict:

@@ -375,6 +375,27 @@ def report_article_dates(spark, data_dir):
     return R.dated_quarters(creation_timeline(spark, data_dir))
 
 
+# Report views
+
+REPORT_VIEWS = {
+    "general_stats": corpus_stats,
+    "articles_dates": creation_timeline,
+    "footballer_stats": footballer_stats,
+    "films_by_genre": film_stats_by_genre,
+    "films": film_stats_by_genre_country,
+    "skyscrapers": skyscraper_stats,
+}
+
+
+def register_report_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Compute the report's summary tables once (checkpointed) and expose them
+    as temporary views, so report SQL with named parameters runs on them:
+    ``spark.sql("SELECT ... FROM films WHERE genre LIKE :g", args={"g": "%"})``."""
+    tables = {name: _summary(job(spark, data_dir)) for name, job in REPORT_VIEWS.items()}
+    io.register_tables(spark, tables)
+    return sorted(tables)
+
+
 # Change feed
 
 def _stream_table(spark: SparkSession, stream: DataFrame, name: str, fmt: str = "parquet",

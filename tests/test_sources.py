@@ -85,3 +85,16 @@ def test_deferred_section_parsing_gives_the_same_results(spark, data_root, tmp_p
         a = sorted(map(repr, build(typed).collect()))
         b = sorted(map(repr, build(deferred).collect()))
         assert a == b
+
+
+def test_report_sql_over_registered_summary_views(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    names = jobs.register_report_views(spark, folder)
+    assert names == ["articles_dates", "films", "films_by_genre", "footballer_stats", "general_stats",
+                     "skyscrapers"]
+    sql_top = spark.sql("""
+        SELECT genre, CAST(sum(n_movies) AS BIGINT) AS n_movies FROM films
+        GROUP BY genre ORDER BY n_movies DESC, genre LIMIT :n""", args={"n": 5})
+    assert [tuple(r) for r in sql_top.collect()] == [tuple(r) for r in jobs.movies_top_genres(spark, folder).collect()]
+    total = spark.sql("SELECT n_articles FROM general_stats").first()[0]
+    assert total == jobs.corpus_stats(spark, folder).first().n_articles
