@@ -16,8 +16,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from infolens import schemas
-
-
 from infolens.plans import cities as C
 from infolens.plans import corpus
 from infolens.plans import films as FI
@@ -41,6 +39,7 @@ COMMUNE_ADMIN_LABELS = {"country": "Pays", "region": "Région", "department": "D
 
 
 def _utc(spark: SparkSession) -> SparkSession:
+    """Quarter labels and window bounds are UTC; the session resolves them so."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 
