@@ -58,8 +58,9 @@ def postal_code(c: str | Column) -> Column:
 
 def population(c: str | Column) -> Column:
     """Inhabitants: digits and spaces before ``hab.``, spaces removed, as int."""
-    digits = extract(despace(c), POPULATION, 1)
-    return F.replace(digits, F.lit(" "), F.lit("")).try_cast("int")
+    digits = F.replace(extract(despace(c), POPULATION, 1), F.lit(" "), F.lit(""))
+    # Only a pure digit run is a number: a cast would also trim tabs or newlines.
+    return F.when(digits.rlike("^[0-9]+$"), digits.try_cast("int"))
 
 
 def census_year(c: str | Column) -> Column:
