@@ -48,7 +48,8 @@ def run_counts(spark, feed_dir, out, checkpoint, wikis=None, size="3 seconds"):
     q = runner.run_to_end(runner.start_file_sink(counts, out, checkpoint, fmt="csv",
                                                  available_now=True))
     result = spark.read.schema(counts.schema).option("header", True).csv(out)
-    return q, sorted((r.win_start // 1000, r.wiki, r.cnt) for r in result.collect())
+    rows = [(r.win_start // 1000, r.wiki, r.cnt) for r in result.collect()]
+    return q, sorted(rows, key=lambda r: (r[0], r[1] is not None, r[1] or "", r[2]))
 
 
 def test_late_rows_one_batch_behind_are_dropped(spark, tmp_path):
@@ -159,3 +160,28 @@ def test_bucket_of_matches_bisect(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r.b for r in df.select(_bucket_of(F.col("v"), cuts).alias("b")).collect()]
     assert got == [bisect.bisect_right(cuts, v) if v is not None else 0 for v in values]
+
+
+def test_events_within_the_delay_are_never_dropped(spark, tmp_path):
+    import random
+    rng = random.Random(5)
+    feed = Feed(str(tmp_path / "feed"))
+    seen, events = 1000, []
+    for _ in range(8):
+        batch = []
+        for _ in range(4):
+            ts = max(seen - 1, seen + rng.choice([-1, 0, 0, 1, 2, 4]))
+            seen = max(seen, ts)
+            batch.append((ts, rng.choice(["a", "b", None])))
+        feed.add(batch)
+        events += batch
+    q, got = run_counts(spark, feed.folder, str(tmp_path / "out"), str(tmp_path / "ck"))
+    watermark = max(t for t, _ in events) - 1
+    expected = {}
+    for t, w in events:
+        start = (t // 3) * 3
+        if start + 3 <= watermark:
+            expected[(start, w)] = expected.get((start, w), 0) + 1
+    assert runner.rows_dropped_late(q) == 0
+    assert got == sorted(((s, w, n) for (s, w), n in expected.items()),
+                         key=lambda r: (r[0], r[1] is not None, r[1] or "", r[2]))
