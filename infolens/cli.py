@@ -68,6 +68,7 @@ def main(argv: list[str] | None = None) -> None:
     stage = sub.add_parser("stage", help="store the dump as a columnar table")
     stage.add_argument("--data", required=True)
     stage.add_argument("--out", required=True)
+    stage.add_argument("--families", help="comma-separated types that get their own folder")
 
     for name in ("windows", "changes", "log-lines", "subdomains", "publish"):
         p = sub.add_parser(name)
@@ -103,7 +104,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "stage":
         from infolens.plans import corpus
         start = time.perf_counter()
-        corpus.write_staged(jobs.articles(spark, args.data), args.out)
+        families = args.families.split(",") if args.families else None
+        corpus.write_staged(jobs.articles(spark, args.data), args.out, families)
         print(json.dumps({"job": "stage", "seconds": round(time.perf_counter() - start, 3)}))
         return
 

@@ -45,13 +45,20 @@ def _utc(spark: SparkSession) -> SparkSession:
 
 
 def articles(spark: SparkSession, data_dir: str, defer_parts: bool = False) -> DataFrame:
-    """The article dump: ``articles.parquet``, or a JSON-lines ``articles.jsonl``.
+    """The article dump: ``articles.parquet`` (raw or staged by ``stage``), or a
+    JSON-lines ``articles.jsonl``.
 
     With ``defer_parts`` the infobox sections are read as raw JSON text and
     parsed only for the articles a job keeps.
     """
+    path, fmt = io.find_table(_utc(spark), data_dir, "articles")
+    if fmt == "parquet":
+        stored = spark.read.parquet(path).schema.fieldNames()
+        if "infobox1_name" in stored:
+            # A staged table: type column (and family folders) let jobs skip data.
+            return corpus.read_staged(spark, path, families="family" in stored)
     schema = schemas.ARTICLE_TEXT_PARTS if defer_parts else schemas.ARTICLE
-    return io.read_articles(_utc(spark), *io.find_table(spark, data_dir, "articles"), schema=schema)
+    return io.read_articles(spark, path, fmt, schema=schema)
 
 
 def countries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,9 +62,9 @@ def write_staged(articles: DataFrame, path: str, families: list[str] | None = No
     if families:
         family = F.when(F.col("infobox1_name").isin(families), F.col("infobox1_name")).otherwise("other")
         (writer_df.withColumn("family", family)
-         .write.mode("overwrite").partitionBy("family").parquet(path))
+         .write.mode("overwrite").option("compression", "zstd").partitionBy("family").parquet(path))
     else:
-        writer_df.write.mode("overwrite").parquet(path)
+        writer_df.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
 def read_staged(spark: SparkSession, path: str, families: bool = False) -> DataFrame:

@@ -98,3 +98,21 @@ def test_report_sql_over_registered_summary_views(spark, data_root):
     assert [tuple(r) for r in sql_top.collect()] == [tuple(r) for r in jobs.movies_top_genres(spark, folder).collect()]
     total = spark.sql("SELECT n_articles FROM general_stats").first()[0]
     assert total == jobs.corpus_stats(spark, folder).first().n_articles
+
+
+def test_jobs_read_a_staged_folder(spark, data_root, tmp_path):
+    from infolens.cli import main
+    from infolens.plans.corpus import COMMUNE
+    src = os.path.join(data_root, "sf0.001")
+    staged = tmp_path / "staged"
+    staged.mkdir()
+    main(["stage", "--data", src, "--out", str(staged / "articles.parquet"), "--families", COMMUNE])
+    for t in ("countries", "requested_cities", "feed_messages"):
+        os.symlink(os.path.join(src, f"{t}.parquet"), staged / f"{t}.parquet")
+    arts = jobs.articles(spark, str(staged))
+    assert "family" in arts.columns and "infobox1_name" in arts.columns
+    for job in ("city_stats", "footballer_stats", "infobox_counts", "corpus_stats", "creation_timeline",
+                "city_stats_for_listed_ids", "infobox_label_coverage", "skyscraper_stats"):
+        a = sorted(map(repr, getattr(jobs, job)(spark, str(staged)).collect()))
+        b = sorted(map(repr, getattr(jobs, job)(spark, src).collect()))
+        assert a == b, job
