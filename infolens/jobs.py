@@ -23,7 +23,7 @@ from infolens.plans import football as FO
 from infolens.plans import reports as R
 from infolens.plans import skyscrapers as S
 from infolens.plans.entities import extract_entities
-from infolens.session import checkpoint_root, work_folder
+from infolens.session import checkpoint_root, stream_state_partitions, work_folder
 from infolens.sources import tables as io
 from infolens.sources.feed import feed_file_stream
 from infolens.streaming import changes as CH
@@ -413,7 +413,8 @@ def _stream_table(spark: SparkSession, stream: DataFrame, name: str, fmt: str =
     """
     base = work_folder(spark, name)
     queries = [runner.start_file_sink(stream, os.path.join(base, "out"),
-                                      os.path.join(base, "checkpoint"), fmt=fmt, available_now=True)]
+                                      os.path.join(base, "checkpoint"), fmt=fmt, available_now=True,
+                                      partitions=stream_state_partitions(spark))]
     if rejects is not None:
         queries.append(runner.start_file_sink(rejects, os.path.join(base, "rejects"),
                                               os.path.join(base, "rejects_checkpoint"),
@@ -507,8 +508,8 @@ def edits_by_subdomain(spark, data_dir):
     base = work_folder(spark, "edits_by_subdomain")
     counts = W.edits_by_subdomain(feed_stream(spark, data_dir))
     runner.run_to_end(runner.start_update_table(counts, os.path.join(base, "out"),
-                                                os.path.join(base, "checkpoint"),
-                                                available_now=True))
+                                                os.path.join(base, "checkpoint"), available_now=True,
+                                                partitions=stream_state_partitions(spark)))
     return runner.latest_updates(spark, os.path.join(base, "out"), ["country"])
 
 

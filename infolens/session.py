@@ -56,3 +56,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run's outputs."""
     return os.path.join(checkpoint_root(spark), name, uuid.uuid4().hex)
+
+
+def stream_state_partitions(spark: SparkSession) -> int:
+    """State-store partitions for a new streaming aggregation: the session's
+    shuffle partitions, but no more than twice the cores Spark can run at
+    once, since each micro-batch opens and commits every state partition."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(shuffle, 2 * spark.sparkContext.defaultParallelism))

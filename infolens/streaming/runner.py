@@ -9,19 +9,38 @@ on a replay.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None):
+    """Start a query with ``partitions`` shuffle (and state) partitions. A new
+    query copies the session's settings when it starts, and a restarted one
+    keeps the count recorded in its checkpoint, so the setting is restored."""
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_file_sink(stream: DataFrame, path: str, checkpoint: str, fmt: str = "csv",
                     trigger_seconds: int | None = 60, available_now: bool = False,
-                    query_name: str | None = None) -> StreamingQuery:
+                    query_name: str | None = None, partitions: int | None = None) -> StreamingQuery:
     """Append ``stream`` to a folder of files (CSV with header, or Parquet).
 
     With a processing-time trigger a new set of files is started about every
     ``trigger_seconds``; ``available_now`` processes what is there and stops.
+    ``partitions`` sets the shuffle and state partitions of a new query.
     """
     writer = (stream.writeStream.format(fmt).outputMode("append")
               .option("checkpointLocation", checkpoint))
@@ -33,7 +52,8 @@ def start_file_sink(stream: DataFrame, path: str, checkpoint: str, fmt: str = "c
         writer = writer.trigger(availableNow=True)
     elif trigger_seconds:
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.start(path)
+    with _shuffle_partitions(stream.sparkSession, partitions):
+        return writer.start(path)
 
 
 def start_console(stream: DataFrame, checkpoint: str, mode: str = "append",
@@ -53,7 +73,7 @@ def start_topic_sink(records: DataFrame, bootstrap_servers: str, topic: str,
 
 
 def start_update_table(stream: DataFrame, path: str, checkpoint: str,
-                       available_now: bool = False) -> StreamingQuery:
+                       available_now: bool = False, partitions: int | None = None) -> StreamingQuery:
     """Write each micro-batch of an ``update``-mode aggregate under
     ``path/batch_id=<n>``; replays overwrite their own batch folder."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -63,7 +83,8 @@ def start_update_table(stream: DataFrame, path: str, checkpoint: str,
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with _shuffle_partitions(stream.sparkSession, partitions):
+        return writer.start()
 
 
 def latest_updates(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
