@@ -70,8 +70,18 @@ def requested_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored feed messages, read as a batch table."""
-    return io.read_feed_messages(_utc(spark), *io.find_table(spark, data_dir, "feed_messages"))
+    """Stored feed messages, read as a batch table.
+
+    Parsing message bodies is the costly step. When the stored table reads as
+    fewer partitions than Spark has cores (a few large row groups), the raw
+    messages are spread round-robin first so the parse uses every core; a
+    large feed already reads as many partitions and is left as is.
+    """
+    messages = io.read_feed_messages(_utc(spark), *io.find_table(spark, data_dir, "feed_messages"))
+    cores = spark.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        messages = messages.repartition(cores)
+    return messages
 
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
