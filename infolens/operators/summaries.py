@@ -23,14 +23,21 @@ def exact_quantile(c: str, p: float) -> Column:
     return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{c}`)")
 
 
-def duration_summary(c: str, with_mean: bool = True, with_median: bool = False) -> list[Column]:
+def duration_summary(c: str, with_mean: bool = True, with_median: bool = False,
+                     exact: bool = False) -> list[Column]:
     """``n_movies, dur_q1, dur_q3, max_duration, min_duration`` [``, avg_duration``]
-    [``, median_duration``] for an integer measure."""
-    q = approx_quartiles(c)
+    [``, median_duration``] for an integer measure. Quartiles come from the
+    sketch, or with ``exact`` from ``percentile_disc`` (a value-count map per
+    group, exact but larger state for wide domains)."""
+    if exact:
+        q1, q3 = exact_quantile(c, 0.25), exact_quantile(c, 0.75)
+    else:
+        q = approx_quartiles(c)
+        q1, q3 = q.getItem(0), q.getItem(1)
     cols = [
         F.count(F.lit(1)).alias("n_movies"),
-        q.getItem(0).cast("int").alias("dur_q1"),
-        q.getItem(1).cast("int").alias("dur_q3"),
+        q1.cast("int").alias("dur_q1"),
+        q3.cast("int").alias("dur_q3"),
         F.max(c).cast("int").alias("max_duration"),
         F.min(c).cast("int").alias("min_duration"),
     ]

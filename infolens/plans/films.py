@@ -44,22 +44,25 @@ def countries(articles: DataFrame) -> DataFrame:
     return _film_fields(articles).select("id", "pays", N.primary_country("pays").alias("country"))
 
 
-def stats_by_genre(film_rows: DataFrame) -> DataFrame:
-    """Count, approximate quartiles, extremes, mean and exact median per genre."""
+def stats_by_genre(film_rows: DataFrame, exact: bool = False) -> DataFrame:
+    """Count, quartiles (approximate unless ``exact``), extremes, mean and exact
+    median per genre."""
     return film_rows.groupBy("genre").agg(
-        *duration_summary("duration_m", with_mean=True, with_median=True))
+        *duration_summary("duration_m", with_mean=True, with_median=True, exact=exact))
 
 
-def stats_by_country(film_rows: DataFrame) -> DataFrame:
-    """Count, approximate quartiles and extremes per first production country."""
-    return film_rows.groupBy("country").agg(*duration_summary("duration_m", with_mean=False))
+def stats_by_country(film_rows: DataFrame, exact: bool = False) -> DataFrame:
+    """Count, quartiles and extremes per first production country."""
+    return film_rows.groupBy("country").agg(
+        *duration_summary("duration_m", with_mean=False, exact=exact))
 
 
-def stats_by_genre_country(film_rows: DataFrame) -> DataFrame:
+def stats_by_genre_country(film_rows: DataFrame, exact: bool = False) -> DataFrame:
     """The report's film table: per (genre, country), without unknown countries
     or the continent name, ordered by country then genre."""
     kept = film_rows.where(F.col("country").isNotNull() & (F.col("country") != EXCLUDED_COUNTRY))
-    return (kept.groupBy("genre", "country").agg(*duration_summary("duration_m", with_mean=True))
+    return (kept.groupBy("genre", "country")
+            .agg(*duration_summary("duration_m", with_mean=True, exact=exact))
             .orderBy("country", "genre"))
 
 

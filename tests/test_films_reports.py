@@ -120,3 +120,14 @@ def test_top_skyscraper_countries(spark, limit):
     stats = spark.createDataFrame([("B", 2), ("A", 2), ("C", 5)], "country string, n_skyscrapers bigint")
     got = [tuple(r) for r in reports.top_skyscraper_countries(stats, limit).collect()]
     assert got == [("C", 5), ("A", 2), ("B", 2)][:limit]
+
+
+def test_exact_option_of_the_summaries(spark):
+    df, rows = film_rows(spark, seed=9, n=800)
+    by_country = {}
+    for r in rows:
+        by_country.setdefault(r[2], []).append(r[4])
+    got = {r.country: (r.n_movies, r.dur_q1, r.dur_q3) for r in films.stats_by_country(df, exact=True).collect()}
+    assert got == {c: (len(v), rank_value(v, 0.25), rank_value(v, 0.75)) for c, v in by_country.items()}
+    exact = {r.genre: (r.dur_q1, r.dur_q3) for r in films.stats_by_genre(df, exact=True).collect()}
+    assert exact == {r.genre: (r.dur_q1, r.dur_q3) for r in films.exact_quartiles_by_genre(df).collect()}
