@@ -53,12 +53,13 @@ def nationality_token(country: str | Column = "country") -> Column:
     return F.substring_index(c, " ", 1)
 
 
-def nationality_matches(players: DataFrame, countries: DataFrame, prefix: int = 4) -> DataFrame:
+def nationality_matches(players: DataFrame, countries: DataFrame, prefix: int = 4,
+                        max_distance: int | None = None) -> DataFrame:
     """Each distinct nationality token with its nearest country (prefix block,
     then edit distance, ties to the smaller French name)."""
     tokens = players.select(nationality_token("country").alias("nationality"))
     matched = nearest_by_prefix(tokens, "nationality", countries, "french",
-                                prefix=prefix, carry=["english"])
+                                prefix=prefix, carry=["english"], max_distance=max_distance)
     return matched.select("nationality", F.col("french").alias("country_fr"),
                           F.col("english").alias("country_en"), "distance")
 
@@ -78,9 +79,12 @@ def _group_partials(players: DataFrame) -> DataFrame:
                  F.sum(F.col("height").cast("decimal(12,2)")).alias("sum_height")))
 
 
-def footballer_stats(players: DataFrame, countries: DataFrame, weight: str = "heights") -> DataFrame:
+def footballer_stats(players: DataFrame, countries: DataFrame, weight: str = "heights",
+                     prefix: int = 4, max_distance: int | None = None) -> DataFrame:
     """Players and mean height per (English country name, foot).
 
+    ``prefix`` and ``max_distance`` tune the match (see
+    :func:`infolens.operators.matching.prefix_candidates`).
     ``weight="heights"`` averages over players with a height. ``weight="rows"``
     weights each (token, foot) group's mean by all its players, heights or
     not, the way the report's table was first computed.
@@ -89,7 +93,8 @@ def footballer_stats(players: DataFrame, countries: DataFrame, weight: str = "he
     # per-group pick keeps the partials' partitioning (no further shuffle).
     partials = _group_partials(players)
     group = ["nationality", "foot", "n", "n_height", "sum_height"]
-    cands = prefix_candidates(partials, "nationality", countries, "french", carry=["english"])
+    cands = prefix_candidates(partials, "nationality", countries, "french", prefix=prefix,
+                              carry=["english"], max_distance=max_distance)
     joined = (cands.groupBy(*group).agg(best_candidate(["english"]).alias("_best"))
               .select(*group, F.col("_best._carry_english").alias("country_en")))
     if weight == "heights":
