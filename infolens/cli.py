@@ -126,7 +126,7 @@ def main(argv: list[str] | None = None) -> None:
                    runner.start_file_sink(CH.record_rejects(messages), args.rejects,
                                           os.path.join(ck, "rejects"), fmt="parquet", **_trigger(args))]
     elif args.command == "log-lines":
-        queries = [runner.start_console(CH.change_log_lines(messages), ck)]
+        queries = [runner.start_console(CH.change_log_lines(messages), ck, available_now=args.once)]
     elif args.command == "subdomains":
         queries = [runner.start_update_table(W.edits_by_subdomain(messages), args.out, ck,
                                              available_now=args.once)]

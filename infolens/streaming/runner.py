@@ -57,10 +57,13 @@ def start_file_sink(stream: DataFrame, path: str, checkpoint: str, fmt: str = "c
 
 
 def start_console(stream: DataFrame, checkpoint: str, mode: str = "append",
-                  truncate: bool = False) -> StreamingQuery:
+                  truncate: bool = False, available_now: bool = False) -> StreamingQuery:
     """Print rows to the console as they arrive."""
-    return (stream.writeStream.format("console").outputMode(mode)
-            .option("truncate", truncate).option("checkpointLocation", checkpoint).start())
+    writer = (stream.writeStream.format("console").outputMode(mode)
+              .option("truncate", truncate).option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def start_topic_sink(records: DataFrame, bootstrap_servers: str, topic: str,
