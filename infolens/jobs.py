@@ -116,6 +116,11 @@ def corpus_stats(spark, data_dir):
     return corpus.corpus_stats(articles(spark, data_dir))
 
 
+def article_size_distribution(spark, data_dir):
+    """Articles per power-of-two range of character count, with percent share."""
+    return corpus.size_distribution(articles(spark, data_dir))
+
+
 def creation_timeline(spark, data_dir):
     """Article rows per creation quarter (2024-Q3); undated rows in the '' bucket."""
     return corpus.creation_timeline(articles(spark, data_dir))

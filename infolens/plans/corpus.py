@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from infolens import schemas
+from infolens.operators.buckets import bucket_index
 from infolens.functions.dates import quarter_label
 from infolens.functions.infobox import entity_type, first_section_fields, with_typed_parts
 
@@ -171,3 +172,23 @@ def repeated_articles(articles: DataFrame) -> DataFrame:
                  F.max("date_modified").alias("latest_modified"))
             .where(F.col("n_rows") > 1)
             .orderBy(F.desc("n_rows"), "identifier"))
+
+
+def size_distribution(articles: DataFrame, max_power: int = 31) -> DataFrame:
+    """Articles per power-of-two range of character count: ``size_from`` ≤ n <
+    ``size_to`` (the first range starts at 0), with counts and percent share;
+    articles without a count form the NULL range. Exact integer comparisons,
+    and one partial aggregation."""
+    n_chars = (F.col("n_chars") if "n_chars" in articles.columns
+               else F.col("version.number_of_characters"))
+    cuts = [2 ** k for k in range(1, max_power + 1)]
+    bucket = F.when(n_chars.isNotNull(), bucket_index(n_chars, cuts))
+    counts = articles.groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("n_articles"))
+    total = F.sum("n_articles").over(Window.partitionBy())
+    return (counts.select(
+        F.when(F.col("_b") > 0, F.pow(F.lit(2), F.col("_b"))).when(F.col("_b") == 0, F.lit(0))
+        .cast("bigint").alias("size_from"),
+        F.pow(F.lit(2), F.col("_b") + 1).cast("bigint").alias("size_to"),
+        "n_articles",
+        F.round(100.0 * F.col("n_articles") / total, 3).alias("pct"))
+        .orderBy(F.asc_nulls_first("size_from")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from infolens.operators.buckets import bucket_index
 from infolens.streaming.changes import server_labels
 
 EXCLUDED_SERVER_LABEL = "commons"
@@ -58,17 +59,6 @@ def edits_by_subdomain(messages: DataFrame) -> DataFrame:
     return labels.groupBy(F.col("label").alias("country")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _bucket_of(value, cuts: list[float], lo: int = 0, hi: int | None = None):
-    """Number of ``cuts`` (sorted) at or below ``value``, as a balanced tree of
-    comparisons: about log2(len(cuts)) tests per row."""
-    hi = len(cuts) if hi is None else hi
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(value >= F.lit(float(cuts[mid - 1])), _bucket_of(value, cuts, mid, hi)) \
-        .otherwise(_bucket_of(value, cuts, lo, mid - 1))
-
-
 def late_events(event_rows: DataFrame, size_seconds: int = 3, delay_seconds: int = 1,
                 buckets: int | None = None) -> DataFrame:
     """Events a windowed count drops because their window had already closed.
@@ -93,7 +83,7 @@ def late_events(event_rows: DataFrame, size_seconds: int = 3, delay_seconds: int
             .select(*order, "wiki", "timestamp", F.unix_millis("event_time").alias("_t"),
                     F.unix_micros("arrived").alias("_a")))
     cuts = sorted(set(rows.approxQuantile("_a", [i / n for i in range(1, n)], 0.001))) if n > 1 else []
-    rows = rows.withColumn("_bucket", _bucket_of(F.col("_a"), cuts))
+    rows = rows.withColumn("_bucket", bucket_index(F.col("_a"), [float(c) for c in cuts]))
     within = (Window.partitionBy("_bucket").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, -1))
     ranked = rows.withColumn("_max_in_bucket", F.max("_t").over(within))

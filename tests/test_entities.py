@@ -223,3 +223,10 @@ def test_density_consistency(spark):
         "id bigint, name string, population int, area_km2 double, density_km2 double")
     out = [(r.id, round(r.relative_gap, 4)) for r in cities.density_consistency(rows).collect()]
     assert out == [(2, 0.1111)]
+
+
+def test_size_distribution(spark):
+    rows = [article(i, "a", None, n_chars=n) for i, n in enumerate([0, 1, 2, 3, 4, 1023, 1024, 1025, None])]
+    out = [tuple(r) for r in corpus.size_distribution(articles_df(spark, rows)).collect()]
+    assert out == [(None, None, 1, 11.111), (0, 2, 2, 22.222), (2, 4, 2, 22.222), (4, 8, 1, 11.111),
+                   (512, 1024, 1, 11.111), (1024, 2048, 2, 22.222)]

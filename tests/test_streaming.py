@@ -154,11 +154,11 @@ def test_cli_window_job_once_with_rejects(spark, tmp_path, capsys):
 
 def test_bucket_of_matches_bisect(spark):
     import bisect
-    from infolens.streaming.windows import _bucket_of
+    from infolens.operators.buckets import bucket_index
     cuts = sorted({float(x * 7 % 1000) for x in range(1, 200)})
     values = [float(v) for v in range(-5, 1010, 3)] + [None]
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    got = [r.b for r in df.select(_bucket_of(F.col("v"), cuts).alias("b")).collect()]
+    got = [r.b for r in df.select(bucket_index(F.col("v"), cuts).alias("b")).collect()]
     assert got == [bisect.bisect_right(cuts, v) if v is not None else 0 for v in values]
 
 
