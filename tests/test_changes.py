@@ -100,3 +100,18 @@ def test_bot_share(spark):
                                  "wiki string, is_bot boolean")
     out = [tuple(r) for r in bot_share(rows).collect()]
     assert out == [("fr", 3, 1, 33.333), (None, 1, 1, 100.0), ("de", 1, 0, 0.0)]
+
+
+def test_published_records_round_trip_on_the_feed(spark, data_root):
+    import os
+    from infolens import jobs
+    folder = os.path.join(data_root, "sf0.01")
+    records = jobs.normalise_changes(spark, folder).collect()
+    published = jobs.publish_changes(spark, folder).collect()
+    assert len(published) == len(records)
+    expected = sorted(json.dumps(r.asDict(recursive=True), sort_keys=True) for r in records)
+    got = sorted(json.dumps(json.loads(p.value), sort_keys=True) for p in published)
+    assert got == expected
+    for p in published:
+        value = json.loads(p.value)
+        assert (None if p.key is None else bytes(p.key).decode()) == value["wiki"]
