@@ -16,6 +16,7 @@ driver. Modules:
 * ``plans``     - the batch jobs and report queries
 * ``streaming`` - change-feed parsing and windowed counts
 * ``jobs``      - entry points that read a folder of tables and run one job
+* ``cli``       - ``python -m infolens`` to write job results and run feed jobs
 """
 
 __all__ = ["session", "schemas", "jobs"]
