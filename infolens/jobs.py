@@ -131,9 +131,14 @@ def creation_timeline_with_fallback(spark, data_dir):
     return corpus.creation_timeline(articles(spark, data_dir), fallback_to_modified=True)
 
 
-def city_index(spark, data_dir):
-    """Identifiers and names of the commune articles, by name then id."""
-    return corpus.entity_index(articles(spark, data_dir), corpus.COMMUNE)
+def city_index(spark, data_dir, sort: bool = True):
+    """Identifiers and names of the commune articles, by name then id.
+
+    A global sort samples its input before shuffling it, which would read and
+    parse the dump twice; the narrow (id, name) list is materialised first so
+    the dump is read once."""
+    index = corpus.entity_index(articles(spark, data_dir), corpus.COMMUNE, sort=False)
+    return _summary(index).orderBy("name", "id") if sort else index
 
 
 def infobox_label_coverage(spark, data_dir):
