@@ -1,6 +1,6 @@
 """Command line: run a batch job and write its result, stage the dump, or start a feed job.
 
-    python -m infolens run JOB --data DIR --out PATH [--single-file]
+    python -m infolens run JOB --data DIR --out PATH [--single-file] [--param NAME=VALUE ...]
     python -m infolens stage --data DIR --out PATH
     python -m infolens windows --data DIR --out DIR --checkpoint DIR [--size "3 seconds"]
                                [--unit s|ms] [--wikis enwiki,frwiki] [--trigger 60] [--once]
@@ -45,6 +45,26 @@ def batch_jobs() -> dict:
             and not name.startswith("_") and name not in _HELPERS}
 
 
+def job_params(job, pairs: list[str]) -> dict:
+    """``NAME=VALUE`` pairs as keyword arguments, typed like the job's defaults."""
+    signature = inspect.signature(job)
+    out = {}
+    for pair in pairs:
+        name, _, value = pair.partition("=")
+        if name not in signature.parameters:
+            raise SystemExit(f"{job.__name__} has no parameter {name!r}")
+        default = signature.parameters[name].default
+        if isinstance(default, bool):
+            out[name] = value.lower() in ("1", "true", "yes")
+        elif isinstance(default, int):
+            out[name] = int(value)
+        elif isinstance(default, float):
+            out[name] = float(value)
+        else:
+            out[name] = None if value == "" and default is None else value
+    return out
+
+
 def _messages(spark, args):
     if args.servers:
         return topic_stream(spark, args.servers, args.topic, args.starting_offsets)
@@ -64,6 +84,8 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--data", required=True)
     run.add_argument("--out", required=True)
     run.add_argument("--single-file", action="store_true")
+    run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                     help="job parameter, e.g. limit=10 or country='Fr%%' (repeatable)")
 
     stage = sub.add_parser("stage", help="store the dump as a columnar table")
     stage.add_argument("--data", required=True)
@@ -93,7 +115,8 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.command == "run":
         start = time.perf_counter()
-        df = batch_jobs()[args.job](spark, args.data)
+        job = batch_jobs()[args.job]
+        df = job(spark, args.data, **job_params(job, args.param))
         if args.single_file or args.job in SINGLE_FILE_JOBS:
             io.write_single_csv(df, args.out)
         else:

@@ -116,3 +116,12 @@ def test_jobs_read_a_staged_folder(spark, data_root, tmp_path):
         a = sorted(map(repr, getattr(jobs, job)(spark, str(staged)).collect()))
         b = sorted(map(repr, getattr(jobs, job)(spark, src).collect()))
         assert a == b, job
+
+
+def test_cli_passes_typed_parameters(spark, data_root, tmp_path, capsys):
+    from infolens.cli import main
+    out = tmp_path / "top"
+    main(["run", "skyscrapers_top_countries", "--data", os.path.join(data_root, "sf0.01"),
+          "--out", str(out), "--param", "limit=2"])
+    rows = spark.read.option("header", True).csv(str(out)).collect()
+    assert len(rows) == 2
