@@ -92,8 +92,15 @@ def main(argv: list[str] | None = None) -> None:
     stage.add_argument("--out", required=True)
     stage.add_argument("--families", help="comma-separated types that get their own folder")
 
-    for name in ("windows", "changes", "log-lines", "subdomains", "publish"):
-        p = sub.add_parser(name)
+    feed_help = {
+        "windows": "windowed edit counts per wiki, appended to CSV as windows close",
+        "changes": "forwarded change records, with unreadable messages set aside",
+        "log-lines": "print one line per change message",
+        "subdomains": "running edit counts per server-name label",
+        "publish": "write forwarded changes to a Kafka topic, keyed by wiki",
+    }
+    for name, text in feed_help.items():
+        p = sub.add_parser(name, help=text)
         p.add_argument("--data")
         p.add_argument("--servers")
         p.add_argument("--topic")
