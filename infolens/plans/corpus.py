@@ -146,7 +146,8 @@ def latest_revisions(articles: DataFrame) -> DataFrame:
 
     A keyed maximum, not a window: each task keeps one candidate per
     identifier before the shuffle, so a heavily repeated identifier never
-    gathers all its rows in one task.
+    gathers all its rows in one task. The whole row rides in the aggregation
+    buffer, so Spark runs it as a sort-based aggregate (sorting spills to disk).
     """
     n_chars = (F.col("n_chars") if "n_chars" in articles.columns
                else F.col("version.number_of_characters"))
