@@ -230,3 +230,20 @@ def test_size_distribution(spark):
     out = [tuple(r) for r in corpus.size_distribution(articles_df(spark, rows)).collect()]
     assert out == [(None, None, 1, 11.111), (0, 2, 2, 22.222), (2, 4, 2, 22.222), (4, 8, 1, 11.111),
                    (512, 1024, 1, 11.111), (1024, 2048, 2, 22.222)]
+
+
+def test_listed_ids_with_a_hot_id_fan_out_without_shuffling_the_corpus(spark):
+    rows = [entity(7, COMMUNE, {"Code postal": f"{i:05d}"}, name="Hot") for i in range(500)]
+    rows += [entity(i, COMMUNE, {"Code postal": "1"}) for i in range(8, 40)]
+    arts = articles_df(spark, rows)
+    listed = spark.createDataFrame([(7, "Hot"), (7, "Hot "), (7, "Hot"), (8, None), (999, "gone")],
+                                   "id bigint, name string")
+    out = cities.city_stats_for_ids(arts, listed)
+    got = out.collect()
+    assert sum(1 for r in got if r.id == 7) == 1000
+    assert [r.name for r in got if r.id == 999] == [None]
+    # The article rows meet the list through a broadcast; only id lists are shuffled
+    # (for the distinct ids and the anti-join of listed ids without an article).
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert all("LeftAnti" in line for line in plan.splitlines() if "SortMergeJoin" in line)
