@@ -182,8 +182,10 @@ def encode_documents(docs: DataFrame, pieces: Pieces, text: str = "text") -> Dat
     """Add ``piece_ids`` (array of int) and ``round_trip`` (decoding them gives the text back).
 
     Ids equal those of the model's own encoder. Null and empty texts have no ids. A text
-    that holds U+2581, which pieces use for the space, does not come back unchanged.
+    that holds U+2581, which pieces use for the space, does not come back unchanged. Columns
+    of the new names are replaced.
     """
+    docs = docs.drop("piece_ids", "round_trip")
     names = [f"c{i}" for i in range(len(docs.columns))]
     at = docs.columns.index(text)
 

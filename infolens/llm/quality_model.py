@@ -177,6 +177,7 @@ def train_quality_model(labelled: DataFrame, label: str = "quality", text: str =
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
     """Add ``quality_score``, the probability of quality label 1. Null text counts as empty."""
+    docs = docs.drop("quality_score")
     names = [f"c{i}" for i in range(len(docs.columns))]
     at = docs.columns.index(text)
 

@@ -111,8 +111,9 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     ``entropy_spans`` holds further strings whose best window exceeds its
     class's limit, unless they are on the allow-list or overlap a pattern
     match. Null and empty texts have no spans. Rows are independent of each
-    other and nothing is shuffled.
+    other and nothing is shuffled. Columns of the new names are replaced.
     """
+    docs = docs.drop("pattern_spans", "entropy_spans", "_candidates")
     body = F.coalesce(F.col(text), F.lit(""))
     assign = F.filter(match_spans(body, ASSIGN, "assign"), lambda s: F.length(
         F.regexp_extract(s["text"], ASSIGN, 2)) >= ASSIGN_MIN)

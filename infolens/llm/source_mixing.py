@@ -75,10 +75,12 @@ def mix_sources(docs: DataFrame, levels: list[str], total_share: float = 0.5,
     and is divided as :func:`leaf_budgets` says. Each leaf repeats its documents for whole
     epochs, and the last epoch takes documents in the order of a seeded hash while
     the tokens before them are below what remains. A leaf therefore exceeds its
-    budget by less than one document. Documents without words are never taken.
+    budget by less than one document. Documents without words are never taken. Columns
+    of the new names are replaced.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
+    docs = docs.drop("n_tokens", "copies")
     keys = [f"_level{k}" for k in range(len(levels))]
     named = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(k)
              for k, c in zip(keys, levels)]
