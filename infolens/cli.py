@@ -66,6 +66,13 @@ def job_params(job, pairs: list[str]) -> dict:
 
 
 def _messages(spark, args):
+    if args.command == "publish":
+        # --servers and --topic name the target here, so the source has options of its own.
+        if args.data:
+            return jobs.feed_stream(spark, args.data)
+        if not args.source_topic or args.source_topic == args.topic:
+            raise SystemExit("publish needs --data, or a --source-topic other than --topic")
+        return topic_stream(spark, args.servers, args.source_topic, args.starting_offsets)
     if args.servers:
         return topic_stream(spark, args.servers, args.topic, args.starting_offsets)
     return jobs.feed_stream(spark, args.data)
@@ -114,6 +121,8 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--delay", default="1 second")
             p.add_argument("--unit", default="s", choices=["s", "ms"])
             p.add_argument("--wikis")
+        if name == "publish":
+            p.add_argument("--source-topic", help="topic to read when --data is not given")
         if name in ("windows", "changes"):
             p.add_argument("--rejects", required=True)
 
@@ -146,7 +155,7 @@ def main(argv: list[str] | None = None) -> None:
         counts = W.window_counts(CH.events(messages, args.unit), args.size, args.delay, wikis)
         queries = [runner.start_file_sink(counts, args.out, os.path.join(ck, "counts"), fmt="csv",
                                           **_trigger(args)),
-                   runner.start_file_sink(CH.change_rejects(messages), args.rejects,
+                   runner.start_file_sink(CH.window_rejects(messages, args.unit), args.rejects,
                                           os.path.join(ck, "rejects"), fmt="csv", **_trigger(args))]
         if not args.once:
             queries.append(runner.start_console(W.window_log_lines(counts), os.path.join(ck, "log")))
@@ -162,7 +171,7 @@ def main(argv: list[str] | None = None) -> None:
                                              available_now=args.once)]
     else:
         records = CH.topic_records(CH.change_records(messages))
-        queries = [runner.start_topic_sink(records, args.servers, args.topic, ck)]
+        queries = [runner.start_topic_sink(records, args.servers, args.topic, ck, available_now=args.once)]
 
     if not args.once:
         spark.streams.awaitAnyTermination()

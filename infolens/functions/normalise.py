@@ -22,8 +22,8 @@ POPULATION = r"([\d\s]+)\s*hab\."
 CENSUS_YEAR = r"\([^)]*?(\d{4})"
 DENSITY = r"(\d+(?:[,.]\d+)?)hab\./km2"
 AREA = r"(\d+(?:[,.]\d+)?)km2"
-MANDATE_START = r"^(.+?)\s+(\d{4})"
-MANDATE_END = r"-\s*(\d{4})$"
+MANDATE_START = r"(?s)^(.+?)\s+(\d{4})"
+MANDATE_END = r"-\s*(\d{4})\z"
 COORDINATES = (
     r"(?i)^(\d+)\s*°\s*(\d+)\s*′\s*(\d+)\s*″\s*(nord|sud)\s*,"
     r"\s*(\d+)\s*°\s*(\d+)\s*′\s*(\d+)\s*″\s*(est|ouest)"

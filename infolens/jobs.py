@@ -39,8 +39,9 @@ COMMUNE_ADMIN_LABELS = {"country": "Pays", "region": "Région", "department": "D
 
 
 def _utc(spark: SparkSession) -> SparkSession:
-    """Quarter labels and window bounds are UTC; the session resolves them so."""
+    """Quarter labels and window bounds are UTC; of keys repeated in a message the last counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
@@ -111,6 +112,11 @@ def infobox_counts(spark, data_dir):
     return corpus.infobox_counts(articles(spark, data_dir))
 
 
+def infoboxes_per_article(spark, data_dir):
+    """Article rows by number of infoboxes; a missing list (NULL) is told from an empty one."""
+    return corpus.infoboxes_per_article(articles(spark, data_dir))
+
+
 def corpus_stats(spark, data_dir):
     """Total characters, mean characters per article and the number of article rows."""
     return corpus.corpus_stats(articles(spark, data_dir))
@@ -446,7 +452,7 @@ def _stream_table(spark: SparkSession, stream: DataFrame, name: str, fmt: str =
         log.info("%s: %d rows dropped as late", name, dropped)
     reader = spark.read.schema(stream.schema)
     out = os.path.join(base, "out")
-    return reader.option("header", True).csv(out) if fmt == "csv" else reader.parquet(out)
+    return reader.options(**io.CSV_READ).csv(out) if fmt == "csv" else reader.parquet(out)
 
 
 def normalise_changes(spark, data_dir):
@@ -499,7 +505,7 @@ def raw_feed_tail(spark, data_dir):
 def _window_job(spark, data_dir, name, size="3 seconds", wikis=None, unit="s"):
     messages = feed_stream(spark, data_dir)
     counts = W.window_counts(CH.events(messages, unit), size=size, delay="1 second", wikis=wikis)
-    return _stream_table(spark, counts, name, fmt="csv", rejects=CH.change_rejects(messages))
+    return _stream_table(spark, counts, name, fmt="csv", rejects=CH.window_rejects(messages, unit))
 
 
 def edit_window_counts(spark, data_dir, unit: str = "s"):

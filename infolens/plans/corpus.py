@@ -87,6 +87,13 @@ def infobox_counts(articles: DataFrame) -> DataFrame:
             .orderBy(F.desc("n_articles"), F.asc_nulls_first("infobox1_name")))
 
 
+def infoboxes_per_article(articles: DataFrame) -> DataFrame:
+    """Article rows by number of infoboxes, NULL first: articles without a list."""
+    length = F.when(F.col("infoboxes").isNotNull(), F.size("infoboxes"))
+    return (articles.groupBy(length.alias("infobox_len"))
+            .agg(F.count(F.lit(1)).alias("n_articles")).orderBy(F.asc_nulls_first("infobox_len")))
+
+
 def corpus_stats(articles: DataFrame) -> DataFrame:
     """Total and mean characters, and the number of article rows."""
     n_chars = (F.col("n_chars") if "n_chars" in articles.columns

@@ -43,6 +43,14 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]
     raise FileNotFoundError(f"no table {name!r} in {data_dir}")
 
 
+# Headered CSV that keeps text as it is: outer spaces, quotes, back slashes and line breaks. An
+# empty text is written in quotes and NULL as nothing.
+CSV_WRITE = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+             "ignoreTrailingWhiteSpace": False}
+# Reading tells the two apart by giving NULL a name that no text is expected to have.
+CSV_READ = {**CSV_WRITE, "multiLine": True, "nullValue": "\u0000", "emptyValue": ""}
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                fmt: str = "parquet", mode: str = "PERMISSIVE") -> DataFrame:
     """Read a table with a declared schema.
@@ -59,7 +67,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     if fmt == "json":
         return reader.option("mode", mode).json(path)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        return reader.options(**CSV_READ).csv(path)
     raise ValueError(f"unknown format {fmt!r}")
 
 
@@ -88,7 +96,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Overwrite a folder of headered CSV (or Parquet) parts with ``df``."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_WRITE).csv(path)
     elif fmt == "parquet":
         writer.parquet(path)
     else:
@@ -101,7 +109,7 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     Only for results whose size is fixed by the query (a top-n extract or a
     summary); the single partition is the final, ordered stage.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.coalesce(1).write.mode("overwrite").options(**CSV_WRITE).csv(path)
 
 
 def register_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:

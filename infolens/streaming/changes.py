@@ -19,37 +19,48 @@ NOT_JSON = "not_json"
 NO_TIMESTAMP = "no_timestamp"
 NO_META = "no_meta"
 
-# A body is one JSON object: "{" first and "}" last, JSON white space aside.
-# The parser stops after the first value, so text after it is caught here.
+# A body is one JSON object. The parser stops after the first value, so bodies are parsed as
+# the first element of an array that a marker closes: text after the object then
+# either breaks the array or moves the marker.
 _STARTS_AS_OBJECT = r"^[ \t\n\r]*\{"
-_ENDS_AS_OBJECT = "endswith(trim(TRAILING ' \\t\\n\\r' FROM value), '}')"
+_PARSED = """try_parse_json(concat('[', value, ',"end"]'))"""
+_ONE_VALUE = "try_variant_get(_v, '$[1]', 'string') = 'end' AND variant_get(_v, '$[2]') IS NULL"
+
+# Seconds that a timestamp can hold, with room for the end of its window.
+_MAX_SECONDS = 9_223_372_000_000
+OUT_OF_RANGE = "timestamp_out_of_range"
+
+
+def _in_body(path: str) -> str:
+    return path.replace("$", "$[0]", 1)
 
 
 def _get(path: str, type_: str) -> Column:
-    return F.expr(f"try_variant_get(_v, '{path}', '{type_}')")
+    return F.expr(f"try_variant_get(_v, '{_in_body(path)}', '{type_}')")
 
 
 def _integer(path: str) -> Column:
     """A JSON integer as bigint; NULL for any other JSON type (text, fraction)."""
-    kind = F.expr(f"schema_of_variant(variant_get(_v, '{path}'))")
+    kind = F.expr(f"schema_of_variant(variant_get(_v, '{_in_body(path)}'))")
     return F.when(kind == F.lit("BIGINT"), _get(path, "bigint"))
 
 
 def _present(path: str) -> Column:
     """The key exists (its value may be JSON null)."""
-    return F.expr(f"variant_get(_v, '{path}')").isNotNull()
+    return F.expr(f"variant_get(_v, '{_in_body(path)}')").isNotNull()
 
 
 def with_body(messages: DataFrame) -> DataFrame:
-    """Add ``_v`` (the parsed body) and ``_is_object`` (it is a JSON object)."""
-    is_object = (F.regexp_like("value", F.lit(_STARTS_AS_OBJECT)) & F.expr(_ENDS_AS_OBJECT)
-                 & F.col("_v").isNotNull())
-    return (messages.withColumn("_v", F.expr("try_parse_json(value)"))
+    """Add ``_v`` (an array with the parsed body first) and ``_is_object`` (the body is
+    exactly one JSON object). Of repeated keys the last counts, if the session
+    sets ``spark.sql.variant.allowDuplicateKeys``, as the jobs do."""
+    is_object = F.regexp_like("value", F.lit(_STARTS_AS_OBJECT)) & F.expr(_ONE_VALUE)
+    return (messages.withColumn("_v", F.expr(_PARSED))
             .withColumn("_is_object", F.coalesce(is_object, F.lit(False))))
 
 
 def _has_integer_timestamp() -> Column:
-    kind = F.expr("schema_of_variant(variant_get(_v, '$.timestamp'))")
+    kind = F.expr("schema_of_variant(variant_get(_v, '$[0].timestamp'))")
     return F.coalesce(kind == F.lit("BIGINT"), F.lit(False))
 
 
@@ -67,7 +78,7 @@ def _emit(df: DataFrame, keep: Column, record: list[Column], passthrough: list[s
 
 
 def _is_bot_strict() -> Column:
-    return F.coalesce(F.expr("to_json(variant_get(_v, '$.bot'))") == F.lit("true"), F.lit(False))
+    return F.coalesce(F.expr("to_json(variant_get(_v, '$[0].bot'))") == F.lit("true"), F.lit(False))
 
 
 def change_records(messages: DataFrame) -> DataFrame:
@@ -125,6 +136,18 @@ def change_rejects(messages: DataFrame) -> DataFrame:
     return _emit(body, keep, [reason.alias("reason")], ["partition", "offset", "value"])
 
 
+def window_rejects(messages: DataFrame, unit: str = "s") -> DataFrame:
+    """Messages that no window counts: those of :func:`change_rejects`, and events whose
+    timestamp lies beyond what a timestamp can hold."""
+    body = with_body(messages)
+    most = _MAX_SECONDS * (1000 if unit == "ms" else 1)
+    typed = F.col("_is_object") & _has_integer_timestamp()
+    held = F.coalesce(_get("$.timestamp", "bigint").between(-most, most), F.lit(False))
+    reason = (F.when(~F.col("_is_object"), NOT_JSON).when(~typed, NO_TIMESTAMP)
+              .otherwise(OUT_OF_RANGE))
+    return _emit(body, ~(typed & held), [reason.alias("reason")], ["partition", "offset", "value"])
+
+
 def change_feed(messages: DataFrame) -> DataFrame:
     """Stateless projection of every JSON-object message: id as text, title,
     server name and bot flag."""
@@ -161,14 +184,15 @@ def events(messages: DataFrame, unit: str = "s") -> DataFrame:
     """Valid events with their event time, for windowing.
 
     ``unit`` is the unit of the payload's ``timestamp``: ``s`` (epoch seconds)
-    or ``ms``. Values outside the timestamp range give a NULL event time.
+    or ``ms``. Values that no timestamp can hold give a NULL event time;
+    :func:`window_rejects` lists them.
     """
     body = with_body(messages)
     ts = _get("$.timestamp", "bigint")
     if unit == "s":
-        event_time = F.when(ts.between(-253_402_300_799, 253_402_300_799), F.timestamp_seconds(ts))
+        event_time = F.when(ts.between(-_MAX_SECONDS, _MAX_SECONDS), F.timestamp_seconds(ts))
     elif unit == "ms":
-        event_time = F.when(ts.between(-253_402_300_799_999, 253_402_300_799_999),
+        event_time = F.when(ts.between(-1000 * _MAX_SECONDS, 1000 * _MAX_SECONDS),
                             F.timestamp_millis(ts))
     else:
         raise ValueError("unit must be 's' or 'ms'")

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from infolens.sources.tables import CSV_WRITE
+
 
 @contextmanager
 def _shuffle_partitions(spark: SparkSession, partitions: int | None):
@@ -45,7 +47,7 @@ def start_file_sink(stream: DataFrame, path: str, checkpoint: str, fmt: str = "c
     writer = (stream.writeStream.format(fmt).outputMode("append")
               .option("checkpointLocation", checkpoint))
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_WRITE)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
@@ -67,12 +69,15 @@ def start_console(stream: DataFrame, checkpoint: str, mode: str = "append",
 
 
 def start_topic_sink(records: DataFrame, bootstrap_servers: str, topic: str,
-                     checkpoint: str) -> StreamingQuery:
+                     checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Write ``key, value, headers`` records to a Kafka topic (needs the connector)."""
-    return (records.writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("topic", topic).option("includeHeaders", "true")
-            .option("checkpointLocation", checkpoint).start())
+    writer = (records.writeStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("topic", topic).option("includeHeaders", "true")
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def start_update_table(stream: DataFrame, path: str, checkpoint: str,

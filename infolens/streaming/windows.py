@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from infolens.operators.buckets import bucket_index
+from infolens.operators.buckets import find_bucket
 from infolens.streaming.changes import server_labels
 
 EXCLUDED_SERVER_LABEL = "commons"
@@ -82,8 +82,8 @@ def late_events(event_rows: DataFrame, size_seconds: int = 3, delay_seconds: int
     rows = (event_rows.where(F.col("event_time").isNotNull())
             .select(*order, "wiki", "timestamp", F.unix_millis("event_time").alias("_t"),
                     F.unix_micros("arrived").alias("_a")))
-    cuts = sorted(set(rows.approxQuantile("_a", [i / n for i in range(1, n)], 0.001))) if n > 1 else []
-    rows = rows.withColumn("_bucket", bucket_index(F.col("_a"), [float(c) for c in cuts]))
+    cuts = sorted(set(rows.approxQuantile("_a", [i / n for i in range(1, n)], min(0.001, 0.1 / n)))) if n > 1 else []
+    rows = rows.withColumn("_bucket", find_bucket(F.col("_a"), [float(c) for c in cuts])).checkpoint()
     within = (Window.partitionBy("_bucket").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, -1))
     ranked = rows.withColumn("_max_in_bucket", F.max("_t").over(within))
