@@ -14,8 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has columns ``a`` and ``b``. Each round links a node's neighbours to
     the smallest of them, first the larger neighbours and then the smaller ones, until
     every component is a star around its smallest node. The number of rounds grows with the
-    logarithm of the graph's size. Nodes that only the input's absent pairs would name do
-    not occur; nulls and loops are ignored.
+    logarithm of the graph's size. Nulls and loops are ignored. A component's smallest node
+    has no row of its own.
     """
     checkpoint_root(edges.sparkSession)
     pairs = (edges.where("a <> b").select(F.greatest("a", "b").alias("a"),
