@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from infolens.llm.components import connected_components
@@ -22,10 +22,11 @@ SLOTS, CHUNKS, WIDTH = 256, 6, 4
 # Low byte of each symbol, kept to estimate the similarity of pairs that meet. The estimate's
 # standard deviation at 0.8 is 0.025; pairs beyond MARGIN below the threshold are dropped.
 MARGIN = 0.1
-# Members of one index entry are compared in blocks of this many.
+# Members of one index entry are compared in blocks of about this many.
 BLOCK = 2048
-# Best-looking partners that a document keeps per entry and foreign component.
-PARTNERS = 4
+# Best-looking partners that a document first tries per entry and foreign group. Where more
+# look promising and none of these links, it tries WIDER times as many in the next round.
+PARTNERS, WIDER = 4, 16
 
 
 def shingle_set(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -68,60 +69,80 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             ["id", "n_shingles", "digest", "sketch", "keys"])
 
 
-def _meet(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Promising pairs among the members of each index entry that belong to different groups.
+def _deal(grouped: DataFrame, block: int) -> DataFrame:
+    """Deal the members of index entries that span several groups over cells of bounded size.
 
-    Rows ``key, id, grp, sketch`` come sorted by key. For each row and foreign group
-    the partners of highest estimated similarity are returned.
+    ``grouped`` has ``key, id, grp``. Members of an entry's largest group answer only; all others
+    also ask. An entry becomes a grid of cells, one for each block of askers and block of
+    members, so every two members of different groups share a cell. A large group with
+    few outsiders costs one row per member.
     """
-    def pairs(ids: np.ndarray, groups: np.ndarray, sketches: np.ndarray) -> set:
-        found = set()
-        for i in range(len(ids)):
-            same = (sketches[i + 1:] == sketches[i]).mean(axis=1)
-            near = np.flatnonzero((same >= least) & (groups[i + 1:] != groups[i])) + i + 1
-            if len(near) > PARTNERS:
-                order = near[np.argsort(-same[near - i - 1], kind="stable")]
-                kept: dict[int, int] = {}
-                near = [j for j in order
-                        if kept.setdefault(groups[j], 0) < PARTNERS
-                        and not kept.__setitem__(groups[j], kept[groups[j]] + 1)]
-            found.update((int(ids[i]), int(ids[j])) for j in near)
-        return found
-
-    def emit(found: set) -> pa.RecordBatch:
-        a, b = zip(*found)
-        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())],
-                                          ["a", "b"])
+    entries = (grouped.groupBy("key", "grp").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("key").agg(F.max_by("grp", F.struct("n", "grp")).alias("main"),
+                                   F.sum("n").alias("n"), F.max("n").alias("most"))
+               .where("n > most")
+               .select("key", "main", F.ceil(F.col("n") / block).cast("int").alias("columns"),
+                       F.ceil((F.col("n") - F.col("most")) / block).cast("int").alias("rows")))
+
+    def cell(row: Column, column: Column, asks: Column, answers: bool) -> Column:
+        return F.struct(row.cast("int").alias("row"), column.cast("int").alias("column"),
+                        asks.alias("asks"), F.lit(answers).alias("answers"))
+
+    outside = F.col("grp") != F.col("main")
+    own_row, own_column = (F.pmod(F.xxhash64("id"), F.col(c)) for c in ("rows", "columns"))
+    answers = F.transform(F.sequence(F.lit(0), F.col("rows") - 1),
+                          lambda r: cell(r, own_column, F.lit(False), True))
+    asks = F.transform(F.sequence(F.lit(0), F.col("columns") - 1),
+                       lambda c: cell(own_row, c, F.lit(True), False))
+    cells = (F.when(F.col("columns") == 1, F.array(cell(F.lit(0), F.lit(0), outside, True)))
+             .when(outside, F.concat(answers, asks)).otherwise(answers))
+    return grouped.join(entries, "key").select("key", "id", "grp", F.inline(cells))
+
+
+def _meet(batches: Iterator[pa.RecordBatch], least: float, partners: int) -> Iterator[pa.RecordBatch]:
+    """Promising pairs of different groups within each cell: ``key, a, b, more``.
+
+    Rows come sorted by cell. An asker gets its ``partners`` of highest estimated similarity in
+    each foreign group; ``more`` tells that the group has others that look promising.
+    """
+    def cell_of(table: pa.Table) -> np.ndarray:
+        return np.stack([table.column(c).to_numpy() for c in ("key", "row", "column")])
+
+    def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        key, ids, groups = (table.column(c).to_numpy() for c in ("key", "id", "grp"))
+        asks, answers = (table.column(c).to_numpy() for c in ("asks", "answers"))
+        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()),
+                                 np.uint8).reshape(-1, SLOTS)
+        edges = np.flatnonzero((np.diff(cell_of(table)) != 0).any(axis=0)) + 1
+        found: list[tuple[np.ndarray, ...]] = []
+        for start, stop in zip([0, *edges], [*edges, len(ids)]):
+            others = start + np.flatnonzero(answers[start:stop])
+            for i in start + np.flatnonzero(asks[start:stop]):
+                same = (sketches[others] == sketches[i]).mean(axis=1)
+                near = np.flatnonzero((same >= least) & (groups[others] != groups[i]))
+                if not len(near):
+                    continue
+                near = near[np.lexsort((-same[near], groups[others[near]]))]
+                j = others[near]
+                firsts = np.flatnonzero(np.diff(groups[j], prepend=groups[j[0]] - 1))
+                sizes = np.diff(np.append(firsts, len(j)))
+                keep = np.arange(len(j)) - np.repeat(firsts, sizes) < partners
+                j, more = j[keep], np.repeat(sizes > partners, sizes)[keep]
+                found.append((key[j], np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j]), more))
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
+                                             ["key", "a", "b", "more"])
 
     held = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         held = table if held is None else pa.concat_tables([held, table])
-        keys = held.column("key").to_numpy()
-        cuts = np.flatnonzero(np.diff(keys)) + 1
-        done = cuts[-1] if len(cuts) else (held.num_rows if held.num_rows >= BLOCK else 0)
-        if done:
-            found = _runs(held.slice(0, done), pairs)
-            if found:
-                yield emit(found)
-            # A run longer than a block goes on with the second half of what it had.
-            held = held.slice(done if len(cuts) else held.num_rows - BLOCK // 2)
+        edges = np.flatnonzero((np.diff(cell_of(held)) != 0).any(axis=0)) + 1
+        if len(edges):
+            yield from pairs(held.slice(0, edges[-1]))
+            held = held.slice(edges[-1])
     if held is not None and held.num_rows:
-        found = _runs(held, pairs)
-        if found:
-            yield emit(found)
-
-
-def _runs(table: pa.Table, pairs) -> set:
-    keys = table.column("key").to_numpy()
-    ids, groups = table.column("id").to_numpy(), table.column("grp").to_numpy()
-    sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, SLOTS)
-    edges = np.concatenate(([0], np.flatnonzero(np.diff(keys)) + 1, [len(keys)]))
-    found: set = set()
-    for start, stop in zip(edges[:-1], edges[1:]):
-        if stop - start > 1:
-            found |= pairs(ids[start:stop], groups[start:stop], sketches[start:stop])
-    return found
+        yield from pairs(held)
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -156,8 +177,9 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     Equal sets are merged first, so copies cost one row each. Index entries first give
     each document its best partner among the entries' smallest ids. Only members still in
-    different groups then meet within their entries. Links count once confirmed on
-    whole sets.
+    different groups then meet within their entries, in blocks, best-looking pairs first,
+    until no promising pair of different groups is left untried. Links count once confirmed
+    on whole sets.
     """
     checkpoint_root(docs.sparkSession)
     source = docs.where(F.col(doc_id).isNotNull()).select(
@@ -190,15 +212,29 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     links = confirmed(stars)
     groups = connected_components(links)
 
-    grouped = members.join(groups, members.id == groups.node, "left").select(
-        "key", "id", F.coalesce("component", "id").alias("grp"))
-    mixed = grouped.groupBy("key").agg(F.min("grp").alias("x"), F.max("grp").alias("y")).where("x < y")
-    meeting = grouped.join(mixed.select("key"), "key").join(sketches, "id").select(
-        "key", "id", "grp", "sketch")
-    least = percent / 100 - MARGIN
-    pairs = (meeting.repartition("key").sortWithinPartitions("key", "grp", "id")
-             .mapInArrow(lambda it: _meet(it, least), "a long, b long").distinct())
-    groups = connected_components(links.union(confirmed(pairs)))
+    least, partners, left = percent / 100 - MARGIN, PARTNERS, members
+    while True:
+        grouped = left.join(groups, left.id == groups.node, "left").select(
+            "key", "id", F.coalesce("component", "id").alias("grp"))
+        met = (_deal(grouped, BLOCK).join(sketches, "id")
+               .repartition("key", "row", "column").sortWithinPartitions("key", "row", "column")
+               .select("key", "row", "column", "id", "grp", "asks", "answers", "sketch")
+               .mapInArrow(lambda it, n=partners: _meet(it, least, n),
+                           "key long, a long, b long, more boolean").checkpoint())
+        links = links.union(confirmed(met.select("a", "b").distinct()))
+        groups = connected_components(links)
+        cut_short = met.where("more").select("key", "a", "b")
+        if cut_short.isEmpty():
+            break
+        # Go on with the entries where a document and a group that it did not fully try stay apart.
+        ends = [groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group"))
+                for c in ("a", "b")]
+        apart = (cut_short.join(ends[0], "a", "left").join(ends[1], "b", "left")
+                 .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("key").distinct())
+        left = members.join(apart, "key", "left_semi").checkpoint()
+        if left.isEmpty():
+            break
+        partners *= WIDER
 
     by_class = classes.join(groups, classes.rep == groups.node, "left").select(
         "digest", F.coalesce("component", "rep").alias("component_id"))
