@@ -14,6 +14,12 @@ from infolens.session import checkpoint_root
 
 # Words in a seed. Every passage of the length threshold has one seed of its own.
 SEED = 8
+# A seed in many different contexts would gather them in one task. Seeds that a sample of the
+# documents shows in at least LEAST_SAMPLED contexts, and in HOT_SHARE of all such ones, skip that
+# step: their stretches are compared passage by passage. Both ways give the same result.
+SAMPLE, HOT_SHARE, LEAST_SAMPLED = 0.02, 0.0005, 20
+# A passage's occurrences are first dealt over this many sub-groups.
+SALTS = 64
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -45,8 +51,10 @@ def seeds_of(hashes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     return grams[at[first]], mix(stretch + (end - first).astype(np.uint64)), first, end
 
 
-def _find_seeds(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Seeds of all documents. Of equal contexts in a chunk only the first stays undecided."""
+def _find_seeds(batches: Iterator[pa.RecordBatch], length: int,
+                hot: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Seeds of all documents. Of equal contexts in a chunk only the first stays undecided;
+    it is ``open`` at once, to be compared passage by passage, if its seed is a ``hot`` one."""
     for batch in chunks(batches, 1):
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         hashes, bounds, _, _ = hash_words(texts_of(batch.column(1)))
@@ -60,12 +68,14 @@ def _find_seeds(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
         new = np.concatenate(([True], (seed[1:] != seed[:-1]) | (context[1:] != context[:-1])))
         leader = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
         repeated = (doc != doc[leader]) | (start != start[leader])
+        opened = ~repeated & np.isin(seed, hot)
+        decided = repeated | opened
         # Decided rows need no company: they travel under random keys.
-        seed = np.where(repeated, mix(doc.astype(np.uint64) + start.astype(np.uint64)), seed)
+        seed = np.where(decided, mix(mix(doc.astype(np.uint64)) + start.astype(np.uint64)), seed)
         yield pa.RecordBatch.from_arrays(
             [pa.array(seed.view(np.int64)), pa.array(context.view(np.int64)), pa.array(doc),
-             pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(repeated)],
-            ["seed", "context", "id", "start", "end", "repeated"])
+             pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(decided), pa.array(opened)],
+            ["seed", "context", "id", "start", "end", "decided", "open"])
 
 
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,14 +85,14 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seed also stands in another context, since single passages may then still be
     shared. Only the first rows of the current seed and context are remembered.
     """
-    names = ["seed", "context", "id", "start", "end", "repeated"]
+    names = ["seed", "context", "id", "start", "end", "open", "decided"]
     held: list[np.ndarray] | None = None  # first row of the current seed, then of its context
     told = False  # whether the held seed's first row has been returned as open
     for batch in batches:
         columns = [batch.column(n).to_numpy(zero_copy_only=False) for n in names]
         decided = columns.pop()
         fixed = [c[decided] for c in columns[2:]]
-        columns = [c[~decided] for c in columns]
+        columns = [c[~decided] for c in columns[:5]]
         old = 0 if held is None else len(held[0])
         if old:
             columns = [np.concatenate(pair) for pair in zip(held, columns)]
@@ -110,8 +120,7 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = opened | repeated
         out[:old] &= opened[:old]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate((c[out], f))) for c, f in zip((doc, start, end), fixed)]
-            + [pa.array(np.concatenate((opened[out], np.zeros(len(fixed[0]), bool))))],
+            [pa.array(np.concatenate((c[out], f))) for c, f in zip((doc, start, end, opened), fixed)],
             ["id", "start", "end", "open"])
 
 
@@ -135,6 +144,22 @@ def _passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
             ["id", "start", "one", "two"])
 
 
+SEED_COLUMNS = ("seed long, context long, id long, start int, end int, decided boolean, "
+                "open boolean")
+
+
+def _hot_seeds(source: DataFrame, length: int) -> np.ndarray:
+    """Seeds that stand in very many contexts; fewer than ``1 / HOT_SHARE`` of them."""
+    none = np.zeros(0, np.uint64)
+    counts = (source.sample(SAMPLE, seed=1)
+              .mapInArrow(lambda it: _find_seeds(it, length, none), SEED_COLUMNS).where("not decided")
+              .groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_SAMPLED)
+              .checkpoint())
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    found = counts.where(F.col("n") > HOT_SHARE * total).select("seed").collect()
+    return np.array([r["seed"] for r in found], np.int64).view(np.uint64)
+
+
 def repeated_passages(docs: DataFrame, length: int = 20, doc_id: str = "doc_id",
                       text: str = "text") -> DataFrame:
     """Words of passages that occur earlier: ``doc_id, spans``, for documents that have any.
@@ -146,13 +171,14 @@ def repeated_passages(docs: DataFrame, length: int = 20, doc_id: str = "doc_id",
     fewer words, neither have nor make repeats.
 
     Documents meet on seeds. Where the whole stretch around a seed has been seen before, it is
-    settled by its hash. Only the edges of shared text are compared passage by passage.
+    settled by its hash. Only the edges of shared text are compared passage by passage, and so
+    are all stretches of seeds found in very many contexts.
     """
     checkpoint_root(docs.sparkSession)
     source = docs.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    judged = (source.mapInArrow(lambda it: _find_seeds(it, length),
-                                "seed long, context long, id long, start int, end int, repeated boolean")
+    hot = _hot_seeds(source, length)
+    judged = (source.mapInArrow(lambda it: _find_seeds(it, length, hot), SEED_COLUMNS)
               .repartition("seed").sortWithinPartitions("seed", "context", "id", "start")
               .mapInArrow(_judge, "id long, start int, end int, open boolean").checkpoint())
 
@@ -160,9 +186,14 @@ def repeated_passages(docs: DataFrame, length: int = 20, doc_id: str = "doc_id",
     stretches = judged.where("open").groupBy("id").agg(F.collect_set(span).alias("stretches"))
     passages = source.join(stretches, "id").select("id", "text", "stretches").mapInArrow(
         lambda it: _passages(it, length), "id long, start int, one long, two long")
+    # The earliest of each sub-group, then the earliest of those: no task meets all occurrences.
+    dealt = passages.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)))
+    first = F.rank().over(Window.partitionBy("one", "two", "salt").orderBy("id", "start"))
+    ranked = dealt.withColumn("place", first).checkpoint()
     earliest = F.rank().over(Window.partitionBy("one", "two").orderBy("id", "start"))
-    later = passages.withColumn("place", earliest).where("place > 1").select(
-        "id", "start", (F.col("start") + length).alias("end"))
+    later = (ranked.where("place > 1").union(
+        ranked.where("place = 1").withColumn("place", earliest).where("place > 1"))
+        .select("id", "start", (F.col("start") + length).alias("end")))
     return (judged.where("not open").select("id", "start", "end").union(later)
             .groupBy(F.col("id").alias(doc_id)).agg(F.collect_set(span).alias("spans")))
 
