@@ -23,10 +23,10 @@ SLOTS, CHUNKS, WIDTH = 256, 6, 4
 # standard deviation at 0.8 is 0.025; pairs beyond MARGIN below the threshold are dropped.
 MARGIN = 0.1
 # Members of one index entry are compared in blocks of about this many.
-BLOCK = 2048
-# Best-looking partners that a document first tries per entry and foreign group. Where more
-# look promising and none of these links, it tries WIDER times as many in the next round.
-PARTNERS, WIDER = 4, 16
+BLOCK = 1024
+# Sets up to this size travel with the members, so that links are told where they meet. Larger
+# ones meet by their estimated similarity alone.
+LONG = 4096
 
 
 def shingle_set(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -99,50 +99,59 @@ def _deal(grouped: DataFrame, block: int) -> DataFrame:
     return grouped.join(entries, "key").select("key", "id", "grp", F.inline(cells))
 
 
-def _meet(batches: Iterator[pa.RecordBatch], least: float, partners: int) -> Iterator[pa.RecordBatch]:
-    """Promising pairs of different groups within each cell: ``key, a, b, more``.
+def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= percent * (len(x) + len(y) - common)
 
-    Rows come sorted by cell. An asker gets its ``partners`` of highest estimated similarity in
-    each foreign group; ``more`` tells that the group has others that look promising.
+
+def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links ``a, b`` that join the different groups of each cell; rows come sorted by cell.
+
+    A link merges its groups within the cell, so a cell gives fewer links than it has members.
+    Pairs with a set too large to travel are returned if they look alike, and merge nothing.
     """
-    def cell_of(table: pa.Table) -> np.ndarray:
-        return np.stack([table.column(c).to_numpy() for c in ("key", "row", "column")])
+    least = percent / 100 - MARGIN
+
+    def edges_of(table: pa.Table) -> np.ndarray:
+        cell = np.stack([table.column(c).to_numpy() for c in ("key", "row", "column")])
+        return np.flatnonzero((np.diff(cell) != 0).any(axis=0)) + 1
 
-    def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        key, ids, groups = (table.column(c).to_numpy() for c in ("key", "id", "grp"))
+    def links(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        ids, groups = table.column("id").to_numpy(), table.column("grp").to_numpy().copy()
         asks, answers = (table.column(c).to_numpy() for c in ("asks", "answers"))
         sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()),
                                  np.uint8).reshape(-1, SLOTS)
-        edges = np.flatnonzero((np.diff(cell_of(table)) != 0).any(axis=0)) + 1
-        found: list[tuple[np.ndarray, ...]] = []
+        sets = [None if x is None else np.frombuffer(x, np.uint64)
+                for x in table.column("shingles").to_pylist()]
+        edges, found = edges_of(table), set()
         for start, stop in zip([0, *edges], [*edges, len(ids)]):
+            label = groups[start:stop]
             others = start + np.flatnonzero(answers[start:stop])
             for i in start + np.flatnonzero(asks[start:stop]):
                 same = (sketches[others] == sketches[i]).mean(axis=1)
                 near = np.flatnonzero((same >= least) & (groups[others] != groups[i]))
-                if not len(near):
-                    continue
-                near = near[np.lexsort((-same[near], groups[others[near]]))]
-                j = others[near]
-                firsts = np.flatnonzero(np.diff(groups[j], prepend=groups[j[0]] - 1))
-                sizes = np.diff(np.append(firsts, len(j)))
-                keep = np.arange(len(j)) - np.repeat(firsts, sizes) < partners
-                j, more = j[keep], np.repeat(sizes > partners, sizes)[keep]
-                found.append((key[j], np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j]), more))
+                for j in others[near[np.argsort(-same[near], kind="stable")]]:
+                    if groups[i] == groups[j]:
+                        continue
+                    sure = sets[i] is not None and sets[j] is not None
+                    if sure and not _alike(sets[i], sets[j], percent):
+                        continue
+                    found.add((min(ids[i], ids[j]), max(ids[i], ids[j])))
+                    if sure:
+                        label[label == groups[j]] = groups[i]
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
-                                             ["key", "a", "b", "more"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
 
     held = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         held = table if held is None else pa.concat_tables([held, table])
-        edges = np.flatnonzero((np.diff(cell_of(held)) != 0).any(axis=0)) + 1
+        edges = edges_of(held)
         if len(edges):
-            yield from pairs(held.slice(0, edges[-1]))
+            yield from links(held.slice(0, edges[-1]))
             held = held.slice(edges[-1])
     if held is not None and held.num_rows:
-        yield from pairs(held)
+        yield from links(held)
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -158,10 +167,7 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
     for batch in batches:
         sets = [[np.frombuffer(x, np.uint64) for x in batch.column(c).to_pylist()]
                 for c in ("left", "right")]
-        keep = []
-        for x, y in zip(*sets):
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * common >= percent * (len(x) + len(y) - common))
+        keep = [_alike(x, y, percent) for x, y in zip(*sets)]
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -177,9 +183,8 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     Equal sets are merged first, so copies cost one row each. Index entries first give
     each document its best partner among the entries' smallest ids. Only members still in
-    different groups then meet within their entries, in blocks, best-looking pairs first,
-    until no promising pair of different groups is left untried. Links count once confirmed
-    on whole sets.
+    different groups then meet within their entries, in blocks of bounded size. Links count
+    once confirmed on whole sets.
     """
     checkpoint_root(docs.sparkSession)
     source = docs.where(F.col(doc_id).isNotNull()).select(
@@ -212,29 +217,15 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     links = confirmed(stars)
     groups = connected_components(links)
 
-    least, partners, left = percent / 100 - MARGIN, PARTNERS, members
-    while True:
-        grouped = left.join(groups, left.id == groups.node, "left").select(
-            "key", "id", F.coalesce("component", "id").alias("grp"))
-        met = (_deal(grouped, BLOCK).join(sketches, "id")
-               .repartition("key", "row", "column").sortWithinPartitions("key", "row", "column")
-               .select("key", "row", "column", "id", "grp", "asks", "answers", "sketch")
-               .mapInArrow(lambda it, n=partners: _meet(it, least, n),
-                           "key long, a long, b long, more boolean").checkpoint())
-        links = links.union(confirmed(met.select("a", "b").distinct()))
-        groups = connected_components(links)
-        cut_short = met.where("more").select("key", "a", "b")
-        if cut_short.isEmpty():
-            break
-        # Go on with the entries where a document and a group that it did not fully try stay apart.
-        ends = [groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group"))
-                for c in ("a", "b")]
-        apart = (cut_short.join(ends[0], "a", "left").join(ends[1], "b", "left")
-                 .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("key").distinct())
-        left = members.join(apart, "key", "left_semi").checkpoint()
-        if left.isEmpty():
-            break
-        partners *= WIDER
+    grouped = members.join(groups, members.id == groups.node, "left").select(
+        "key", "id", F.coalesce("component", "id").alias("grp"))
+    small = sets.select("id", F.when(F.octet_length("shingles") <= 8 * LONG, F.col("shingles"))
+                        .alias("shingles"))
+    met = (_deal(grouped, BLOCK).join(sketches, "id").join(small, "id")
+           .repartition("key", "row", "column").sortWithinPartitions("key", "row", "column")
+           .select("key", "row", "column", "id", "grp", "asks", "answers", "sketch", "shingles")
+           .mapInArrow(lambda it: _meet(it, percent), "a long, b long").distinct())
+    groups = connected_components(links.union(confirmed(met)))
 
     by_class = classes.join(groups, classes.rep == groups.node, "left").select(
         "digest", F.coalesce("component", "rep").alias("component_id"))
