@@ -9,6 +9,7 @@ from infolens.functions import normalise as N
 from infolens.functions.infobox import attributes, with_typed_parts
 from infolens.operators.broadcast import checked_broadcast
 from infolens.plans.corpus import COMMUNE, of_type
+from infolens.session import checkpoint_root
 
 # Output column -> infobox field label of the commune fields the city table parses.
 CITY_LABELS = {
@@ -59,19 +60,20 @@ def city_stats_for_ids(articles: DataFrame, requested: DataFrame) -> DataFrame:
     """City columns for a kept list of ``(id, name)``; listed ids without an
     article keep one row of NULLs.
 
-    The list is deduplicated first. The corpus is cut down with a semi-join
-    against the distinct ids, and the matched articles are paired with the
-    listed pairs by a join that broadcasts the (small) list, both after a
-    size check: the corpus side is never shuffled, and an id repeated across
-    many article rows fans out where those rows are read instead of in one
-    task. Listed ids with no article are added back by an anti-join on ids.
+    The list is deduplicated first. The corpus is read once: a semi-join with the distinct ids
+    cuts it down, and the parsed hits, a small part of it, are checkpointed. They then
+    meet the listed names, and tell which ids have no article. The lists are broadcast after a
+    size check, so the corpus is never shuffled, and an id repeated across many
+    article rows fans out where those rows are read instead of in one task.
     """
+    checkpoint_root(articles.sparkSession)
     pairs = requested.select("id", F.col("name").alias("listed_name")).distinct()
     ids = pairs.select("id").distinct()
     hits = articles.join(checked_broadcast(ids), articles["identifier"] == ids["id"], "left_semi")
-    parsed = parse_city_fields(_raw_fields(with_typed_parts(hits))).withColumnRenamed("id", "article_id")
+    parsed = (parse_city_fields(_raw_fields(with_typed_parts(hits)))
+              .withColumnRenamed("id", "article_id").checkpoint())
     matched = parsed.join(checked_broadcast(pairs), parsed["article_id"] == pairs["id"], "inner")
-    found = hits.select(F.col("identifier").alias("id")).distinct()
+    found = parsed.select(F.col("article_id").alias("id")).distinct()
     missing = pairs.join(found, "id", "left_anti").select(
         "id", *[F.lit(None).cast(parsed.schema[c].dataType).alias(c) for c in CITY_COLUMNS[1:]])
     return matched.select(*CITY_COLUMNS).unionByName(missing)

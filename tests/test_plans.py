@@ -52,3 +52,9 @@ def test_scans_read_only_needed_nested_fields(spark, folder):
 def test_footballer_stats_scans_the_corpus_once(spark, folder):
     plan = physical_plan(jobs.footballer_stats(spark, folder))
     assert plan.count("articles.parquet") == 1
+
+
+def test_listed_ids_read_the_corpus_once(spark, folder):
+    """The only scan feeds a checkpoint; what follows works on that."""
+    plan = physical_plan(jobs.city_stats_for_listed_ids(spark, folder))
+    assert "articles.parquet" not in plan
