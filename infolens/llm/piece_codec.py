@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -66,26 +67,45 @@ class Encoder:
         self.table = np.zeros((len(used), self.width), np.int32)
         for row, i in enumerate(used):
             self.table[row, :self.lengths[row]] = [self.codes[c] for c in pieces.text[i]]
-        self.known: dict[str, np.ndarray] = {}
+        self._forget()
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Piece ids of each text; null and empty texts have none."""
+    def _forget(self) -> None:
+        """Start without known units. A known unit has a number ``k``; its pieces are
+        ``found[bounds[k]:bounds[k + 1]]``."""
+        self.known: dict[str, int] = {}
+        self.found, self.bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all texts and their bounds: text ``i`` has ``ids[bounds[i]:bounds[i + 1]]``.
+
+        Null and empty texts have none.
+        """
         units = [_UNIT.findall(BAR + t.replace(" ", BAR)) if t else [] for t in texts]
-        new = {u for found in units for u in found} - self.known.keys()
+        every = list(chain.from_iterable(units))
+        new = set(every) - self.known.keys()
         if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = {u for found in units for u in found}
+            self._forget()
+            new = set(every)
         batch, size = [], 0
         for unit in sorted(new):
             batch.append(unit)
             size += len(unit) + 1
             if size >= INDEX_CHARS:
-                self.known.update(zip(batch, self._encode_units(batch)))
+                self._learn(batch)
                 batch, size = [], 0
         if batch:
-            self.known.update(zip(batch, self._encode_units(batch)))
-        none = np.zeros(0, np.int32)
-        return [np.concatenate([self.known[u] for u in found]) if found else none for found in units]
+            self._learn(batch)
+        number = np.fromiter(map(self.known.__getitem__, every), np.int64, len(every))
+        first = self.bounds[number]
+        ends = np.concatenate(([0], np.cumsum(self.bounds[number + 1] - first)))
+        place = np.arange(ends[-1]) + np.repeat(first - ends[:-1], np.diff(ends))
+        return self.found[place], ends[np.cumsum([0, *map(len, units)])]
+
+    def _learn(self, units: list[str]) -> None:
+        ids, counts = self._encode_units(units)
+        self.known.update(zip(units, range(len(self.known), len(self.known) + len(units))))
+        self.bounds = np.concatenate((self.bounds, len(self.found) + np.cumsum(counts)))
+        self.found = np.concatenate((self.found, ids))
 
     def _edges(self, codes: np.ndarray) -> np.ndarray:
         """``edges[k, i]``: the id of the piece of ``k + 1`` characters that starts at ``i``, or -1.
@@ -123,8 +143,11 @@ class Encoder:
             edges[self.lengths[row] - 1, suffixes[first[row]:last[row]]] = self.ids[row]
         return edges
 
-    def _encode_units(self, units: list[str]) -> list[np.ndarray]:
-        """Merge neighbouring pieces in each unit, best rank first, leftmost if equal."""
+    def _encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Merge neighbouring pieces in each unit, best rank first, leftmost if equal.
+
+        Returns the pieces' ids, unit after unit, and how many each unit has.
+        """
         joined = "".join(u + "\n" for u in units)  # a line end is no piece, so none spans units
         points = np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)
         kinds, place = np.unique(points, return_inverse=True)
@@ -169,12 +192,12 @@ class Encoder:
         if spelt:
             out[out < 0] = np.frombuffer(b"".join(spelt), np.uint8) + self.pieces.first_byte
         per_unit = np.bincount(owner[start], weights=counts, minlength=len(units)).astype(np.int64)
-        return np.split(out.astype(np.int32), np.cumsum(per_unit)[:-1])
+        return out.astype(np.int32), per_unit
 
 
 def decode(ids: np.ndarray, pieces: Pieces) -> str:
     """The text of piece ids, without the space that encoding puts in front."""
-    text = b"".join([pieces.data[i] for i in ids]).decode("utf-8", "replace")
+    text = b"".join([pieces.data[i] for i in ids.tolist()]).decode("utf-8", "replace")
     return text[1:] if text.startswith(" ") else text
 
 
@@ -193,10 +216,10 @@ def encode_documents(docs: DataFrame, pieces: Pieces, text: str = "text") -> Dat
         encoder = Encoder(pieces)
         for batch in chunks(batches, at):
             texts = batch.column(at).to_pylist()
-            found = encoder.encode(texts)
-            same = [decode(ids, pieces) == (t or "") for ids, t in zip(found, texts)]
-            offsets = np.concatenate(([0], np.cumsum([len(f) for f in found]))).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
+            found, bounds = encoder.encode(texts)
+            same = [decode(found[a:b], pieces) == (t or "")
+                    for a, b, t in zip(bounds, bounds[1:], texts)]
+            ids = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(found))
             yield pa.RecordBatch.from_arrays([*batch.columns, ids, pa.array(same)],
                                              [*names, "piece_ids", "round_trip"])
 
