@@ -430,7 +430,7 @@ def register_report_views(spark: SparkSession, data_dir: str) -> list[str]:
 
 # Change feed
 
-def _stream_table(spark: SparkSession, stream: DataFrame, name: str, fmt: str = "parquet",
+def _stream_table(spark: SparkSession, stream: DataFrame, name: str,
                   rejects: DataFrame | None = None) -> DataFrame:
     """Run ``stream`` over all available input into a new folder and read it back.
 
@@ -439,20 +439,15 @@ def _stream_table(spark: SparkSession, stream: DataFrame, name: str, fmt: str =
     """
     base = work_folder(spark, name)
     queries = [runner.start_file_sink(stream, os.path.join(base, "out"),
-                                      os.path.join(base, "checkpoint"), fmt=fmt, available_now=True,
-                                      partitions=stream_state_partitions(spark))]
+                                      os.path.join(base, "checkpoint"), fmt="parquet",
+                                      available_now=True)]
     if rejects is not None:
         queries.append(runner.start_file_sink(rejects, os.path.join(base, "rejects"),
                                               os.path.join(base, "rejects_checkpoint"),
                                               fmt="parquet", available_now=True))
     for q in queries:
         runner.run_to_end(q)
-    dropped = runner.rows_dropped_late(queries[0])
-    if dropped:
-        log.info("%s: %d rows dropped as late", name, dropped)
-    reader = spark.read.schema(stream.schema)
-    out = os.path.join(base, "out")
-    return reader.options(**io.CSV_READ).csv(out) if fmt == "csv" else reader.parquet(out)
+    return spark.read.schema(stream.schema).parquet(os.path.join(base, "out"))
 
 
 def normalise_changes(spark, data_dir):
@@ -503,9 +498,22 @@ def raw_feed_tail(spark, data_dir):
 
 
 def _window_job(spark, data_dir, name, size="3 seconds", wikis=None, unit="s"):
-    messages = feed_stream(spark, data_dir)
-    counts = W.window_counts(CH.events(messages, unit), size=size, delay="1 second", wikis=wikis)
-    return _stream_table(spark, counts, name, fmt="csv", rejects=CH.window_rejects(messages, unit))
+    """Count events in windows. The feed is read and parsed once, into a table of events and
+    rejected messages (``messages`` beside the output); the windows are counted on that."""
+    base = work_folder(spark, name)
+    stored, out, state = (os.path.join(base, f) for f in ("messages", "out", "checkpoint"))
+    parsed = CH.events_and_rejects(feed_stream(spark, data_dir), unit)
+    runner.run_to_end(runner.start_file_sink(parsed, stored, os.path.join(base, "messages_checkpoint"),
+                                             fmt="parquet", available_now=True))
+    events = spark.readStream.schema(parsed.schema).parquet(stored).where("reason IS NULL")
+    counts = W.window_counts(events, size=size, delay="1 second", wikis=wikis)
+    runner.run_to_end(runner.start_file_sink(counts, out, state, fmt="csv", available_now=True,
+                                             partitions=stream_state_partitions(spark)))
+    written = spark.read.schema(counts.schema).options(**io.CSV_READ).csv(out)
+    counted = spark.read.schema(parsed.schema).parquet(stored).where("reason IS NULL")
+    late = runner.late_event_count(counted, written, state, wikis)
+    log.warning("%s: %d events dropped as late", name, late)
+    return written
 
 
 def edit_window_counts(spark, data_dir, unit: str = "s"):

@@ -136,16 +136,38 @@ def change_rejects(messages: DataFrame) -> DataFrame:
     return _emit(body, keep, [reason.alias("reason")], ["partition", "offset", "value"])
 
 
+def _event_time(unit: str) -> Column:
+    """The body's ``timestamp`` as event time; NULL where no timestamp can hold it."""
+    if unit not in ("s", "ms"):
+        raise ValueError("unit must be 's' or 'ms'")
+    ts = _get("$.timestamp", "bigint")
+    most = _MAX_SECONDS * (1000 if unit == "ms" else 1)
+    as_time = F.timestamp_millis(ts) if unit == "ms" else F.timestamp_seconds(ts)
+    return F.when(ts.between(-most, most), as_time)
+
+
+def _not_counted(unit: str) -> Column:
+    """Why no window counts a message; NULL if one does."""
+    return (F.when(~F.col("_is_object"), NOT_JSON).when(~_has_integer_timestamp(), NO_TIMESTAMP)
+            .when(_event_time(unit).isNull(), OUT_OF_RANGE))
+
+
 def window_rejects(messages: DataFrame, unit: str = "s") -> DataFrame:
     """Messages that no window counts: those of :func:`change_rejects`, and events whose
     timestamp lies beyond what a timestamp can hold."""
-    body = with_body(messages)
-    most = _MAX_SECONDS * (1000 if unit == "ms" else 1)
-    typed = F.col("_is_object") & _has_integer_timestamp()
-    held = F.coalesce(_get("$.timestamp", "bigint").between(-most, most), F.lit(False))
-    reason = (F.when(~F.col("_is_object"), NOT_JSON).when(~typed, NO_TIMESTAMP)
-              .otherwise(OUT_OF_RANGE))
-    return _emit(body, ~(typed & held), [reason.alias("reason")], ["partition", "offset", "value"])
+    reason = _not_counted(unit)
+    return _emit(with_body(messages), reason.isNotNull(), [reason.alias("reason")],
+                 ["partition", "offset", "value"])
+
+
+def events_and_rejects(messages: DataFrame, unit: str = "s") -> DataFrame:
+    """One row per message, parsed once: an event for windowing with a NULL ``reason``, or the
+    ``value`` of a message that no window counts with the reason."""
+    reason = _not_counted(unit)
+    record = [_get("$.wiki", "string").alias("wiki"), _get("$.timestamp", "bigint").alias("timestamp"),
+              F.when(reason.isNull(), _event_time(unit)).alias("event_time"), reason.alias("reason"),
+              F.when(reason.isNotNull(), F.col("value")).alias("value")]
+    return _emit(with_body(messages), F.lit(True), record, ["partition", "offset"])
 
 
 def change_feed(messages: DataFrame) -> DataFrame:
@@ -188,18 +210,10 @@ def events(messages: DataFrame, unit: str = "s") -> DataFrame:
     :func:`window_rejects` lists them.
     """
     body = with_body(messages)
-    ts = _get("$.timestamp", "bigint")
-    if unit == "s":
-        event_time = F.when(ts.between(-_MAX_SECONDS, _MAX_SECONDS), F.timestamp_seconds(ts))
-    elif unit == "ms":
-        event_time = F.when(ts.between(-1000 * _MAX_SECONDS, 1000 * _MAX_SECONDS),
-                            F.timestamp_millis(ts))
-    else:
-        raise ValueError("unit must be 's' or 'ms'")
     record = [
         _get("$.wiki", "string").alias("wiki"),
-        ts.alias("timestamp"),
-        event_time.alias("event_time"),
+        _get("$.timestamp", "bigint").alias("timestamp"),
+        _event_time(unit).alias("event_time"),
     ]
     position = [c for c in ("partition", "offset", "arrived") if c in messages.columns]
     return _emit(body, F.col("_is_object") & _has_integer_timestamp(), record, position)

@@ -113,9 +113,30 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
 
 
 def rows_dropped_late(query: StreamingQuery) -> int:
-    """Rows the stateful operators dropped as too late, over the recent progress."""
+    """Rows the stateful operators dropped as too late, over the recent progress. Spark counts
+    them after partial aggregation; :func:`late_event_count` gives the number of events."""
     total = 0
     for progress in query.recentProgress:
         for op in progress.get("stateOperators", []) or []:
             total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
     return total
+
+
+def late_event_count(events: DataFrame, counts: DataFrame, checkpoint: str,
+                     wikis: list[str] | None = None) -> int:
+    """Events that a stopped windowed count dropped as late, since its checkpoint began.
+
+    Every event that is neither in a written window (``counts``) nor in one still open in the
+    checkpoint's state was dropped. ``events`` are all events with an event time that the
+    count has read. With ``wikis``, only theirs are looked at.
+    """
+    if events.isEmpty():  # then there may be no state yet
+        return 0
+    state = events.sparkSession.read.format("statestore").load(checkpoint)
+    wiki = state.schema["key"].dataType.fieldNames()[1]  # the key is (window, wiki)
+    still_open = state.select(F.col("key")[wiki].alias("wiki"), F.col("value.count").alias("cnt"))
+    if wikis:
+        events, counts, still_open = (df.where(F.col("wiki").isin(wikis))
+                                      for df in (events, counts, still_open))
+    counted = counts.select("cnt").unionByName(still_open.select("cnt"))
+    return events.count() - (counted.agg(F.sum("cnt")).first()[0] or 0)

@@ -63,6 +63,38 @@ def test_late_rows_one_batch_behind_are_dropped(spark, tmp_path):
     assert runner.rows_dropped_late(q) == 1
 
 
+def test_every_late_event_is_reported(spark, tmp_path):
+    feed = Feed(str(tmp_path / "feed"))
+    for batch in ([100], [110], [111], [100] * 5, [130]):
+        feed.add([(t, "frwiki") for t in batch])
+    events = CH.events(spark.read.parquet(feed.folder))
+    for run, (wikis, late) in enumerate([(None, 5), (["frwiki"], 5), (["dewiki"], 0)]):
+        out, ck = str(tmp_path / f"out{run}"), str(tmp_path / f"ck{run}")
+        run_counts(spark, feed.folder, out, ck, wikis=wikis)
+        counts = spark.read.schema("win_start long, win_end long, wiki string, cnt long").option(
+            "header", True).csv(out)
+        assert runner.late_event_count(events, counts, ck, wikis) == late
+
+
+def test_window_job_reports_late_events_and_keeps_rejects(spark, tmp_path, caplog):
+    from infolens import jobs
+    feed = Feed(str(tmp_path / "feed_messages.parquet"))
+    # The third timestamp, made up for the test, is beyond what a timestamp can hold.
+    feed.add([(100, "frwiki"), (110, "frwiki"), (10 ** 17, "frwiki")])
+    counts = jobs.edit_window_counts(spark, str(tmp_path))
+    assert [(r.win_start, r.cnt) for r in counts.collect()] == [(99_000, 1)]
+    assert "edit_window_counts: 0 events dropped as late" in caplog.text
+    stored = os.path.join(os.path.dirname(os.path.dirname(counts.inputFiles()[0])), "messages")
+    assert [r.reason for r in spark.read.parquet(stored).where("reason IS NOT NULL").collect()] \
+        == ["timestamp_out_of_range"]
+
+
+def test_window_job_on_an_empty_feed(spark, tmp_path):
+    from infolens import jobs
+    Feed(str(tmp_path / "feed_messages.parquet")).add([])
+    assert jobs.edit_window_counts(spark, str(tmp_path)).count() == 0
+
+
 def test_restart_resumes_without_lost_or_repeated_windows(spark, tmp_path):
     feed = Feed(str(tmp_path / "feed"))
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
