@@ -63,14 +63,13 @@ def document_counts(text: Column) -> Column:
 
 def apply_rules(docs: DataFrame, host: str = "source", text: str = "text",
                 keep: tuple[str, ...] = ("doc_id",), min_words: int = 20,
-                max_repeat_percent: int = 30, line_share: float = 0.2, line_docs: int = 20,
-                min_left: float = 0.5) -> DataFrame:
+                max_repeat_percent: int = 30, line_docs: int = 20, min_left: float = 0.5) -> DataFrame:
     """Judge documents by their own counts and by what their host's common lines leave of them.
 
-    A line is common on a host when more than ``line_share`` of the host's distinct
-    texts hold it, and at least ``line_docs`` of them. Copies of a text count
-    once, so that copying a document does not turn its lines into boilerplate. Common
-    lines are removed; a document left with less than ``min_left`` of its words is rejected.
+    A line is common on a host when at least ``line_docs`` of the host's distinct texts hold
+    it, however large the host is. Copies of a text count once, so that copying a document
+    does not turn its lines into boilerplate. Common lines are removed; a document left
+    with less than ``min_left`` of its words is rejected.
 
     Returns the ``keep`` columns, the counts of :func:`document_counts`, ``n_common_words``
     (words in common lines), ``base_failed`` (fewer than ``min_words`` words, or more than
@@ -87,11 +86,9 @@ def apply_rules(docs: DataFrame, host: str = "source", text: str = "text",
         F.monotonically_increasing_id().alias("row")).checkpoint()
 
     texts = rows.groupBy("host", "content").agg(F.any_value("lines").alias("lines"))
-    limits = texts.groupBy("host").agg(
-        F.greatest(F.count(F.lit(1)) * line_share, F.lit(float(line_docs))).alias("limit"))
-    counted = (texts.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
-               .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= line_docs))
-    common = counted.join(limits, "host").where("n >= limit").select("host", "line")
+    common = (texts.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
+              .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") >= line_docs).select("host", "line"))
     lost = (rows.select("row", "host", F.inline_outer("lines")).join(common, ["host", "line"])
             .groupBy("row").agg(F.sum("words").alias("lost")))
 
