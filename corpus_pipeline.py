@@ -20,8 +20,8 @@ from infolens.llm.quality_model import score_quality
 from infolens.llm.source_mixing import mix_sources
 from infolens.session import work_folder
 
-# Share of the tokens left that the mix may take; the rest gives room to meet the weights.
-MIX_SHARE = 0.9
+# How often the mix may take a document. Later epochs teach a model next to nothing.
+MAX_EPOCHS = 16
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,17 +45,24 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Draw documents so that kinds of source and languages have their target weights."""
+    """Add ``copies``, how often the corpus takes each document to meet the target weights.
+
+    Kinds of source, and languages within them, have weights. The one with most text for its
+    weight is taken once, the others more often, so no document with words is lost.
+    Sources of one kind and language keep their shares. Weights that would need more than
+    ``MAX_EPOCHS`` epochs are met as far as these go.
+    """
     kinds = docs.withColumn("_kind", queries.source_kind(F.col("source")))
-    mixed = mix_sources(kinds, ["_kind", "lang", "source"], total_share=MIX_SHARE, max_epochs=1,
+    mixed = mix_sources(kinds, ["_kind", "lang"], total_share=None, max_epochs=MAX_EPOCHS,
                         weights=queries.mix_weights(spark))
-    return mixed.where("copies > 0").select(*docs.columns)
+    return mixed.where("copies > 0").select(*docs.columns, "copies")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Turn each text into piece ids and check that they decode to it."""
-    encoded = encode_documents(docs.select("doc_id", "text"), queries.piece_model())
-    return encoded.select("doc_id", "piece_ids", "round_trip")
+    """Turn each text into piece ids, check that they decode to it, and write it ``copies`` times."""
+    encoded = encode_documents(docs.select("doc_id", "text", "copies"), queries.piece_model())
+    return encoded.select("doc_id", "piece_ids", "round_trip",
+                          F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
 
 
 STAGES = [

@@ -39,6 +39,35 @@ def _water_fill(nodes: DataFrame, parent: list[str], name: str) -> DataFrame:
             .drop("_ratio", "_share", "_level"))
 
 
+def _weighted(nodes: DataFrame, node: list[str], weights: DataFrame | None) -> DataFrame:
+    """Add each node's ``weight``, which is 1 unless ``weights`` has a positive one for its path."""
+    if weights is None:
+        return nodes.withColumn("weight", F.lit(1.0))
+    given = (weights.select(F.col("path").alias("_path"), F.col("weight").cast("double"))
+             .where("weight > 0").dropDuplicates(["_path"]))
+    return (nodes.withColumn("_path", F.concat_ws("/", *node)).join(given, "_path", "left")
+            .fillna({"weight": 1.0}).drop("_path"))
+
+
+def whole_total(supply: DataFrame, levels: list[str], weights: DataFrame | None,
+                max_epochs: int) -> float:
+    """The least total with which :func:`leaf_budgets` gives every leaf at least all its tokens.
+
+    From the leaves up, the child that has most for its weight sets the level for its
+    siblings, and a parent needs what its children then take.
+    """
+    tree = supply.select(*levels, F.col("tokens").cast("double").alias("least"),
+                         (F.col("tokens") * max_epochs).cast("double").alias("supply"))
+    for k in reversed(range(len(levels))):
+        parent = levels[:k]
+        level = F.max(F.col("least") / F.col("weight")).over(Window.partitionBy(*parent))
+        tree = (_weighted(tree, levels[:k + 1], weights).withColumn("_level", level)
+                .groupBy(*parent).agg(
+                    F.sum(F.least("supply", F.col("_level") * F.col("weight"))).alias("least"),
+                    F.sum("supply").alias("supply")))
+    return tree.first()["least"] or 0.0
+
+
 def leaf_budgets(supply: DataFrame, levels: list[str], weights: DataFrame | None,
                  total: float, max_epochs: int) -> DataFrame:
     """Token budget of each leaf of the source tree: ``levels..., tokens, budget``.
@@ -53,26 +82,21 @@ def leaf_budgets(supply: DataFrame, levels: list[str], weights: DataFrame | None
     for k in range(len(levels)):
         parent, node = levels[:k], levels[:k + 1]
         nodes = tree.groupBy(*node, "budget").agg((F.sum("tokens") * max_epochs).alias("supply"))
-        if weights is None:
-            nodes = nodes.withColumn("weight", F.lit(1.0))
-        else:
-            given = (weights.select(F.col("path").alias("_path"), F.col("weight").cast("double"))
-                     .where("weight > 0").dropDuplicates(["_path"]))
-            nodes = (nodes.withColumn("_path", F.concat_ws("/", *node)).join(given, "_path", "left")
-                     .fillna({"weight": 1.0}).drop("_path"))
+        nodes = _weighted(nodes, node, weights)
         filled = _water_fill(nodes.withColumnRenamed("budget", "_above"), parent, levels[k])
         tree = tree.drop("budget").join(filled.select(*node, "budget"), node)
     return tree.select(*levels, "tokens", "budget")
 
 
-def mix_sources(docs: DataFrame, levels: list[str], total_share: float = 0.5,
+def mix_sources(docs: DataFrame, levels: list[str], total_share: float | None = 0.5,
                 weights: DataFrame | None = None, max_epochs: int = 2, seed: int = 0,
                 text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Add ``n_tokens`` and ``copies`` (how often training takes the document) to documents.
 
     ``levels`` names the columns of the source tree from the top; null is a value of
     its own, equal to empty text. The budget is ``total_share`` of all tokens (words)
-    and is divided as :func:`leaf_budgets` says. Each leaf repeats its documents for whole
+    and is divided as :func:`leaf_budgets` says. Without a ``total_share`` it is the least that
+    takes every document with words at least once. Each leaf repeats its documents for whole
     epochs, and the last epoch takes documents in the order of a seeded hash while
     the tokens before them are below what remains. A leaf therefore exceeds its
     budget by less than one document. Documents without words are never taken. Columns
@@ -92,7 +116,10 @@ def mix_sources(docs: DataFrame, levels: list[str], total_share: float = 0.5,
               .withColumn("_range", _range_of(F.col("_order"))).checkpoint())
     ranges = narrow.groupBy(*keys, "_range").agg(F.sum("n_tokens").alias("tokens")).checkpoint()
     supply = ranges.groupBy(*keys).agg(F.sum("tokens").alias("tokens"))
-    total = (supply.agg(F.sum("tokens")).first()[0] or 0) * total_share
+    if total_share is None:
+        total = whole_total(supply, keys, weights, max_epochs)
+    else:
+        total = (supply.agg(F.sum("tokens")).first()[0] or 0) * total_share
     budgets = leaf_budgets(supply, keys, weights, total, max_epochs)
     epochs = budgets.select(
         *keys, F.floor(F.col("budget") / F.col("tokens")).cast("int").alias("_epochs"),
