@@ -13,8 +13,6 @@ from infolens.llm.word_hashes import chunks
 
 # N-grams in a profile, and those of a document that are looked up in it.
 PROFILE = 400
-# Documents that profiles are learned from, at most about this many over all languages.
-TRAINING_ROWS = 40_000
 UNDETERMINED = "und"
 
 
@@ -65,17 +63,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_profiles(labelled: DataFrame, language: str = "lang", text: str = "text",
-                   rows: int = TRAINING_ROWS, size: int = PROFILE) -> dict[str, np.ndarray]:
+                   size: int = PROFILE) -> dict[str, np.ndarray]:
     """Each language's most frequent n-grams, in order.
 
-    Learned from about ``rows`` documents, drawn by a hash of their text, or from all if there are
-    fewer. Rows without text or language are ignored. The result holds
-    ``size`` numbers per language, whatever the corpus.
+    Learned from all documents, so that a rare language has its profile in a corpus of any size.
+    Rows without text or language are ignored. N-grams are counted in the tasks; the result
+    holds ``size`` numbers per language, whatever the corpus.
     """
     known = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull())
-    share = min(1.0, rows / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000))
-    counted = (drawn.select(language, text)
+    counted = (known.select(language, text)
                .mapInArrow(_count, "language string, gram long, n long")
                .groupBy("language", "gram").agg(F.sum("n").alias("n")))
     place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "gram"))
