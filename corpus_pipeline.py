@@ -39,9 +39,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of smallest id in each group of near duplicates."""
+    """Keep the document of smallest id in each group of near duplicates.
+
+    Rows that repeat a kept id and its text become one; different texts of one id stay. Rows
+    without an id belong to no group and all stay.
+    """
     kept = group_near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return named.select(*docs.columns).union(docs.where(F.col("doc_id").isNull()))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
