@@ -38,26 +38,55 @@ def _terms(hashes: np.ndarray) -> np.ndarray:
 
 def _learn_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums of the neighbours' index vectors per term, over one task's documents."""
-    vectors, total = index_vectors(), np.zeros((TERMS, DIMENSIONS), np.float32)
+    vectors, total = index_vectors(), np.zeros((TERMS, DIMENSIONS))
     for batch in chunks(batches, 0):
         hashes, bounds, _, _ = hash_words(texts_of(batch.column(0)))
         terms, owner = _terms(hashes), np.repeat(np.arange(batch.num_rows), np.diff(bounds))
+        found = []
         for gap in range(1, NEIGHBOURS + 1):
             same = owner[gap:] == owner[:-gap]
-            a, b = terms[:-gap][same], terms[gap:][same]
-            for x, y in ((a, b), (b, a)):
-                pairs, n = np.unique(x * TERMS + y, return_counts=True)
-                order = pairs // TERMS
-                starts = np.flatnonzero(np.diff(order, prepend=-1))
-                if len(starts):
-                    total[order[starts]] += np.add.reduceat(
-                        vectors[pairs % TERMS] * n[:, None].astype(np.float32), starts, axis=0)
+            found.append((terms[:-gap][same] * TERMS + terms[gap:][same]).astype(np.uint32))
+        pairs, n = np.unique(np.concatenate(found), return_counts=True)
+        left, right = pairs // TERMS, pairs % TERMS
+        order = np.argsort(right, kind="stable")
+        for x, y, times in ((left, right, n), (right[order], left[order], n[order])):
+            starts = np.flatnonzero(np.diff(x.astype(np.int64), prepend=-1))
+            if len(starts):
+                total[x[starts]] += np.add.reduceat(
+                    vectors[y] * times[:, None].astype(np.float32), starts, axis=0)
+    yield from _rows_of(total)
+
+
+def _add_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the tasks' sums. They are whole numbers, so their order does not matter."""
+    total = np.zeros((TERMS, DIMENSIONS))
+    for batch in batches:
+        np.add.at(total, batch.column(0).to_numpy(), _matrix(batch.column(1)))
+    yield from _rows_of(total)
+
+
+def _rows_of(total: np.ndarray) -> Iterator[pa.RecordBatch]:
     used = np.flatnonzero(total.any(axis=1))
     yield pa.RecordBatch.from_arrays(
-        [pa.array(used, pa.int64()), pa.array(list(total[used]), pa.list_(pa.float32()))],
+        [pa.array(used, pa.int64()), pa.array([row.tobytes() for row in total[used]], pa.binary())],
         ["term", "vector"])
 
 
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors.to_pylist())).reshape(-1, DIMENSIONS)
+
+
+def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
+    """Each term's vector of length 1, from its neighbours in all documents; zeros if it has none."""
+    form = "term long, vector binary"
+    summed = (docs.select(F.coalesce(F.col(text), F.lit(""))).mapInArrow(_learn_vectors, form)
+              .repartition("term").mapInArrow(_add_vectors, form).toArrow())
+    vectors, found = np.zeros((TERMS, DIMENSIONS), np.float32), _matrix(summed["vector"])
+    lengths = np.maximum(1e-6, np.linalg.norm(found, axis=1, keepdims=True))
+    vectors[summed["term"].to_numpy()] = found / lengths
+    return vectors
+
+
 def features(texts: list[bytes], vectors: np.ndarray) -> np.ndarray:
     """Pooled word vectors of documents, with the shares of word shapes and of repeated words."""
     hashes, bounds, starts, data = hash_words(texts)
@@ -143,24 +172,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def train_quality_model(labelled: DataFrame, label: str = "quality", text: str = "text",
-                        rows: int = TRAINING_ROWS) -> QualityModel:
+                        rows: int = TRAINING_ROWS, corpus: DataFrame | None = None) -> QualityModel:
     """Learn from about ``rows`` labelled documents, drawn by a hash of their text.
 
-    Rows whose label is not 0 or 1 are ignored; null text counts as empty. Word vectors are
-    summed in the tasks. What reaches the driver is bounded by ``rows`` and the number of terms.
+    Rows whose label is not 0 or 1 are ignored; null text counts as empty. Word vectors need no labels and come from all of ``corpus``, by default the
+    labelled documents. They are summed in the tasks. What reaches the driver is bounded
+    by ``rows`` and the number of terms.
     """
+    vectors = word_vectors(labelled if corpus is None else corpus, text)
     known = labelled.where(F.col(label).isin(0, 1)).select(
         F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("double").alias("y"))
     share = min(1.0, rows / max(1, known.count()))
     drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    summed = (drawn.select("text").coalesce(16).mapInArrow(_learn_vectors, "term long, vector array<float>")
-              .select("term", F.posexplode("vector").alias("i", "v"))
-              .groupBy("term", "i").agg(F.sum("v").alias("v")).groupBy("term")
-              .agg(F.array_sort(F.collect_list(F.struct("i", "v"))).alias("vector")))
-    vectors = np.zeros((TERMS, DIMENSIONS), np.float32)
-    for row in summed.select("term", "vector.v").toArrow().to_pylist():
-        vector = np.array(row["v"], np.float32)
-        vectors[row["term"]] = vector / max(1e-6, float(np.linalg.norm(vector)))
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, 0):

@@ -123,14 +123,14 @@ QUALITY_THRESHOLD = 0.3
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
-    """The classifier learned from four fifths of the labelled documents."""
+    """The classifier learned from four fifths of the labels, with word vectors from all documents."""
     labels = table(spark, data_dir, "labels").select("doc_id", "quality")
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return train_quality_model(docs.join(labels.where(_remainder(5) != 0), "doc_id"))
+    return train_quality_model(docs.join(labels.where(_remainder(5) != 0), "doc_id"), corpus=docs)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality score of every document; a fifth of them are kept out of learning."""
+    """Quality score of every document; the labels of a fifth of them are kept out of learning."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     scored = score_quality(docs, quality_model(spark, data_dir))
     return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"),
