@@ -175,15 +175,18 @@ def train_quality_model(labelled: DataFrame, label: str = "quality", text: str =
                         rows: int = TRAINING_ROWS, corpus: DataFrame | None = None) -> QualityModel:
     """Learn from about ``rows`` labelled documents, drawn by a hash of their text.
 
-    Rows whose label is not 0 or 1 are ignored; null text counts as empty. Word vectors need no labels and come from all of ``corpus``, by default the
+    Rows whose label is not 0 or 1 are ignored; null text counts as empty. Copies with the same label
+    count once. Word vectors need no labels and come from all of ``corpus``, by default the
     labelled documents. They are summed in the tasks. What reaches the driver is bounded
     by ``rows`` and the number of terms.
     """
     vectors = word_vectors(labelled if corpus is None else corpus, text)
     known = labelled.where(F.col(label).isin(0, 1)).select(
         F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("double").alias("y"))
-    share = min(1.0, rows / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    different = known.select(F.xxhash64("text"), "y").distinct().count()
+    share = min(1.0, rows / max(1, different))
+    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)) \
+        .dropDuplicates(["text", "y"])
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, 0):
