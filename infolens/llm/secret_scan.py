@@ -24,10 +24,12 @@ WINDOW = 20
 # Bits per character that a window must exceed, by the characters the candidate uses.
 # A window of 20 characters holds at most log2(20) = 4.32 bits.
 ENTROPY_LIMITS = {"hex": 2.9, "single_case": 3.5, "mixed": 3.7}
-# Strings that may look random but are no secrets: UUIDs, named digests, placeholders,
-# runs of the alphabet or the digits, and strings of only digits or only letters.
-ALLOWED = (r"(?i)^[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}$|^sha(1|256|512)-|example|placeholder"
-           r"|xxxx|abcdefgh|0123456789|1234567890|^[0-9_/=+-]*$|^[a-z_/=+-]*$")
+# Strings that may look random but are no secrets: UUIDs, named digests, and strings of only
+# digits or only letters, since long words and paths have as much entropy.
+ALLOWED = (r"(?i)^[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}$|^sha(1|256|512)-"
+           r"|^[0-9_/=+-]*$|^[a-z_/=+-]*$")
+# Placeholders and runs of the alphabet or the digits. They clear only the windows they touch.
+FILLER = r"(?i)example|placeholder|xxxx|abcdefgh|0123456789|1234567890"
 
 SPAN = "array<struct<kind: string, start: int, end: int, text: string>>"
 
@@ -109,8 +111,8 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     with an exclusive end. ``pattern_spans`` holds matches of the kinds
     ``assign``, ``access`` and ``hex``, by start and then in that order.
     ``entropy_spans`` holds further strings whose best window exceeds its
-    class's limit, unless they are on the allow-list or overlap a pattern
-    match. Null and empty texts have no spans. Rows are independent of each
+    class's limit, unless they are on the allow-list or lie within a pattern
+    match. Windows that touch a placeholder do not count. Null and empty texts have no spans. Rows are independent of each
     other and nothing is shuffled. Columns of the new names are replaced.
     """
     docs = docs.drop("pattern_spans", "entropy_spans", "_candidates")
@@ -131,10 +133,14 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     found = F.concat(assign, match_spans(body, ACCESS, "access"), match_spans(body, HEX, "hex"))
 
     def random_looking(candidates: Column, base: Column) -> Column:
+        def has_random_part(s: Column) -> Column:
+            return F.exists(F.split(s["text"], FILLER, -1), lambda part: (
+                F.length(part) >= WINDOW) & ~F.regexp_like(part, F.lit(ALLOWED))
+                & (peak_entropy(part) > _entropy_limit(s["text"])))
+
         return F.filter(candidates, lambda s: ~F.regexp_like(s["text"], F.lit(ALLOWED))
-                        & ~F.exists(base, lambda b: (b["start"] < s["end"])
-                                    & (s["start"] < b["end"]))
-                        & (peak_entropy(s["text"]) > _entropy_limit(s["text"])))
+                        & ~F.exists(base, lambda b: (b["start"] <= s["start"])
+                                    & (s["end"] <= b["end"])) & has_random_part(s))
 
     marked = with_computed(docs, pattern_spans=let(found, in_order),
                            _candidates=match_spans(body, CANDIDATE, "entropy"))
