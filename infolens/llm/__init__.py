@@ -3,7 +3,8 @@
 Each module holds one operator that takes and returns DataFrames:
 near-duplicate grouping, secret scanning, document fingerprints, line
 deduplication, language identification, repeated-passage removal, source
-mixing, piece encoding, quality rules and a quality classifier.
+mixing, piece encoding, quality rules, a quality classifier, token counts,
+conversation repair and an audit of document filters.
 :mod:`infolens.llm.queries` applies each to a folder of tables.
 """
 

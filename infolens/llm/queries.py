@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from infolens.llm.fingerprints import edited_copy, fingerprint, likeness, with_next_row
 from infolens.llm.line_dedup import dropped_lines, kept_text
 from infolens.llm.columns import lines, with_computed
+from infolens.llm.filter_audit import filter_interactions
 from infolens.llm.near_duplicates import group_near_duplicates
 from infolens.llm.language_id import identify_language, learn_profiles
 from infolens.llm.piece_codec import Pieces, encode_documents, load_pieces
@@ -18,6 +19,7 @@ from infolens.llm.quality_rules import apply_rules
 from infolens.llm.secret_scan import scan_secrets, span_list
 from infolens.llm.source_mixing import mix_sources
 from infolens.llm.substring_dedup import remove_passages, repeated_passages
+from infolens.llm.token_counts import token_counter
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -155,3 +157,26 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return encode_documents(docs, piece_model()).select(
         "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "round_trip")
+
+
+# Documents with more tokens do not fit a training sequence.
+SEQUENCE_TOKENS = 512
+
+
+def byte_tokenizer(folder: str | None = None) -> str:
+    """The byte-level vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a training sequence."""
+    docs = table(spark, data_dir, "documents")
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                          token_counter(byte_tokenizer())(F.col("text")).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove per source, in every order, and what each removes alone."""
+    return filter_interactions(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
