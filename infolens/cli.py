@@ -168,7 +168,7 @@ def main(argv: list[str] | None = None) -> None:
         queries = [runner.start_console(CH.change_log_lines(messages), ck, available_now=args.once)]
     elif args.command == "subdomains":
         queries = [runner.start_update_table(W.edits_by_subdomain(messages), args.out, ck,
-                                             available_now=args.once)]
+                                             available_now=args.once, keys=["country"])]
     else:
         records = CH.topic_records(CH.change_records(messages))
         queries = [runner.start_topic_sink(records, args.servers, args.topic, ck, available_now=args.once)]

@@ -27,6 +27,7 @@ from infolens.session import checkpoint_root, stream_state_partitions, work_fold
 from infolens.sources import tables as io
 from infolens.sources.feed import feed_file_stream
 from infolens.streaming import changes as CH
+from infolens.streaming import pages as PG
 from infolens.streaming import runner
 from infolens.streaming import windows as W
 
@@ -430,32 +431,32 @@ def register_report_views(spark: SparkSession, data_dir: str) -> list[str]:
 
 # Change feed
 
-def _stream_table(spark: SparkSession, stream: DataFrame, name: str,
-                  rejects: DataFrame | None = None) -> DataFrame:
-    """Run ``stream`` over all available input into a new folder and read it back.
-
-    With ``rejects``, the messages the job cannot use are written by a second
-    query, running alongside, to a ``rejects`` folder beside the output.
-    """
+def _stream_table(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
+    """Run ``stream`` over all available input into a new folder and read it back."""
     base = work_folder(spark, name)
-    queries = [runner.start_file_sink(stream, os.path.join(base, "out"),
-                                      os.path.join(base, "checkpoint"), fmt="parquet",
-                                      available_now=True)]
-    if rejects is not None:
-        queries.append(runner.start_file_sink(rejects, os.path.join(base, "rejects"),
-                                              os.path.join(base, "rejects_checkpoint"),
-                                              fmt="parquet", available_now=True))
-    for q in queries:
-        runner.run_to_end(q)
+    runner.run_to_end(runner.start_file_sink(stream, os.path.join(base, "out"),
+                                             os.path.join(base, "checkpoint"), fmt="parquet",
+                                             available_now=True))
     return spark.read.schema(stream.schema).parquet(os.path.join(base, "out"))
 
 
+def _update_table(spark: SparkSession, stream: DataFrame, name: str, keys: list[str],
+                  folder: str | None = None) -> DataFrame:
+    """Bring a table of running aggregates up to date with all available input and read it.
+    With a ``folder`` of an earlier run, that run's table is carried on."""
+    base = folder or work_folder(spark, name)
+    path = os.path.join(base, "out")
+    runner.run_to_end(runner.start_update_table(
+        stream, path, os.path.join(base, "checkpoint"), available_now=True, keys=keys,
+        partitions=stream_state_partitions(spark)))
+    return runner.latest_updates(spark, path, keys, stream.schema)
+
+
 def normalise_changes(spark, data_dir):
     """Forwarded record of each readable change message (stream); unreadable or
-    meta-less messages are written aside with their offsets."""
-    messages = feed_stream(spark, data_dir)
-    return _stream_table(spark, CH.change_records(messages), "normalise_changes",
-                         rejects=CH.record_rejects(messages))
+    meta-less messages are stored beside them with their offsets and the reason."""
+    both = _stream_table(spark, CH.records_and_rejects(feed_stream(spark, data_dir)), "normalise_changes")
+    return both.where("reason IS NULL").select("record.*")
 
 
 def change_record_rejects(spark, data_dir):
@@ -470,10 +471,9 @@ def publish_changes(spark, data_dir):
 
 
 def parse_changes(spark, data_dir):
-    """Typed change events (stream); messages that cannot be typed are written aside."""
-    messages = feed_stream(spark, data_dir)
-    return _stream_table(spark, CH.parse_changes(messages), "parse_changes",
-                         rejects=CH.change_rejects(messages))
+    """Typed change events (stream); messages that cannot be typed are stored beside them."""
+    both = _stream_table(spark, CH.changes_and_rejects(feed_stream(spark, data_dir)), "parse_changes")
+    return both.where("reason IS NULL").select("record.*")
 
 
 def change_rejects(spark, data_dir):
@@ -537,14 +537,40 @@ def window_log_lines(spark, data_dir):
     return W.window_log_lines(edit_window_counts(spark, data_dir))
 
 
-def edits_by_subdomain(spark, data_dir):
+def edits_by_subdomain(spark, data_dir, folder: str | None = None):
     """Running count per first server-name label, without commons and unknown servers (stream, update mode)."""
-    base = work_folder(spark, "edits_by_subdomain")
     counts = W.edits_by_subdomain(feed_stream(spark, data_dir))
-    runner.run_to_end(runner.start_update_table(counts, os.path.join(base, "out"),
-                                                os.path.join(base, "checkpoint"), available_now=True,
-                                                partitions=stream_state_partitions(spark)))
-    return runner.latest_updates(spark, os.path.join(base, "out"), ["country"])
+    return _update_table(spark, counts, "edits_by_subdomain", ["country"], folder)
+
+
+def deduplicated_feed(spark, data_dir, folder: str | None = None):
+    """The feed with one message per event, the first that arrived (stream).
+
+    Messages are parsed once and stored with their event key; a second stream over the keys
+    keeps where each event's first message is. With the ``folder`` of an earlier run both
+    streams go on where they stopped."""
+    base = folder or work_folder(spark, "deduplicated_feed")
+    stored = os.path.join(base, "messages")
+    keyed = CH.with_event_key(feed_stream(spark, data_dir))
+    runner.run_to_end(runner.start_file_sink(keyed, stored, os.path.join(base, "messages_checkpoint"),
+                                             fmt="parquet", available_now=True))
+    places = PG.first_places(spark.readStream.schema(keyed.schema).parquet(stored))
+    first = _update_table(spark, places, "first_places", ["event"], os.path.join(base, "places"))
+    return PG.first_messages(spark.read.schema(keyed.schema).parquet(stored), first)
+
+
+def most_changed_pages_hourly(spark, data_dir, limit: int = 10, folder: str | None = None):
+    """The pages with the most changes of each hour, late messages included (stream)."""
+    counts = PG.hourly_page_counts(feed_stream(spark, data_dir))
+    totals = _update_table(spark, counts, "page_counts", ["win_start", "wiki", "title"], folder)
+    return PG.most_changed(totals, limit)
+
+
+def pages_to_refresh(spark, data_dir, folder: str | None = None):
+    """Pages changed in the feed since the dump stored them, or missing from it (stream and dump)."""
+    changed = _update_table(spark, PG.last_changes(feed_stream(spark, data_dir)), "last_changes",
+                            ["title"], folder)
+    return PG.outdated_pages(changed, articles(spark, data_dir))
 
 
 def bot_share_by_wiki(spark, data_dir):

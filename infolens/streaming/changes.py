@@ -20,11 +20,11 @@ NO_TIMESTAMP = "no_timestamp"
 NO_META = "no_meta"
 
 # A body is one JSON object. The parser stops after the first value, so bodies are parsed as
-# the first element of an array that a marker closes: text after the object then
-# either breaks the array or moves the marker.
+# the first element of an array whose second is the body's own hash, which no body can
+# contain: text after the object then breaks the array or moves the hash.
 _STARTS_AS_OBJECT = r"^[ \t\n\r]*\{"
-_PARSED = """try_parse_json(concat('[', value, ',"end"]'))"""
-_ONE_VALUE = "try_variant_get(_v, '$[1]', 'string') = 'end' AND variant_get(_v, '$[2]') IS NULL"
+_PARSED = "try_parse_json(concat('[', value, ',', xxhash64(value), ']'))"
+_ONE_VALUE = "try_variant_get(_v, '$[1]', 'bigint') = xxhash64(value)"
 
 # Seconds that a timestamp can hold, with room for the end of its window.
 _MAX_SECONDS = 9_223_372_000_000
@@ -81,14 +81,18 @@ def _is_bot_strict() -> Column:
     return F.coalesce(F.expr("to_json(variant_get(_v, '$[0].bot'))") == F.lit("true"), F.lit(False))
 
 
-def change_records(messages: DataFrame) -> DataFrame:
-    """Forwarded record of each readable message: five meta fields and eleven
-    top-level fields. Messages that are not JSON objects, or whose ``meta``
-    lacks one of the five keys, give no row (see :func:`record_rejects`)."""
-    body = with_body(messages)
+def _record_or_reason(body: DataFrame, keep: Column, record: list[Column], reason: Column) -> DataFrame:
+    """One row per message, parsed once: its ``record``, or ``reason`` and ``value`` if it has none."""
+    kept = F.coalesce(keep, F.lit(False))
+    return _emit(body, F.lit(True), [
+        F.when(kept, F.struct(*record)).alias("record"), F.when(~kept, reason).alias("reason"),
+        F.when(~kept, F.col("value")).alias("value")], ["partition", "offset"])
+
+
+def _forwarded_record() -> list[Column]:
     meta = F.struct(*[(_integer(f"$.meta.{k}") if k == "offset" else _get(f"$.meta.{k}", "string"))
                       .alias(k) for k in META_KEYS])
-    record = [
+    return [
         meta.alias("meta"),
         _integer("$.id").alias("id"),
         _get("$.title", "string").alias("title"),
@@ -102,21 +106,34 @@ def change_records(messages: DataFrame) -> DataFrame:
         _get("$.wiki", "string").alias("wiki"),
         _get("$.parsedcomment", "string").alias("parsedcomment"),
     ]
-    return _emit(body, F.col("_is_object") & _has_meta(), record, [])
+
+
+def change_records(messages: DataFrame) -> DataFrame:
+    """Forwarded record of each readable message: five meta fields and eleven
+    top-level fields. Messages that are not JSON objects, or whose ``meta``
+    lacks one of the five keys, give no row (see :func:`record_rejects`)."""
+    return _emit(with_body(messages), F.col("_is_object") & _has_meta(), _forwarded_record(), [])
+
+
+def _record_reason() -> Column:
+    return F.when(~F.col("_is_object"), F.lit(NOT_JSON)).otherwise(F.lit(NO_META))
+
+
+def records_and_rejects(messages: DataFrame) -> DataFrame:
+    """:func:`change_records` and :func:`record_rejects` in one table: ``record`` or ``reason`` is NULL."""
+    return _record_or_reason(with_body(messages), F.col("_is_object") & _has_meta(),
+                             _forwarded_record(), _record_reason())
 
 
 def record_rejects(messages: DataFrame) -> DataFrame:
     """Messages :func:`change_records` cannot forward, with their position and reason."""
-    body = with_body(messages)
-    reason = F.when(~F.col("_is_object"), F.lit(NOT_JSON)).otherwise(F.lit(NO_META))
     keep = ~(F.col("_is_object") & _has_meta())
-    return _emit(body, keep, [reason.alias("reason")], ["partition", "offset", "value"])
+    return _emit(with_body(messages), keep, [_record_reason().alias("reason")],
+                 ["partition", "offset", "value"])
 
 
-def parse_changes(messages: DataFrame) -> DataFrame:
-    """Typed change events: JSON objects with an integer ``timestamp`` (epoch seconds)."""
-    body = with_body(messages)
-    record = [
+def _typed_event() -> list[Column]:
+    return [
         _integer("$.id").alias("id"),
         _get("$.title", "string").alias("title"),
         _integer("$.timestamp").alias("timestamp"),
@@ -125,15 +142,28 @@ def parse_changes(messages: DataFrame) -> DataFrame:
         _get("$.server_name", "string").alias("server_name"),
         _get("$.wiki", "string").alias("wiki"),
     ]
-    return _emit(body, F.col("_is_object") & _has_integer_timestamp(), record, [])
+
+
+def parse_changes(messages: DataFrame) -> DataFrame:
+    """Typed change events: JSON objects with an integer ``timestamp`` (epoch seconds)."""
+    return _emit(with_body(messages), F.col("_is_object") & _has_integer_timestamp(), _typed_event(), [])
+
+
+def _event_reason() -> Column:
+    return F.when(~F.col("_is_object"), F.lit(NOT_JSON)).otherwise(F.lit(NO_TIMESTAMP))
+
+
+def changes_and_rejects(messages: DataFrame) -> DataFrame:
+    """:func:`parse_changes` and :func:`change_rejects` in one table: ``record`` or ``reason`` is NULL."""
+    return _record_or_reason(with_body(messages), F.col("_is_object") & _has_integer_timestamp(),
+                             _typed_event(), _event_reason())
 
 
 def change_rejects(messages: DataFrame) -> DataFrame:
     """Messages :func:`parse_changes` cannot type: ``not_json`` or ``no_timestamp``."""
-    body = with_body(messages)
-    reason = F.when(~F.col("_is_object"), F.lit(NOT_JSON)).otherwise(F.lit(NO_TIMESTAMP))
     keep = ~(F.col("_is_object") & _has_integer_timestamp())
-    return _emit(body, keep, [reason.alias("reason")], ["partition", "offset", "value"])
+    return _emit(with_body(messages), keep, [_event_reason().alias("reason")],
+                 ["partition", "offset", "value"])
 
 
 def _event_time(unit: str) -> Column:
@@ -229,3 +259,33 @@ def topic_records(records: DataFrame) -> DataFrame:
                       F.encode(F.col("server_name"), "UTF-8").alias("value"))
     return records.select(F.encode(F.col("wiki"), "UTF-8").alias("key"),
                           value.alias("value"), F.array(header).alias("headers"))
+
+
+def with_event_key(messages: DataFrame) -> DataFrame:
+    """Add ``event``, equal for all messages of one event: the text at ``meta.id``, or the
+    message's own place in the feed if it has none."""
+    is_text = F.expr("schema_of_variant(variant_get(_v, '$[0].meta.id'))") == "STRING"
+    own_place = F.concat_ws(":", F.lit("at"), "partition", "offset")
+    event = F.when(F.col("_is_object") & is_text, F.concat(F.lit("id:"), _get("$.meta.id", "string")))
+    return _emit(with_body(messages), F.lit(True), [F.coalesce(event, own_place).alias("event")],
+                 ["partition", "offset", "arrived", "key", "value"])
+
+
+def hourly_page_hits(messages: DataFrame) -> DataFrame:
+    """``win_start`` (epoch milliseconds of the hour), ``wiki`` and ``title`` of every message that has
+    them all. An hour that a long cannot hold in milliseconds is none."""
+    hour = F.expr("try_multiply(_hour, 3600000L)")
+    hits = _emit(with_body(messages), F.col("_is_object") & _has_integer_timestamp(), [
+        F.expr("CAST(floor(CAST(try_variant_get(_v, '$[0].timestamp', 'bigint') AS DECIMAL(20, 0)) / 3600) AS BIGINT)")
+        .alias("_hour"), _get("$.wiki", "string").alias("wiki"), _get("$.title", "string").alias("title")], [])
+    return hits.select(hour.alias("win_start"), "wiki", "title").where(
+        "win_start IS NOT NULL AND wiki IS NOT NULL AND title IS NOT NULL")
+
+
+def page_edits(messages: DataFrame, wiki: str) -> DataFrame:
+    """``title, timestamp`` (epoch seconds) of each edit or creation of an article in one wiki."""
+    keep = (F.col("_is_object") & _has_integer_timestamp() & (_get("$.wiki", "string") == wiki)
+            & (_integer("$.namespace") == 0) & _get("$.type", "string").isin("edit", "new")
+            & _get("$.title", "string").isNotNull())
+    return _emit(with_body(messages), keep, [
+        _get("$.title", "string").alias("title"), _get("$.timestamp", "bigint").alias("timestamp")], [])

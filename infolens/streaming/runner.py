@@ -10,13 +10,19 @@ from __future__ import annotations
 
 import os
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from infolens.sources.tables import CSV_WRITE
 
+# Snapshots of an update table lie in a folder of its name with this ending.
+SNAPSHOTS = "_snapshots"
+COMPACT_EVERY = 20
+
 
 @contextmanager
 def _shuffle_partitions(spark: SparkSession, partitions: int | None):
@@ -81,27 +87,76 @@ def start_topic_sink(records: DataFrame, bootstrap_servers: str, topic: str,
 
 
 def start_update_table(stream: DataFrame, path: str, checkpoint: str,
-                       available_now: bool = False, partitions: int | None = None) -> StreamingQuery:
+                       available_now: bool = False, partitions: int | None = None,
+                       keys: list[str] | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Write each micro-batch of an ``update``-mode aggregate under
-    ``path/batch_id=<n>``; replays overwrite their own batch folder."""
+    ``path/batch_id=<n>``; replays overwrite their own batch folder.
+
+    With ``keys``, every ``compact_every`` batches the current row of each key is also written to
+    a snapshot beside the table. :func:`latest_updates` then reads the newest snapshot and the few
+    batches after it, so its cost follows the number of keys, not that of batches. A batch
+    that is replayed finds its snapshot complete, or writes it again.
+    """
+    spark = stream.sparkSession
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(_numbered(path, "batch_id", batch_id))
+        if keys and (batch_id + 1) % compact_every == 0 and batch_id not in _snapshots(spark, path):
+            rows = latest_updates(spark, path, keys, stream.schema)
+            rows.write.mode("overwrite").parquet(_numbered(path + SNAPSHOTS, "upto", batch_id))
 
     writer = (stream.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    with _shuffle_partitions(stream.sparkSession, partitions):
+    with _shuffle_partitions(spark, partitions):
         return writer.start()
 
 
-def latest_updates(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current value per key from an update table: the row of the latest batch."""
-    rows = spark.read.parquet(path)
-    value_cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*value_cols), "batch_id").alias("_latest"))
-    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in value_cols])
+def _numbered(path: str, name: str, n: int) -> str:
+    return os.path.join(path, f"{name}={n}")
+
+
+def _numbers(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers of the folders ``<name>=<n>`` in a folder, on any file system Spark can reach."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted(int(n.removeprefix(f"{name}=")) for n in names if n.startswith(f"{name}="))
+
+
+def _snapshots(spark: SparkSession, path: str) -> list[int]:
+    """Batches after which a complete snapshot of an update table was taken."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def is_complete(n: int) -> bool:
+        mark = jvm.org.apache.hadoop.fs.Path(os.path.join(_numbered(path + SNAPSHOTS, "upto", n), "_SUCCESS"))
+        return bool(mark.getFileSystem(conf).exists(mark))
+
+    return [n for n in _numbers(spark, path + SNAPSHOTS, "upto") if is_complete(n)]
+
+
+def latest_updates(spark: SparkSession, path: str, keys: list[str],
+                   schema: T.StructType | None = None) -> DataFrame:
+    """Current row per key of an update table: that of the latest batch holding the key.
+    A table without any batch yet needs a ``schema``."""
+    upto = max(_snapshots(spark, path), default=-1)
+    batches = _numbers(spark, path, "batch_id")
+    newer = [n for n in batches if n > upto]
+    schema = schema or spark.read.parquet(_numbered(path, "batch_id", batches[-1])).schema
+    parts = [spark.read.schema(schema).parquet(_numbered(path + SNAPSHOTS, "upto", upto))
+             .withColumn("batch_id", F.lit(upto).cast("long"))] if upto >= 0 else []
+    if newer:
+        with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+        parts.append(spark.read.schema(with_batch).option("basePath", path)
+                     .parquet(*[_numbered(path, "batch_id", n) for n in newer]))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = reduce(DataFrame.unionByName, parts)
+    values = [c for c in schema.fieldNames() if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_latest"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_latest.{c}").alias(c)
+                           for c in schema.fieldNames()])
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:

@@ -18,6 +18,9 @@ BODIES = {
     '{"timestamp": 5}, {"timestamp": 6}': CH.NOT_JSON,
     '{"timestamp": 5} garbage }': CH.NOT_JSON,
     '{"timestamp": 5},"end"': CH.NOT_JSON,
+    '{"timestamp": 5},"end"] junk': CH.NOT_JSON,
+    '{"timestamp": 5}, 7] junk': CH.NOT_JSON,
+    '{"timestamp": 5}] junk': CH.NOT_JSON,
     '[{"timestamp": 5}]': CH.NOT_JSON,
     '{"timestamp": 4, "timestamp": 5}': None,
     '{"timestamp": "5"}': CH.NO_TIMESTAMP,
