@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import logging
 import os
+import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from infolens import schemas
 from infolens.plans import cities as C
@@ -22,6 +24,7 @@ from infolens.plans import films as FI
 from infolens.plans import football as FO
 from infolens.plans import reports as R
 from infolens.plans import skyscrapers as S
+from infolens.plans import unparsed as U
 from infolens.plans.entities import extract_entities
 from infolens.session import checkpoint_root, stream_state_partitions, work_folder
 from infolens.sources import tables as io
@@ -226,6 +229,21 @@ def normalise_coordinates(spark, data_dir):
     return C.coordinates(articles(spark, data_dir))
 
 
+def department_stats(spark, data_dir):
+    """Communes, population, area and density per department, repeated articles counted once."""
+    return C.department_stats(articles(spark, data_dir))
+
+
+def unparsed_values(spark, data_dir):
+    """Infobox texts that no rule reads, with how often each occurs."""
+    return U.unparsed_values(articles(spark, data_dir))
+
+
+def unparsed_shapes(spark, data_dir, limit: int = 10):
+    """The commonest shapes of infobox texts that no rule reads, with an example of each."""
+    return U.unparsed_shapes(U.unparsed_values(articles(spark, data_dir)), limit)
+
+
 # Films
 
 def films(spark, data_dir):
@@ -253,6 +271,20 @@ def film_stats_by_genre(spark, data_dir):
     return FI.stats_by_genre(films(spark, data_dir))
 
 
+def film_stats_by_genre_staged(spark, data_dir):
+    """The genre summary made from the staged table alone; the log tells its time and that of the
+    same summary from the nested dump."""
+    base = work_folder(spark, "film_stats_by_genre_staged")
+    corpus.write_staged(articles(spark, data_dir), os.path.join(base, "articles.parquet"))
+    seconds = {}
+    for source, folder in (("nested dump", data_dir), ("staged table", base)):
+        start = time.perf_counter()
+        summary = _summary(film_stats_by_genre(spark, folder))
+        seconds[source] = round(time.perf_counter() - start, 3)
+    log.warning("film_stats_by_genre: seconds %s", seconds)
+    return summary
+
+
 def film_stats_by_country(spark, data_dir):
     """Film durations per first production country: count, quartiles, extremes."""
     return FI.stats_by_country(films(spark, data_dir))
@@ -420,6 +452,37 @@ REPORT_VIEWS = {
 }
 
 
+# The column of each of these tables that counts articles, players, films or buildings.
+COUNT_COLUMNS = {"general_stats": "n_articles", "articles_dates": "n_articles",
+                 "footballer_stats": "n_players", "films_by_genre": "n_movies", "films": "n_movies",
+                 "skyscrapers": "n_skyscrapers"}
+
+
+def refresh_report_tables(spark, data_dir, out: str | None = None):
+    """Write all six report tables as headered CSV folders under ``out``, overwriting, and
+    return for each its rows and what they count.
+
+    The dump is read once: what the report needs of it is stored under the checkpoint root, and
+    the tables are made from that. Counts are observed while a table is written. The run
+    fails before the other tables change if the first two disagree on the number of articles.
+    """
+    base = work_folder(spark, "refresh_report_tables")
+    out = out or os.path.join(base, "out")
+    corpus.report_articles(articles(spark, data_dir), [FO.FOOTBALLER, FI.FILM, S.SKYSCRAPER]).write.parquet(
+        os.path.join(base, "articles.parquet"))
+    countries(spark, data_dir).write.parquet(os.path.join(base, "countries.parquet"))
+    written = []
+    for name, job in REPORT_VIEWS.items():
+        seen = Observation(name)
+        table = job(spark, base).observe(seen, F.count(F.lit(1)).alias("n_rows"),
+                                         F.coalesce(F.sum(COUNT_COLUMNS[name]), F.lit(0)).alias("n_counted"))
+        io.write_table(table, os.path.join(out, name))
+        written.append((name, seen.get["n_rows"], seen.get["n_counted"]))
+        if name == "articles_dates" and written[0][2] != written[1][2]:
+            raise ValueError(f"general_stats counts {written[0][2]} articles, articles_dates {written[1][2]}")
+    return spark.createDataFrame(written, "table_name string, n_rows long, n_counted long")
+
+
 def register_report_views(spark: SparkSession, data_dir: str) -> list[str]:
     """Compute the report's summary tables once (checkpointed) and expose them
     as temporary views, so report SQL with named parameters runs on them:

@@ -133,3 +133,29 @@ def density_consistency(cities: DataFrame, tolerance: float = 0.05) -> DataFrame
     judged = cities.select("id", "name", "population", "area_km2", "density_km2",
                            computed.alias("computed_density"), gap.alias("relative_gap"))
     return judged.where(F.col("relative_gap") > tolerance)
+
+
+DEPARTMENT_LABEL = "Département"
+
+
+def department_stats(articles: DataFrame) -> DataFrame:
+    """Communes, population, area and density per department, each commune counted once.
+
+    Of an article's rows the latest counts, then the one with the largest population, area and
+    department. Rows are parsed first, so only a few numbers per article are shuffled. Areas are
+    added as decimals: sums of doubles would depend on the order in which tasks finish.
+    """
+    labels = {**{c: CITY_LABELS[c] for c in ("population_str", "superficy_str")}, "department": DEPARTMENT_LABEL}
+    rows = of_type(articles, COMMUNE).select("identifier", "date_modified", *attributes(labels, "infoboxes"))
+    revision = F.struct("date_modified", N.population("population_str").alias("population"),
+                        N.area("superficy_str").alias("area_km2"), "department")
+    communes = rows.groupBy("identifier").agg(F.max(revision).alias("r")).select("r.*")
+    area = F.col("area_km2").cast("decimal(28, 10)")
+    people = F.col("population").cast("long")
+    both = people.isNotNull() & area.isNotNull()
+    sums = communes.groupBy("department").agg(
+        F.count(F.lit(1)).alias("n_communes"), F.sum(people).alias("population"),
+        F.sum(area).cast("double").alias("area_km2"),
+        F.sum(F.when(both, people)).alias("_people"), F.sum(F.when(both, area)).cast("double").alias("_area"))
+    density = F.when(F.col("_area") != 0, F.col("_people") / F.col("_area"))
+    return sums.select("department", "n_communes", "population", "area_km2", density.alias("density_km2"))

@@ -49,6 +49,12 @@ def stage_articles(articles: DataFrame) -> DataFrame:
         n_chars.cast("int").alias("n_chars"), "infoboxes")
 
 
+def report_articles(articles: DataFrame, types: list[str]) -> DataFrame:
+    """The staged table without what the report does not read: infoboxes of other types."""
+    wanted = F.when(F.col("infobox1_name").isin(types), F.slice("infoboxes", 1, 1))
+    return stage_articles(articles).withColumn("infoboxes", wanted)
+
+
 def write_staged(articles: DataFrame, path: str, families: list[str] | None = None) -> None:
     """Write the staged table, overwriting, with rows of one type kept together.
 
