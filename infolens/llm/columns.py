@@ -48,9 +48,8 @@ def line_keys(text: Column) -> Column:
     # lower() is much faster than translate() but also changes letters beyond A-Z.
     folded = F.when(F.length(body) == F.octet_length(body), F.lower(body)).otherwise(
         F.translate(body, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
-    blank = r"[\x20\x09\x0B-\x0D]"
-    ends = F.regexp_replace(folded, rf"\A{blank}+|{blank}+\z", "")
-    return F.split(ends, rf"{blank}*\n{blank}*", -1)
+    # Trimming looks at each character once; a pattern would start anew at every space.
+    return F.transform(F.split(folded, "\n", -1), lambda line: F.btrim(line, F.lit(" \t\x0b\f\r")))
 
 
 def key128(value: Column) -> Column:

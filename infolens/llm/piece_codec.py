@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -18,6 +19,8 @@ BAR = "▁"  # stands for a space in pieces
 _UNIT = re.compile(f"{BAR}+[^{BAR}]*|[^{BAR}]+")
 # Characters indexed at once, and units whose pieces a task remembers.
 INDEX_CHARS, REMEMBERED = 1 << 20, 1 << 19
+# Units with more characters are merged with a heap.
+LONG_UNIT = 256
 _NONE = np.iinfo(np.int32).max
 
 
@@ -143,6 +146,41 @@ class Encoder:
             edges[self.lengths[row] - 1, suffixes[first[row]:last[row]]] = self.ids[row]
         return edges
 
+    def _merge_long(self, edges: np.ndarray, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and lengths of the pieces of one long unit, from a heap of possible merges.
+
+        The rounds for short units make one merge each, which would take time with the square of
+        a unit's length.
+        """
+        n = last - first
+        length, before = [1] * n, list(range(-1, n - 1))
+        heap: list[tuple[int, int, int]] = []
+
+        def offer(at: int) -> None:
+            after = at + length[at]
+            if after < n and (size := length[at] + length[after]) <= self.width:
+                piece = edges[size - 1, first + at]
+                if piece >= 0 and (rank := self.pieces.rank[piece]) < _NONE:
+                    heappush(heap, (int(rank), at, size))
+
+        for at in range(n):
+            offer(at)
+        while heap:
+            _, at, size = heappop(heap)
+            after = at + length[at]
+            # A merge offered before one of its pieces changed no longer fits.
+            if not length[at] or after >= n or length[at] + length[after] != size:
+                continue
+            length[at], length[after] = size, 0
+            if at + size < n:
+                before[at + size] = at
+                offer(at)
+            if before[at] >= 0:
+                offer(before[at])
+        sizes = np.array(length)
+        start = np.flatnonzero(sizes)
+        return start + first, sizes[start]
+
     def _encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Merge neighbouring pieces in each unit, best rank first, leftmost if equal.
 
@@ -157,9 +195,13 @@ class Encoder:
         owner = np.repeat(np.arange(len(units)), np.diff(ends, prepend=-1))
         live = np.ones(len(codes), bool)
         live[ends] = False
+        done = []
+        for k in np.flatnonzero(np.diff(ends, prepend=-1) > LONG_UNIT):
+            first = ends[k - 1] + 1 if k else 0
+            done.append(self._merge_long(edges, int(first), int(ends[k])))
+            live[first:ends[k]] = False
         start = np.flatnonzero(live)
         unit = owner[start]
-        done = []
         while len(start):
             # The end of a piece is the next one's start, or the unit's end.
             end = np.append(start[1:], 0)

@@ -32,6 +32,14 @@ ALLOWED = (r"(?i)^[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}$|^sha(1|256|512)-"
 FILLER = r"(?i)example|placeholder|xxxx|abcdefgh|0123456789|1234567890"
 
 SPAN = "array<struct<kind: string, start: int, end: int, text: string>>"
+# Long arrays are handled in blocks, since appending to an array copies it.
+BLOCK = 256
+
+
+def blocks(array: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` elements; an empty one has no blocks."""
+    starts = F.when(F.size(array) > 0, F.sequence(F.lit(1), F.size(array), F.lit(BLOCK)))
+    return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.slice(array, i, BLOCK))
 
 
 def match_spans(text: Column, pattern: str, kind: str) -> Column:
@@ -43,7 +51,6 @@ def match_spans(text: Column, pattern: str, kind: str) -> Column:
     def positions(found: Column) -> Column:
         gaps = F.transform(F.split(text, pattern, -1), F.length)
         pairs = F.arrays_zip(gaps.alias("gap"), found.alias("text"))
-        zero = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("out"))
 
         def step(state: Column, pair: Column) -> Column:
             begin = state["at"] + pair["gap"]
@@ -52,8 +59,14 @@ def match_spans(text: Column, pattern: str, kind: str) -> Column:
                             pair["text"].alias("text"))
             return F.struct(end.alias("at"), F.concat(state["out"], F.array(span)).alias("out"))
 
+        def add_block(state: Column, block: Column) -> Column:
+            start = F.struct(state["at"].alias("at"), F.array().cast(SPAN).alias("out"))
+            return let(F.aggregate(block, start, step), lambda done: F.struct(
+                done["at"].alias("at"), F.concat(state["out"], F.array(done["out"])).alias("out")))
+
         matched = F.slice(pairs, 1, F.size(found))
-        return F.aggregate(matched, zero, step, lambda state: state["out"])
+        none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("out"))
+        return F.aggregate(let(matched, blocks), none, add_block, lambda state: F.flatten(state["out"]))
 
     found = F.regexp_extract_all(text, F.lit(pattern), 0)
     return F.when(F.regexp_like(text, F.lit(pattern)), let(found, positions)) \
@@ -112,8 +125,8 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     ``assign``, ``access`` and ``hex``, by start and then in that order.
     ``entropy_spans`` holds further strings whose best window exceeds its
     class's limit, unless they are on the allow-list or lie within a pattern
-    match. Windows that touch a placeholder do not count. Null and empty texts have no spans. Rows are independent of each
-    other and nothing is shuffled. Columns of the new names are replaced.
+    match. Windows that touch a placeholder do not count. Null and empty texts have no spans. Rows are
+    independent of each other and nothing is shuffled. Columns of the new names are replaced.
     """
     docs = docs.drop("pattern_spans", "entropy_spans", "_candidates")
     body = F.coalesce(F.col(text), F.lit(""))
@@ -138,9 +151,14 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
                 F.length(part) >= WINDOW) & ~F.regexp_like(part, F.lit(ALLOWED))
                 & (peak_entropy(part) > _entropy_limit(s["text"])))
 
-        return F.filter(candidates, lambda s: ~F.regexp_like(s["text"], F.lit(ALLOWED))
-                        & ~F.exists(base, lambda b: (b["start"] <= s["start"])
-                                    & (s["end"] <= b["end"])) & has_random_part(s))
+        def judge(block: Column) -> Column:
+            first, last = F.get(block, 0)["start"], F.element_at(block, -1)["end"]
+            near = F.filter(base, lambda b: (b["start"] < last) & (first < b["end"]))
+            return let(near, lambda spans: F.filter(block, lambda s: ~F.regexp_like(s["text"], F.lit(ALLOWED))
+                                                    & ~F.exists(spans, lambda b: (b["start"] <= s["start"])
+                                                                & (s["end"] <= b["end"])) & has_random_part(s)))
+
+        return F.flatten(F.transform(blocks(candidates), judge))
 
     marked = with_computed(docs, pattern_spans=let(found, in_order),
                            _candidates=match_spans(body, CANDIDATE, "entropy"))
