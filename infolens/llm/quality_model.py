@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from infolens.llm.word_hashes import _random, chunks, hash_words, texts_of
+from infolens.session import checkpoint_root
 
 # Words fall into TERMS hash buckets. Each bucket has a sparse random index vector of
 # DIMENSIONS numbers, and its word vector sums those of its neighbours in the corpus.
@@ -171,22 +172,41 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def draw_labelled(docs: DataFrame, labels: DataFrame, label: str = "quality", text: str = "text",
+                  rows: int = TRAINING_ROWS, doc_id: str = "doc_id") -> DataFrame:
+    """Texts and labels of about ``rows`` documents that ``labels`` (``doc_id`` and label) covers.
+
+    They are drawn by a hash of the text, and copies with the same label count once. Labels meet only
+    these hashes. The texts of the few documents drawn are then picked out where they are read.
+    """
+    checkpoint_root(docs.sparkSession)
+    digest = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+    known = labels.where(F.col(label).isin(0, 1)).select(doc_id, label)
+    different = (docs.select(doc_id, digest.alias("_digest")).join(known, doc_id)
+                 .groupBy("_digest", label).agg(F.min(doc_id).alias(doc_id)).checkpoint())
+    share = min(1.0, rows / max(1, different.count()))
+    drawn = different.where(F.pmod("_digest", F.lit(1_000_000)) < int(share * 1_000_000))
+    return docs.select(doc_id, text).join(F.broadcast(drawn), doc_id).where(
+        digest == F.col("_digest")).select(text, label)
+
+
 def train_quality_model(labelled: DataFrame, label: str = "quality", text: str = "text",
-                        rows: int = TRAINING_ROWS, corpus: DataFrame | None = None) -> QualityModel:
+                        rows: int = TRAINING_ROWS, corpus: DataFrame | None = None,
+                        drawn: bool = False) -> QualityModel:
     """Learn from about ``rows`` labelled documents, drawn by a hash of their text.
 
     Rows whose label is not 0 or 1 are ignored; null text counts as empty. Copies with the same label
-    count once. Word vectors need no labels and come from all of ``corpus``, by default the
-    labelled documents. They are summed in the tasks. What reaches the driver is bounded
-    by ``rows`` and the number of terms.
+    count once. Rows that :func:`draw_labelled` has chosen are ``drawn`` and all used. Word vectors
+    need no labels and come from all of ``corpus``, by default the labelled documents. They are
+    summed in the tasks. What reaches the driver is bounded by ``rows`` and the number of terms.
     """
     vectors = word_vectors(labelled if corpus is None else corpus, text)
     known = labelled.where(F.col(label).isin(0, 1)).select(
         F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("double").alias("y"))
-    different = known.select(F.xxhash64("text"), "y").distinct().count()
-    share = min(1.0, rows / max(1, different))
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)) \
-        .dropDuplicates(["text", "y"])
+    if not drawn:
+        different = known.select(F.xxhash64("text"), "y").distinct().count()
+        share = min(1.0, rows / max(1, different))
+        known = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, 0):
@@ -194,7 +214,7 @@ def train_quality_model(labelled: DataFrame, label: str = "quality", text: str =
             yield pa.RecordBatch.from_arrays(
                 [pa.array([row.tobytes() for row in x], pa.binary()), batch.column(1)], ["x", "y"])
 
-    learned = drawn.mapInArrow(featurise, "x binary, y double").toArrow()
+    learned = known.dropDuplicates(["text", "y"]).mapInArrow(featurise, "x binary, y double").toArrow()
     x = np.frombuffer(b"".join(learned["x"].to_pylist()), np.float32).reshape(
         -1, DIMENSIONS + SHAPES + 3)
     order = np.lexsort(x.T[-8:])  # the same order on every run, whatever the tasks' order

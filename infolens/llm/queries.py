@@ -14,7 +14,8 @@ from infolens.llm.filter_audit import filter_interactions
 from infolens.llm.near_duplicates import group_near_duplicates
 from infolens.llm.language_id import identify_language, learn_profiles
 from infolens.llm.piece_codec import Pieces, encode_documents, load_pieces
-from infolens.llm.quality_model import QualityModel, score_quality, train_quality_model
+from infolens.llm.quality_model import (
+    QualityModel, draw_labelled, score_quality, train_quality_model)
 from infolens.llm.quality_rules import apply_rules
 from infolens.llm.secret_scan import scan_secrets, span_list
 from infolens.llm.source_mixing import mix_sources
@@ -128,7 +129,8 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The classifier learned from four fifths of the labels, with word vectors from all documents."""
     labels = table(spark, data_dir, "labels").select("doc_id", "quality")
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return train_quality_model(docs.join(labels.where(_remainder(5) != 0), "doc_id"), corpus=docs)
+    drawn = draw_labelled(docs, labels.where(_remainder(5) != 0))
+    return train_quality_model(drawn, corpus=docs, drawn=True)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
