@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from infolens.llm import queries
+from infolens.llm.columns import with_computed
 from infolens.llm.line_dedup import dropped_lines, kept_text
 from infolens.llm.near_duplicates import group_near_duplicates
 from infolens.llm.piece_codec import encode_documents
@@ -25,17 +26,25 @@ MAX_EPOCHS = 16
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    scored = score_quality(docs, queries.quality_model(spark, data_dir))
-    return scored.where(F.col("quality_score") >= queries.QUALITY_THRESHOLD).select(*docs.columns)
+    """Drop documents that the quality classifier rejects. The documents' own columns stay as they are."""
+    plain = docs.toDF(*[f"_{c}" for c in docs.columns])
+    scored = score_quality(plain, queries.quality_model(spark, data_dir), text="_text")
+    kept = scored.where(F.col("quality_score") >= queries.QUALITY_THRESHOLD)
+    return kept.select(*[F.col(f"_{c}").alias(c) for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take lines that three or more documents hold out of all but the last; no document goes."""
-    text = kept_text(F.col("text"), F.col("dropped"))
-    cut = docs.join(dropped_lines(docs), "doc_id", "left").withColumn(
-        "text", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(text))
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Take lines that three or more documents hold out of all but the last; no document goes.
+
+    A document that would lose over half of its text this way is a copy rather than one with
+    repeated lines. It stays whole, so that the next stage can tell what it is a copy of.
+    """
+    marks = dropped_lines(docs).select(F.col("doc_id").alias("_id"), F.col("dropped").alias("_dropped"))
+    left = kept_text(F.col("text"), F.col("_dropped"))
+    cut = with_computed(docs.join(marks, F.col("doc_id") == F.col("_id"), "left"), _left=left)
+    text = F.when(2 * F.length("_left") >= F.length("text"), F.col("_left")).otherwise(F.col("text"))
+    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(
+        *docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,13 +59,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add ``copies``, how often the corpus takes each document to meet the target weights.
+    """Add ``copies``, how often the corpus takes each document to meet the target weights; an
+    input's own column of this name is replaced.
 
     Kinds of source, and languages within them, have weights. The one with most text for its
     weight is taken once, the others more often, so no document with words is lost.
     Sources of one kind and language keep their shares. Weights that would need more than
     ``MAX_EPOCHS`` epochs are met as far as these go.
     """
+    docs = docs.drop("copies")
     kinds = docs.withColumn("_kind", queries.source_kind(F.col("source")))
     mixed = mix_sources(kinds, ["_kind", "lang"], total_share=None, max_epochs=MAX_EPOCHS,
                         weights=queries.mix_weights(spark))
