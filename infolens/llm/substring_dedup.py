@@ -74,8 +74,8 @@ def _find_seeds(batches: Iterator[pa.RecordBatch], length: int,
         seed = np.where(decided, mix(mix(doc.astype(np.uint64)) + start.astype(np.uint64)), seed)
         yield pa.RecordBatch.from_arrays(
             [pa.array(seed.view(np.int64)), pa.array(context.view(np.int64)), pa.array(doc),
-             pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(decided), pa.array(opened)],
-            ["seed", "context", "id", "start", "end", "decided", "open"])
+             pa.array(start << 24 | (end - start) << 2 | decided << 1 | opened)],
+            ["seed", "context", "id", "place"])
 
 
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,12 +85,13 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seed also stands in another context, since single passages may then still be
     shared. Only the first rows of the current seed and context are remembered.
     """
-    names = ["seed", "context", "id", "start", "end", "open", "decided"]
     held: list[np.ndarray] | None = None  # first row of the current seed, then of its context
     told = False  # whether the held seed's first row has been returned as open
     for batch in batches:
-        columns = [batch.column(n).to_numpy(zero_copy_only=False) for n in names]
-        decided = columns.pop()
+        *columns, place = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        start = place >> 24
+        columns += [start, start + (place >> 2 & (1 << 22) - 1), (place & 1).astype(bool)]
+        decided = (place & 2).astype(bool)
         fixed = [c[decided] for c in columns[2:]]
         columns = [c[~decided] for c in columns[:5]]
         old = 0 if held is None else len(held[0])
@@ -120,7 +121,8 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = opened | repeated
         out[:old] &= opened[:old]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate((c[out], f))) for c, f in zip((doc, start, end, opened), fixed)],
+            [pa.array(np.concatenate((c[out], f)).astype(t)) for c, f, t in zip(
+                (doc, start, end, opened), fixed, (np.int64, np.int32, np.int32, bool))],
             ["id", "start", "end", "open"])
 
 
@@ -144,15 +146,16 @@ def _passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
             ["id", "start", "one", "two"])
 
 
-SEED_COLUMNS = ("seed long, context long, id long, start int, end int, decided boolean, "
-                "open boolean")
+# ``place`` is a stretch's first word, its length in 22 bits, and whether it is decided and open.
+# There are many such rows, so they are kept short.
+SEED_COLUMNS = "seed long, context long, id long, place long"
 
 
 def _hot_seeds(source: DataFrame, length: int) -> np.ndarray:
     """Seeds that stand in very many contexts; fewer than ``1 / HOT_SHARE`` of them."""
     none = np.zeros(0, np.uint64)
     counts = (source.sample(SAMPLE, seed=1)
-              .mapInArrow(lambda it: _find_seeds(it, length, none), SEED_COLUMNS).where("not decided")
+              .mapInArrow(lambda it: _find_seeds(it, length, none), SEED_COLUMNS).where("place & 2 = 0")
               .groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_SAMPLED)
               .checkpoint())
     total = counts.agg(F.sum("n")).first()[0] or 0
@@ -160,6 +163,13 @@ def _hot_seeds(source: DataFrame, length: int) -> np.ndarray:
     return np.array([r["seed"] for r in found], np.int64).view(np.uint64)
 
 
+def _known_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``id, text`` of documents with an id; null text is empty. Finding and removing passages both
+    join on this, so that Spark shuffles the texts once for a query that does both."""
+    return docs.where(F.col(doc_id).isNotNull()).select(
+        F.col(doc_id).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+
+
 def repeated_passages(docs: DataFrame, length: int = 20, doc_id: str = "doc_id",
                       text: str = "text") -> DataFrame:
     """Words of passages that occur earlier: ``doc_id, spans``, for documents that have any.
@@ -175,11 +185,10 @@ def repeated_passages(docs: DataFrame, length: int = 20, doc_id: str = "doc_id",
     are all stretches of seeds found in very many contexts.
     """
     checkpoint_root(docs.sparkSession)
-    source = docs.where(F.col(doc_id).isNotNull()).select(
-        F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    source = _known_texts(docs, doc_id, text)
     hot = _hot_seeds(source, length)
     judged = (source.mapInArrow(lambda it: _find_seeds(it, length, hot), SEED_COLUMNS)
-              .repartition("seed").sortWithinPartitions("seed", "context", "id", "start")
+              .repartition("seed").sortWithinPartitions("seed", "context", "id", "place")
               .mapInArrow(_judge, "id long, start int, end int, open boolean").checkpoint())
 
     span = F.struct("start", "end")
@@ -187,13 +196,12 @@ def repeated_passages(docs: DataFrame, length: int = 20, doc_id: str = "doc_id",
     passages = source.join(stretches, "id").select("id", "text", "stretches").mapInArrow(
         lambda it: _passages(it, length), "id long, start int, one long, two long")
     # The earliest of each sub-group, then the earliest of those: no task meets all occurrences.
-    dealt = passages.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)))
-    first = F.rank().over(Window.partitionBy("one", "two", "salt").orderBy("id", "start"))
-    ranked = dealt.withColumn("place", first).checkpoint()
-    earliest = F.rank().over(Window.partitionBy("one", "two").orderBy("id", "start"))
-    later = (ranked.where("place > 1").union(
-        ranked.where("place = 1").withColumn("place", earliest).where("place > 1"))
-        .select("id", "start", (F.col("start") + length).alias("end")))
+    # The others stay in their sub-groups. One plan without a branch computes each passage once.
+    place = F.rank().over(Window.partitionBy("one", "two", "salt").orderBy("id", "start"))
+    salted = passages.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS))).withColumn("place", place)
+    firsts = salted.withColumn("salt", F.when(F.col("place") > 1, F.col("salt")).otherwise(-1))
+    later = (firsts.withColumn("among_firsts", place).where("place > 1 or among_firsts > 1")
+             .select("id", "start", (F.col("start") + length).cast("int").alias("end")))
     return (judged.where("not open").select("id", "start", "end").union(later)
             .groupBy(F.col("id").alias(doc_id)).agg(F.collect_set(span).alias("spans")))
 
@@ -223,6 +231,10 @@ def remove_passages(docs: DataFrame, spans: DataFrame, doc_id: str = "doc_id",
     ``kept`` is the remaining words joined by single spaces; null text has no words.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
-    return (docs.select(doc_id, text).join(spans.select(doc_id, "spans"), doc_id, "left")
-            .mapInArrow(_cut, f"id {kind}, n_words long, n_removed long, kept string")
-            .withColumnRenamed("id", doc_id))
+    found = spans.select(F.col(doc_id).cast("long").alias("id"), "spans")
+    nameless = docs.where(F.col(doc_id).isNull()).select(
+        F.lit(None).cast("long").alias("id"), F.col(text).alias("text"),
+        F.lit(None).cast(found.schema["spans"].dataType).alias("spans"))
+    return (_known_texts(docs, doc_id, text).join(found, "id", "left").union(nameless)
+            .mapInArrow(_cut, "id long, n_words long, n_removed long, kept string")
+            .select(F.col("id").cast(kind).alias(doc_id), "n_words", "n_removed", "kept"))
