@@ -7,9 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from infolens.llm.fingerprints import edited_copy, fingerprint, likeness, with_next_row
 from infolens.llm.line_dedup import dropped_lines, kept_text
-from infolens.llm.columns import lines, with_computed
+from infolens.llm.columns import lines
 from infolens.llm.filter_audit import filter_interactions
 from infolens.llm.near_duplicates import group_near_duplicates
 from infolens.llm.language_id import identify_language, learn_profiles
@@ -45,25 +44,6 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
                         span_list(every).alias("spans"), F.size(extra).alias("n_entropy"))
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, with their likeness.
-
-    The edited copy replaces the document's last half by the start of the next
-    document, which shows how the fingerprint follows an edit.
-    """
-    docs = table(spark, data_dir, "documents").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = with_computed(docs, fingerprint=fingerprint(F.col("text")))
-    both = with_next_row(docs, "doc_id", ["text", "fingerprint"])
-    edited = with_computed(both, edited=edited_copy(F.col("text"), F.col("next_text")))
-    edited = with_computed(edited, edited_fingerprint=fingerprint(F.col("edited")))
-    return edited.select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"),
-        _sha256(F.col("edited")).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
-
-
 def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that a later document also holds, as counts and a digest."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
