@@ -642,7 +642,8 @@ def bot_share_by_wiki(spark, data_dir):
 
 
 def late_change_events(spark, data_dir):
-    """Events dropped as late. The typed events are checkpointed (written once
+    """Events that a continuous windowed count would drop as late, judged by the order of
+    arrival. The typed events are checkpointed (written once
     to the checkpoint root) because the analysis reads them twice: for the
     running maximum within each arrival bucket and for the per-bucket maxima."""
     messages = feed_messages(spark, data_dir)

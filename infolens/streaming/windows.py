@@ -61,7 +61,9 @@ def edits_by_subdomain(messages: DataFrame) -> DataFrame:
 
 def late_events(event_rows: DataFrame, size_seconds: int = 3, delay_seconds: int = 1,
                 buckets: int | None = None) -> DataFrame:
-    """Events a windowed count drops because their window had already closed.
+    """Events that a windowed count drops if each event moves its watermark at once.
+
+    Spark moves the watermark between micro-batches, so a real run drops fewer.
 
     Events are taken in arrival order (``arrived``, then partition, offset).
     An event is late when the largest event time among events that arrived
