@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from infolens import schemas
 from infolens.plans import cities as C
 from infolens.plans import corpus
+from infolens.plans import facts as FA
 from infolens.plans import films as FI
 from infolens.plans import football as FO
+from infolens.plans import profiles as PR
 from infolens.plans import reports as R
 from infolens.plans import skyscrapers as S
 from infolens.plans import unparsed as U
@@ -30,8 +32,10 @@ from infolens.session import checkpoint_root, stream_state_partitions, work_fold
 from infolens.sources import tables as io
 from infolens.sources.feed import feed_file_stream
 from infolens.streaming import changes as CH
+from infolens.streaming import offsets as OF
 from infolens.streaming import pages as PG
 from infolens.streaming import runner
+from infolens.streaming import sessions as SE
 from infolens.streaming import windows as W
 
 log = logging.getLogger("infolens")
@@ -172,6 +176,13 @@ def repeated_articles(spark, data_dir):
     return corpus.repeated_articles(articles(spark, data_dir))
 
 
+def infobox_facts(spark, data_dir, out: str | None = None):
+    """Every infobox field of the dump as one row, written to ``out`` with a folder per infobox type."""
+    path = out or os.path.join(work_folder(spark, "infobox_facts"), "facts")
+    FA.write_facts(articles(spark, data_dir), path)
+    return FA.read_facts(spark, path)
+
+
 # Communes
 
 def raw_city_fields(spark, data_dir):
@@ -356,6 +367,11 @@ def nationality_country_match(spark, data_dir):
     return FO.nationality_matches(footballers(spark, data_dir), countries(spark, data_dir))
 
 
+def unmatched_nationalities(spark, data_dir):
+    """Nationality tokens that match no country, with their players and the nearest country name."""
+    return FO.unmatched_nationalities(footballers(spark, data_dir), countries(spark, data_dir))
+
+
 def footballer_stats(spark, data_dir):
     """Players and mean height per matched country and foot."""
     return FO.footballer_stats(footballers(spark, data_dir), countries(spark, data_dir))
@@ -458,6 +474,24 @@ COUNT_COLUMNS = {"general_stats": "n_articles", "articles_dates": "n_articles",
                  "skyscrapers": "n_skyscrapers"}
 
 
+def _store_report_input(spark: SparkSession, data_dir: str, base: str) -> None:
+    """Read the dump once and store what the report's tables need of it in ``base``."""
+    corpus.report_articles(articles(spark, data_dir), [FO.FOOTBALLER, FI.FILM, S.SKYSCRAPER]).write.parquet(
+        os.path.join(base, "articles.parquet"))
+    countries(spark, data_dir).write.parquet(os.path.join(base, "countries.parquet"))
+
+
+def country_profiles(spark, data_dir, out: str | None = None):
+    """Footballers, films and skyscrapers of every country, also written to ``out`` as a headered
+    CSV folder, overwriting. The dump is read once for all three."""
+    base = work_folder(spark, "country_profiles")
+    _store_report_input(spark, data_dir, base)
+    profiles = _summary(PR.country_profiles(footballers(spark, base), films(spark, base),
+                                            skyscraper_stats(spark, base), countries(spark, base)))
+    io.write_table(profiles.orderBy("country"), out or os.path.join(base, "out"))
+    return profiles.orderBy("country")
+
+
 def refresh_report_tables(spark, data_dir, out: str | None = None):
     """Write all six report tables as headered CSV folders under ``out``, overwriting, and
     return for each its rows and what they count.
@@ -468,9 +502,7 @@ def refresh_report_tables(spark, data_dir, out: str | None = None):
     """
     base = work_folder(spark, "refresh_report_tables")
     out = out or os.path.join(base, "out")
-    corpus.report_articles(articles(spark, data_dir), [FO.FOOTBALLER, FI.FILM, S.SKYSCRAPER]).write.parquet(
-        os.path.join(base, "articles.parquet"))
-    countries(spark, data_dir).write.parquet(os.path.join(base, "countries.parquet"))
+    _store_report_input(spark, data_dir, base)
     written = []
     for name, job in REPORT_VIEWS.items():
         seen = Observation(name)
@@ -636,6 +668,39 @@ def pages_to_refresh(spark, data_dir, folder: str | None = None):
     return PG.outdated_pages(changed, articles(spark, data_dir))
 
 
+def page_edit_totals(spark, data_dir, folder: str | None = None):
+    """Edits, first and last edit, last editor and length of every edited page (stream).
+
+    One stream puts out each event once, a second keeps the totals. With the ``folder`` of an
+    earlier run both go on where they stopped."""
+    base = folder or work_folder(spark, "page_edit_totals")
+    stored, partitions = os.path.join(base, "edits"), stream_state_partitions(spark)
+    edits = PG.new_edits(CH.keyed_edits(feed_stream(spark, data_dir)))
+    runner.run_to_end(runner.start_update_table(edits, stored, os.path.join(base, "edits_checkpoint"),
+                                                available_now=True, partitions=partitions))
+    if not io.exists(spark, stored):
+        return spark.createDataFrame([], PG.page_totals(edits).schema)
+    totals = PG.page_totals(spark.readStream.schema(edits.schema).parquet(os.path.join(stored, "batch_id=*")))
+    path = os.path.join(base, "totals")
+    runner.run_to_end(runner.start_whole_table(totals, path, os.path.join(base, "totals_checkpoint"),
+                                               available_now=True, partitions=partitions))
+    return runner.read_whole_table(spark, path, totals.schema)
+
+
+def edit_sessions(spark, data_dir, pause: int = 3600, folder: str | None = None):
+    """Each contributor's changes in sessions without a pause of more than ``pause`` seconds.
+    The feed's events come through the streams of :func:`deduplicated_feed`."""
+    changes = CH.user_changes(deduplicated_feed(spark, data_dir, folder))
+    return SE.edit_sessions(_summary(changes), pause)
+
+
+def missing_change_ranges(spark, data_dir, folder: str | None = None):
+    """Stretches of source offsets from which no event reached the feed (stream)."""
+    held = _update_table(spark, OF.held_offsets(feed_stream(spark, data_dir)), "held_offsets",
+                         [*OF.SOURCE, "block"], folder)
+    return OF.missing_ranges(held)
+
+
 def bot_share_by_wiki(spark, data_dir):
     """Per wiki: typed change events, those made by bots, and the bots' share."""
     return W.bot_share(CH.parse_changes(feed_messages(spark, data_dir)))

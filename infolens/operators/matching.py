@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from infolens.operators.broadcast import checked_broadcast
 
+NAMES_PER_BLOCK = 256
+
 
 def prefix_candidates(df: DataFrame, key_col: str, reference: DataFrame, ref_col: str,
                       prefix: int = 4, carry: list[str] | None = None,
@@ -66,6 +68,30 @@ def nearest_by_prefix(keys: DataFrame, key_col: str, reference: DataFrame, ref_c
     )
 
 
+def nearest_of_all(df: DataFrame, key_col: str, reference: DataFrame, ref_col: str,
+                   carry: list[str] | None = None) -> DataFrame:
+    """Add to each row the nearest of all reference names, however far, and its ``distance``.
+
+    Names are compared lower-cased; ties go to the smaller name, then the smaller ``carry``
+    columns. Without any name the added columns are NULL. ``df`` must hold distinct rows.
+
+    The reference is cut into blocks of about ``NAMES_PER_BLOCK`` names, each one row. A key meets
+    every block once and keeps one candidate of it, so the rows grow with the blocks, not
+    with the names.
+    """
+    columns = [ref_col, *(carry or [])]
+    names = reference.where(F.col(ref_col).isNotNull()).select(*columns).distinct()
+    blocks = -(-names.count() // NAMES_PER_BLOCK) or 1
+    blocked = names.groupBy(F.pmod(F.xxhash64(ref_col), F.lit(blocks)).cast("int").alias("_block")).agg(
+        F.collect_list(F.struct(F.lower(ref_col).alias("_lower"), *columns)).alias("_names"))
+    candidates = F.transform("_names", lambda n: F.struct(
+        F.levenshtein(F.lower(key_col), n["_lower"]).alias("distance"), *[n[c].alias(c) for c in columns]))
+    met = (df.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+           .join(checked_broadcast(blocked), "_block", "left"))
+    best = met.groupBy(*df.columns).agg(F.min(F.array_min(candidates)).alias("_best"))
+    return best.select(*df.columns, *[F.col(f"_best.{c}").alias(c) for c in [*columns, "distance"]])
+
+
 def translate(df: DataFrame, on: str, reference: DataFrame, ref_col: str, out_col: str,
               out_name: str) -> DataFrame:
     """Replace ``on`` by the reference's ``out_col`` where ``on`` equals ``ref_col``

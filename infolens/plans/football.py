@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from infolens.functions import normalise as N
-from infolens.operators.matching import best_candidate, nearest_by_prefix, prefix_candidates
+from infolens.operators.broadcast import checked_broadcast
+from infolens.operators.matching import (best_candidate, nearest_by_prefix, nearest_of_all,
+                                         prefix_candidates)
 from infolens.plans.entities import extract_entities
 
 FOOTBALLER = "Infobox Footballeur"
@@ -64,6 +66,20 @@ def nationality_matches(players: DataFrame, countries: DataFrame, prefix: int =
                           F.col("english").alias("country_en"), "distance")
 
 
+def unmatched_nationalities(players: DataFrame, countries: DataFrame, prefix: int = 4) -> DataFrame:
+    """Nationality tokens that :func:`nationality_matches` leaves out, with their player rows and
+    the nearest country name at any distance; most players first."""
+    tokens = (players.select(nationality_token("country").alias("nationality")).where("nationality IS NOT NULL")
+              .groupBy("nationality").agg(F.count(F.lit(1)).alias("n_players")))
+    known = countries.where("french IS NOT NULL").select(F.substring("french", 1, prefix).alias("_start")).distinct()
+    lone = (tokens.withColumn("_start", F.substring("nationality", 1, prefix))
+            .join(checked_broadcast(known), "_start", "left_anti").drop("_start"))
+    return (nearest_of_all(lone, "nationality", countries, "french", ["english"])
+            .select("nationality", "n_players", F.col("french").alias("country_fr"),
+                    F.col("english").alias("country_en"), "distance")
+            .orderBy(F.desc("n_players"), "nationality"))
+
+
 def _group_partials(players: DataFrame) -> DataFrame:
     """Per (token, foot): player count, count and exact sum of heights.
 
@@ -79,6 +95,26 @@ def _group_partials(players: DataFrame) -> DataFrame:
                  F.sum(F.col("height").cast("decimal(12,2)")).alias("sum_height")))
 
 
+def _matched_partials(players: DataFrame, countries: DataFrame, prefix: int = 4,
+                      max_distance: int | None = None) -> DataFrame:
+    """:func:`_group_partials` with the English name of the matched country, ``country_en``.
+
+    The partials themselves are matched: one corpus scan, and the per-group pick keeps
+    their partitioning (no further shuffle)."""
+    group = ["nationality", "foot", "n", "n_height", "sum_height"]
+    cands = prefix_candidates(_group_partials(players), "nationality", countries, "french", prefix=prefix,
+                              carry=["english"], max_distance=max_distance)
+    return (cands.groupBy(*group).agg(best_candidate(["english"]).alias("_best"))
+            .select(*group, F.col("_best._carry_english").alias("country_en")))
+
+
+def players_by_country(players: DataFrame, countries: DataFrame) -> DataFrame:
+    """Players of any foot and the mean of their known heights, per matched country."""
+    return _matched_partials(players, countries).groupBy(F.col("country_en").alias("country")).agg(
+        F.sum("n").alias("n_players"),
+        F.try_divide(F.sum("sum_height").cast("double"), F.sum("n_height")).alias("avg_height"))
+
+
 def footballer_stats(players: DataFrame, countries: DataFrame, weight: str = "heights",
                      prefix: int = 4, max_distance: int | None = None) -> DataFrame:
     """Players and mean height per (English country name, foot).
@@ -89,14 +125,7 @@ def footballer_stats(players: DataFrame, countries: DataFrame, weight: str = "he
     weights each (token, foot) group's mean by all its players, heights or
     not, the way the report's table was first computed.
     """
-    # Match the (token, foot) partials themselves: one corpus scan, and the
-    # per-group pick keeps the partials' partitioning (no further shuffle).
-    partials = _group_partials(players)
-    group = ["nationality", "foot", "n", "n_height", "sum_height"]
-    cands = prefix_candidates(partials, "nationality", countries, "french", prefix=prefix,
-                              carry=["english"], max_distance=max_distance)
-    joined = (cands.groupBy(*group).agg(best_candidate(["english"]).alias("_best"))
-              .select(*group, F.col("_best._carry_english").alias("country_en")))
+    joined = _matched_partials(players, countries, prefix, max_distance)
     if weight == "heights":
         avg = F.try_divide(F.sum("sum_height").cast("double"), F.sum("n_height"))
     elif weight == "rows":

@@ -25,7 +25,7 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -38,7 +38,7 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]
     on any file system Spark can reach."""
     for ext, fmt in TABLE_FORMATS:
         path = os.path.join(data_dir, f"{name}.{ext}")
-        if _exists(spark, path):
+        if exists(spark, path):
             return path, fmt
     raise FileNotFoundError(f"no table {name!r} in {data_dir}")
 

@@ -45,6 +45,10 @@ def _integer(path: str) -> Column:
     return F.when(kind == F.lit("BIGINT"), _get(path, "bigint"))
 
 
+def _is_text(path: str) -> Column:
+    return F.expr(f"schema_of_variant(variant_get(_v, '{_in_body(path)}'))") == "STRING"
+
+
 def _present(path: str) -> Column:
     """The key exists (its value may be JSON null)."""
     return F.expr(f"variant_get(_v, '{_in_body(path)}')").isNotNull()
@@ -261,16 +265,49 @@ def topic_records(records: DataFrame) -> DataFrame:
                           value.alias("value"), F.array(header).alias("headers"))
 
 
-def with_event_key(messages: DataFrame) -> DataFrame:
-    """Add ``event``, equal for all messages of one event: the text at ``meta.id``, or the
-    message's own place in the feed if it has none."""
-    is_text = F.expr("schema_of_variant(variant_get(_v, '$[0].meta.id'))") == "STRING"
+def _event_key() -> Column:
+    """Equal for all messages of one event: the text at ``meta.id``, or the message's own place in
+    the feed if it has none."""
     own_place = F.concat_ws(":", F.lit("at"), "partition", "offset")
-    event = F.when(F.col("_is_object") & is_text, F.concat(F.lit("id:"), _get("$.meta.id", "string")))
-    return _emit(with_body(messages), F.lit(True), [F.coalesce(event, own_place).alias("event")],
+    event = F.when(F.col("_is_object") & _is_text("$.meta.id"), F.concat(F.lit("id:"), _get("$.meta.id", "string")))
+    return F.coalesce(event, own_place).alias("event")
+
+
+def with_event_key(messages: DataFrame) -> DataFrame:
+    """Add ``event``, which tells the messages of one event (see :func:`_event_key`)."""
+    return _emit(with_body(messages), F.lit(True), [_event_key()],
                  ["partition", "offset", "arrived", "key", "value"])
 
 
+def keyed_edits(messages: DataFrame) -> DataFrame:
+    """``event``, place and ``edit`` of every message: the page, time, user and new length of an edit
+    or creation, NULL for any other message."""
+    is_edit = (F.col("_is_object") & _has_integer_timestamp() & _get("$.type", "string").isin("edit", "new")
+               & _get("$.wiki", "string").isNotNull() & _get("$.title", "string").isNotNull())
+    edit = F.struct(_get("$.wiki", "string").alias("wiki"), _get("$.title", "string").alias("title"),
+                    _get("$.timestamp", "bigint").alias("timestamp"), _get("$.user", "string").alias("user"),
+                    _integer("$.length.new").alias("length"))
+    return _emit(with_body(messages), F.lit(True), [_event_key(), F.when(is_edit, edit).alias("edit")],
+                 ["partition", "offset", "arrived"])
+
+
+def user_changes(messages: DataFrame) -> DataFrame:
+    """``user, timestamp, wiki, title`` of every change with an integer timestamp and a user."""
+    keep = F.col("_is_object") & _has_integer_timestamp() & _get("$.user", "string").isNotNull()
+    return _emit(with_body(messages), keep, [
+        _get("$.user", "string").alias("user"), _get("$.timestamp", "bigint").alias("timestamp"),
+        _get("$.wiki", "string").alias("wiki"), _get("$.title", "string").alias("title")], [])
+
+
+def source_places(messages: DataFrame) -> DataFrame:
+    """``topic, source_partition, source_offset``: where the source keeps each event that names its place."""
+    partition, offset = _integer("$.meta.partition"), _integer("$.meta.offset")
+    keep = F.col("_is_object") & _is_text("$.meta.topic") & partition.isNotNull() & offset.isNotNull()
+    return _emit(with_body(messages), keep, [
+        _get("$.meta.topic", "string").alias("topic"), partition.alias("source_partition"),
+        offset.alias("source_offset")], [])
+
+
 def hourly_page_hits(messages: DataFrame) -> DataFrame:
     """``win_start`` (epoch milliseconds of the hour), ``wiki`` and ``title`` of every message that has
     them all. An hour that a long cannot hold in milliseconds is none."""

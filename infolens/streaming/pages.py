@@ -65,3 +65,26 @@ def outdated_pages(changed: DataFrame, articles: DataFrame) -> DataFrame:
     return (changed.join(stored, "title", "left").where(F.col("stored_modified").isNull() | older)
             .select("title", F.coalesce("in_dump", F.lit(False)).alias("in_dump"), "stored_modified",
                     "last_changed"))
+
+
+def new_edits(keyed: DataFrame) -> DataFrame:
+    """Each edit of :func:`infolens.streaming.changes.keyed_edits` once, in the micro-batch that
+    first brings its event; of several messages there, the first that arrived counts.
+
+    Rows of later batches change an event's state but are not put out again. All messages of an
+    event are taken to say the same, so it does not matter which batch brings which.
+    """
+    first = F.min(F.struct(*PLACE, "edit")).alias("first")
+    # In a stream this is the time of the micro-batch, the same when the batch is repeated.
+    firsts = (keyed.withColumn("_read", F.current_timestamp())
+              .groupBy("event").agg(first, F.min("_read").alias("_since")))
+    return (firsts.where((F.col("_since") == F.current_timestamp()) & F.col("first.edit").isNotNull())
+            .select(*[F.col(f"first.{c}").alias(c) for c in PLACE], "first.edit.*"))
+
+
+def page_totals(edits: DataFrame) -> DataFrame:
+    """Per page: its edits, the first and last of them, and the last one's user and length."""
+    latest = F.max(F.struct("timestamp", *PLACE, "user", "length"))
+    return edits.groupBy("wiki", "title").agg(
+        F.count(F.lit(1)).alias("n_edits"), F.min("timestamp").alias("first_edited"),
+        F.max("timestamp").alias("last_edited"), latest["user"].alias("last_user"), latest["length"].alias("length"))

@@ -125,15 +125,49 @@ def _numbers(spark: SparkSession, path: str, name: str) -> list[int]:
     return sorted(int(n.removeprefix(f"{name}=")) for n in names if n.startswith(f"{name}="))
 
 
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the job that wrote a folder has finished."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "_SUCCESS"))
+    return bool(mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark))
+
+
 def _snapshots(spark: SparkSession, path: str) -> list[int]:
     """Batches after which a complete snapshot of an update table was taken."""
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    return [n for n in _numbers(spark, path + SNAPSHOTS, "upto")
+            if _is_complete(spark, _numbered(path + SNAPSHOTS, "upto", n))]
+
+
+def start_whole_table(stream: DataFrame, path: str, checkpoint: str, available_now: bool = False,
+                      partitions: int | None = None) -> StreamingQuery:
+    """Write all rows of a running aggregate after each micro-batch, by turns into two copies.
+
+    The stored table is thus never larger than two copies of the result, however many batches
+    there were, and one copy stays whole while the other is written. A repeated batch
+    overwrites its own copy. :func:`read_whole_table` reads the newer one.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        numbered.write.mode("overwrite").parquet(_numbered(path, "copy", batch_id % 2))
+
+    writer = (stream.writeStream.outputMode("complete").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    with _shuffle_partitions(stream.sparkSession, partitions):
+        return writer.start()
 
-    def is_complete(n: int) -> bool:
-        mark = jvm.org.apache.hadoop.fs.Path(os.path.join(_numbered(path + SNAPSHOTS, "upto", n), "_SUCCESS"))
-        return bool(mark.getFileSystem(conf).exists(mark))
 
-    return [n for n in _numbers(spark, path + SNAPSHOTS, "upto") if is_complete(n)]
+def read_whole_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newer complete copy of a table of :func:`start_whole_table`; empty before the first batch."""
+    with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    newest, table = -1, spark.createDataFrame([], schema)
+    for n in _numbers(spark, path, "copy"):
+        if _is_complete(spark, _numbered(path, "copy", n)):
+            rows = spark.read.schema(with_batch).parquet(_numbered(path, "copy", n))
+            one = rows.select("batch_id").first()
+            if one and one[0] > newest:
+                newest, table = one[0], rows.drop("batch_id")
+    return table
 
 
 def latest_updates(spark: SparkSession, path: str, keys: list[str],

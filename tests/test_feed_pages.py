@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 from collections import Counter
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ import pytest
 
 from infolens import jobs, schemas
 from infolens.sources.feed import feed_file_stream
-from infolens.streaming import pages, runner
+from infolens.streaming import offsets, pages, runner, sessions
 from tests.conftest import article, articles_df
 
 FEED_SCHEMA = pa.schema([("partition", pa.int32()), ("offset", pa.int64()),
@@ -116,3 +117,56 @@ def test_pages_changed_after_their_stored_revision(spark, feed):
     got = sorted((r.title, r.in_dump, r.stored_modified is not None, r.last_changed)
                  for r in jobs.pages_to_refresh(spark, feed.data).collect())
     assert got == [("New", False, False, 7), ("Old", True, True, 101), ("Undated", True, False, 3)]
+
+
+def test_page_totals_go_on_in_later_runs(spark, feed, tmp_path):
+    kept, edit = str(tmp_path / "kept"), {"title": "P", "timestamp": 50, "user": "ann", "length": {"new": 7}}
+    assert jobs.page_edit_totals(spark, feed.data, str(tmp_path / "none")).collect() == []
+    feed((0, 1, 10, body("a", **edit)), (0, 1, 10, body("a", **edit)), (1, 1, 9, body("a", **edit)),
+         (0, 2, 11, body("b", **{**edit, "timestamp": 40, "user": "bob"})), (0, 3, 12, body("c", **{**edit, "type": "log"})),
+         (0, 4, 13, body("d", **{**edit, "timestamp": "60"})), (0, 5, 13, body("e", **{**edit, "title": None})), (0, 6, 1, "{"))
+    assert list(map(tuple, jobs.page_edit_totals(spark, feed.data, kept).collect())) == [("frwiki", "P", 2, 40, 50, "ann", 7)]
+    # Nothing new, then a repeated event, a late edit, one that ties for the latest, and another page.
+    assert len(jobs.page_edit_totals(spark, feed.data, kept).collect()) == 1
+    feed((1, 7, 20, body("a", **edit)), (1, 8, 21, body("f", **{**edit, "timestamp": 1})),
+         (1, 9, 22, body("g", **{**edit, "user": None, "length": None})), (1, 10, 22, body("h", **{**edit, "title": "p"})))
+    expected = [("frwiki", "P", 4, 1, 50, None, None), ("frwiki", "p", 1, 50, 50, "ann", 7)]
+    assert sorted(map(tuple, jobs.page_edit_totals(spark, feed.data, kept).collect())) == expected
+    feed((2, 1, 30, body("h", **{**edit, "title": "p"})))
+    assert sorted(map(tuple, jobs.page_edit_totals(spark, feed.data, kept).collect())) == expected
+    assert sorted(os.listdir(f"{kept}/totals")) == ["copy=0", "copy=1"]
+    assert sorted(map(tuple, jobs.page_edit_totals(spark, feed.data).collect())) == expected
+
+
+def test_sessions_equal_a_walk_through_each_history(spark):
+    rng = random.Random(3)
+    rows = [(u, rng.choice([0, 86_400, -86_400, 10 ** 6]) + rng.randint(-900, 900) * 10, rng.choice(["w", None]),
+             rng.choice(["x", "y", None])) for u in ["hot"] * 300 + ["a", "b", "é"] * 12]
+    rows += [("far", t, "w", "x") for t in (-2 ** 63, 2 ** 63 - 1, 2 ** 63 - 1)]
+    expected = []
+    for user in {r[0] for r in rows}:
+        session = []
+        for row in [*sorted((r for r in rows if r[0] == user), key=lambda r: r[1]), None]:
+            if session and (row is None or row[1] - session[-1][1] > 100):
+                pages_seen = {r[2:] for r in session if None not in r[2:]}
+                expected.append((user, session[0][1], session[-1][1], len(session), len(pages_seen)))
+                session = []
+            session.append(row)
+    changes = spark.createDataFrame(rows, "user string, timestamp long, wiki string, title string")
+    assert sorted(map(tuple, sessions.edit_sessions(changes, pause=100).collect())) == sorted(expected)
+
+
+def test_missing_ranges_are_filled_by_late_messages(spark, feed, tmp_path, monkeypatch):
+    monkeypatch.setattr(offsets, "BLOCK_BITS", 2)
+    rng, kept, held = random.Random(5), str(tmp_path / "kept"), set()
+    place = lambda t, p, o: json.dumps({"meta": {"topic": t, "partition": p, "offset": o}})
+    for run in range(3):
+        batch = [(rng.choice("ab"), rng.randint(0, 1), rng.randint(-40, 200)) for _ in range(60)]
+        held |= set(batch)
+        feed(*[(0, 1000 * run + i, i, place(*b)) for i, b in enumerate(batch + batch[:9])],
+             (1, run, 1, place("a", 0, 500.5)), (1, 10 + run, 1, place(7, 0, 900)), (1, 20 + run, 1, "{"))
+        expected = []
+        for source in {h[:2] for h in held}:
+            known = sorted(o for *s, o in held if tuple(s) == source)
+            expected += [(*source, a + 1, b - 1, b - a - 1) for a, b in zip(known, known[1:]) if b - a > 1]
+        assert sorted(map(tuple, jobs.missing_change_ranges(spark, feed.data, kept).collect())) == sorted(expected)
