@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from infolens.llm.columns import let
@@ -61,3 +61,28 @@ def likeness(left: Column, right: Column) -> Column:
 
     return F.when(left == right, 1.0).otherwise(
         let(leaves(left), lambda a: let(leaves(right), lambda b: share(a, b)))).cast("double")
+
+
+def located_edits(df: DataFrame, key: str, left: str, right: str) -> DataFrame:
+    """Where the text behind fingerprint ``left`` differs from that behind ``right``.
+
+    One row per paragraph of the left text that the right one lacks: ``key``, ``section`` and
+    ``paragraph``, both counted from 1. Only sections whose nodes differ are looked into, and none
+    of a pair with equal roots. ``key`` identifies a pair and is never null; a null
+    fingerprint has no paragraphs. Swap the two to find what the right text has gained.
+    """
+    differing = df.where(~F.col(left).eqNullSafe(F.col(right)))
+
+    def sections(column: str) -> DataFrame:
+        found = differing.select(F.col(key).alias("_key"), F.posexplode(F.split(column, r"\|")).alias("section", "_s"))
+        # The first part is the root; an empty text has an empty one after it.
+        return found.where("section > 0 AND _s <> ''").select(
+            "_key", "section", F.substring_index("_s", ":", 1).alias("_node"),
+            F.split(F.substring_index("_s", ":", -1), ",").alias("_leaves"))
+
+    old, new = sections(left), sections(right)
+    lone = old.join(new.select("_key", "_node"), ["_key", "_node"], "left_anti").select(
+        "_key", "section", F.posexplode("_leaves").alias("_p", "_paragraph")).where("_paragraph <> ''")
+    known = new.select("_key", F.explode("_leaves").alias("_paragraph"))
+    return lone.join(known, ["_key", "_paragraph"], "left_anti").select(
+        F.col("_key").alias(key), "section", (F.col("_p") + 1).alias("paragraph"))
