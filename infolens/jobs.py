@@ -32,6 +32,7 @@ from infolens.session import checkpoint_root, stream_state_partitions, work_fold
 from infolens.sources import tables as io
 from infolens.sources.feed import feed_file_stream
 from infolens.streaming import changes as CH
+from infolens.streaming import late as LA
 from infolens.streaming import offsets as OF
 from infolens.streaming import pages as PG
 from infolens.streaming import runner
@@ -627,6 +628,16 @@ def edits_per_wiki_hourly(spark, data_dir, unit: str = "s"):
     return _window_job(spark, data_dir, "edits_per_wiki_hourly", size="1 hour", unit=unit)
 
 
+def window_completeness(spark, data_dir, size: str = "3 seconds", unit: str = "s", folder: str | None = None):
+    """Events counted and events dropped as late, per closed window and wiki (stream).
+    With the ``folder`` of an earlier run the count goes on where that stopped."""
+    path = os.path.join(folder or work_folder(spark, "window_completeness"), "out")
+    runner.run_to_end(LA.start_counts_with_late(
+        CH.events(feed_stream(spark, data_dir), unit), path, path + "_checkpoint", size,
+        available_now=True, partitions=stream_state_partitions(spark)))
+    return LA.window_completeness(spark, path)
+
+
 def window_log_lines(spark, data_dir):
     """One log line per closed three-second window (stream)."""
     return W.window_log_lines(edit_window_counts(spark, data_dir))

@@ -9,6 +9,7 @@ on a replay.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from contextlib import contextmanager
 from functools import reduce
 
@@ -100,24 +101,34 @@ def start_update_table(stream: DataFrame, path: str, checkpoint: str,
     spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_numbered(path, "batch_id", batch_id))
+        batch.write.mode("overwrite").parquet(numbered(path, "batch_id", batch_id))
         if keys and (batch_id + 1) % compact_every == 0 and batch_id not in _snapshots(spark, path):
             rows = latest_updates(spark, path, keys, stream.schema)
-            rows.write.mode("overwrite").parquet(_numbered(path + SNAPSHOTS, "upto", batch_id))
+            rows.write.mode("overwrite").parquet(numbered(path + SNAPSHOTS, "upto", batch_id))
 
-    writer = (stream.writeStream.outputMode("update").foreachBatch(write_batch)
+    return start_batches(stream, write_batch, checkpoint, "update", available_now, partitions=partitions)
+
+
+def start_batches(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str,
+                  mode: str, available_now: bool = False, trigger_seconds: int | None = None,
+                  partitions: int | None = None) -> StreamingQuery:
+    """Hand each micro-batch and its number to ``write_batch``, which must bear repetition."""
+    writer = (stream.writeStream.outputMode(mode).foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    with _shuffle_partitions(spark, partitions):
+    elif trigger_seconds:
+        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
+    with _shuffle_partitions(stream.sparkSession, partitions):
         return writer.start()
 
 
-def _numbered(path: str, name: str, n: int) -> str:
+def numbered(path: str, name: str, n: int) -> str:
+    """The folder ``<name>=<n>`` within a folder."""
     return os.path.join(path, f"{name}={n}")
 
 
-def _numbers(spark: SparkSession, path: str, name: str) -> list[int]:
+def numbers(spark: SparkSession, path: str, name: str) -> list[int]:
     """The numbers of the folders ``<name>=<n>`` in a folder, on any file system Spark can reach."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -125,7 +136,7 @@ def _numbers(spark: SparkSession, path: str, name: str) -> list[int]:
     return sorted(int(n.removeprefix(f"{name}=")) for n in names if n.startswith(f"{name}="))
 
 
-def _is_complete(spark: SparkSession, folder: str) -> bool:
+def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the job that wrote a folder has finished."""
     mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "_SUCCESS"))
     return bool(mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark))
@@ -133,8 +144,8 @@ def _is_complete(spark: SparkSession, folder: str) -> bool:
 
 def _snapshots(spark: SparkSession, path: str) -> list[int]:
     """Batches after which a complete snapshot of an update table was taken."""
-    return [n for n in _numbers(spark, path + SNAPSHOTS, "upto")
-            if _is_complete(spark, _numbered(path + SNAPSHOTS, "upto", n))]
+    return [n for n in numbers(spark, path + SNAPSHOTS, "upto")
+            if is_complete(spark, numbered(path + SNAPSHOTS, "upto", n))]
 
 
 def start_whole_table(stream: DataFrame, path: str, checkpoint: str, available_now: bool = False,
@@ -146,24 +157,19 @@ def start_whole_table(stream: DataFrame, path: str, checkpoint: str, available_n
     overwrites its own copy. :func:`read_whole_table` reads the newer one.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        numbered.write.mode("overwrite").parquet(_numbered(path, "copy", batch_id % 2))
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        rows.write.mode("overwrite").parquet(numbered(path, "copy", batch_id % 2))
 
-    writer = (stream.writeStream.outputMode("complete").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    with _shuffle_partitions(stream.sparkSession, partitions):
-        return writer.start()
+    return start_batches(stream, write_batch, checkpoint, "complete", available_now, partitions=partitions)
 
 
 def read_whole_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The newer complete copy of a table of :func:`start_whole_table`; empty before the first batch."""
     with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     newest, table = -1, spark.createDataFrame([], schema)
-    for n in _numbers(spark, path, "copy"):
-        if _is_complete(spark, _numbered(path, "copy", n)):
-            rows = spark.read.schema(with_batch).parquet(_numbered(path, "copy", n))
+    for n in numbers(spark, path, "copy"):
+        if is_complete(spark, numbered(path, "copy", n)):
+            rows = spark.read.schema(with_batch).parquet(numbered(path, "copy", n))
             one = rows.select("batch_id").first()
             if one and one[0] > newest:
                 newest, table = one[0], rows.drop("batch_id")
@@ -175,15 +181,15 @@ def latest_updates(spark: SparkSession, path: str, keys: list[str],
     """Current row per key of an update table: that of the latest batch holding the key.
     A table without any batch yet needs a ``schema``."""
     upto = max(_snapshots(spark, path), default=-1)
-    batches = _numbers(spark, path, "batch_id")
+    batches = numbers(spark, path, "batch_id")
     newer = [n for n in batches if n > upto]
-    schema = schema or spark.read.parquet(_numbered(path, "batch_id", batches[-1])).schema
-    parts = [spark.read.schema(schema).parquet(_numbered(path + SNAPSHOTS, "upto", upto))
+    schema = schema or spark.read.parquet(numbered(path, "batch_id", batches[-1])).schema
+    parts = [spark.read.schema(schema).parquet(numbered(path + SNAPSHOTS, "upto", upto))
              .withColumn("batch_id", F.lit(upto).cast("long"))] if upto >= 0 else []
     if newer:
         with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
         parts.append(spark.read.schema(with_batch).option("basePath", path)
-                     .parquet(*[_numbered(path, "batch_id", n) for n in newer]))
+                     .parquet(*[numbered(path, "batch_id", n) for n in newer]))
     if not parts:
         return spark.createDataFrame([], schema)
     rows = reduce(DataFrame.unionByName, parts)
