@@ -12,36 +12,45 @@ PIECE = 160
 _PIECES = rf"[^\n.!?]{{1,{PIECE}}}[.!?\n]*|[.!?\n]+"
 # A section is text up to and including a run of blank lines.
 _SECTIONS = r"(?<=\n)\n+"
-# Hex digits kept of a leaf's and of an inner node's digest.
+# Hex digits that a fingerprint shows of a leaf's and of an inner node's digest.
 LEAF_DIGITS, NODE_DIGITS = 8, 16
 
 
-def _digest(text: Column, digits: int) -> Column:
-    return F.substring(F.md5(text), 1, digits)
+def _parent(children: Column) -> Column:
+    """A node's digest, from the whole digests of its children."""
+    return F.md5(F.array_join(children, ""))
 
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text as ``root|section|section...``.
 
-    A section is ``node:paragraph,paragraph...`` and a paragraph its leaves'
-    digests, eight hex digits each. Every piece of the text is in one leaf and a
-    section's node is the digest of its whole text, so equal texts have
-    equal fingerprints and different texts different roots. Comparing two
-    fingerprints from the root down shows the paragraphs and pieces that
-    differ. Null counts as empty; an empty text is a root without sections.
+    A section is ``node:paragraph,paragraph...``, a paragraph ``node/leaves``. Leaves are digests of
+    pieces of text, each inner node is the digest of its children's, and the root also covers
+    the blank lines between sections. So equal texts have equal fingerprints and
+    different texts different roots. Nodes show 16 hex digits and leaves eight.
+    Comparing two fingerprints from the root down shows the paragraphs and
+    pieces that differ. Null counts as empty; an empty text is a root without sections.
     """
-    def leaves(paragraph: Column) -> Column:
-        return F.array_join(F.transform(F.regexp_extract_all(paragraph, F.lit(_PIECES), 0),
-                                        lambda piece: _digest(piece, LEAF_DIGITS)), "")
+    def paragraph(part: Column) -> Column:
+        pieces = F.transform(F.regexp_extract_all(part, F.lit(_PIECES), 0), F.md5)
+        return let(pieces, lambda leaves: F.struct(
+            _parent(leaves).alias("node"),
+            F.array_join(F.transform(leaves, lambda leaf: F.left(leaf, F.lit(LEAF_DIGITS))), "").alias("below")))
 
     def section(part: Column) -> Column:
-        paragraphs = F.array_join(F.transform(F.split(part, r"(?<=\n)"), leaves), ",")
-        return F.concat(_digest(part, NODE_DIGITS), F.lit(":"), paragraphs)
+        parts = F.filter(F.split(part, r"(?<=\n)"), lambda p: p != "")
+        return let(F.transform(parts, paragraph), lambda nodes: F.struct(
+            _parent(nodes["node"]).alias("node"), shown(nodes, "/", ",").alias("below")))
+
+    def shown(nodes: Column, mark: str, between: str) -> Column:
+        return F.array_join(F.transform(nodes, lambda n: F.concat(
+            F.left(n["node"], F.lit(NODE_DIGITS)), F.lit(mark), n["below"])), between)
 
     body = F.coalesce(text, F.lit(""))
     sections = F.transform(F.filter(F.split(body, _SECTIONS), lambda s: s != ""), section)
-    return let(F.array_join(sections, "|"), lambda nodes: F.concat(
-        F.md5(F.concat_ws("|", F.length(body).cast("string"), nodes)), F.lit("|"), nodes))
+    gaps = F.array_join(F.regexp_extract_all(body, F.lit(_SECTIONS), 0), "|")
+    return let(sections, lambda nodes: F.concat(
+        F.md5(F.concat(_parent(nodes["node"]), gaps)), F.lit("|"), shown(nodes, ":", "|")))
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -51,7 +60,7 @@ def likeness(left: Column, right: Column) -> Column:
     fingerprint's count. Fingerprints with equal roots give 1.
     """
     def leaves(value: Column) -> Column:
-        inner = rf"^[0-9a-f]{{32}}\||[0-9a-f]{{{NODE_DIGITS}}}:"
+        inner = rf"^[0-9a-f]{{32}}\||[0-9a-f]{{{NODE_DIGITS}}}[:/]"
         return F.array_distinct(F.regexp_extract_all(
             F.regexp_replace(value, inner, ""), F.lit(f"[0-9a-f]{{{LEAF_DIGITS}}}"), 0))
 
@@ -78,11 +87,12 @@ def located_edits(df: DataFrame, key: str, left: str, right: str) -> DataFrame:
         # The first part is the root; an empty text has an empty one after it.
         return found.where("section > 0 AND _s <> ''").select(
             "_key", "section", F.substring_index("_s", ":", 1).alias("_node"),
-            F.split(F.substring_index("_s", ":", -1), ",").alias("_leaves"))
+            F.transform(F.split(F.substring_index("_s", ":", -1), ","),
+                        lambda p: F.substring_index(p, "/", 1)).alias("_paragraphs"))
 
     old, new = sections(left), sections(right)
     lone = old.join(new.select("_key", "_node"), ["_key", "_node"], "left_anti").select(
-        "_key", "section", F.posexplode("_leaves").alias("_p", "_paragraph")).where("_paragraph <> ''")
-    known = new.select("_key", F.explode("_leaves").alias("_paragraph"))
+        "_key", "section", F.posexplode("_paragraphs").alias("_p", "_paragraph"))
+    known = new.select("_key", F.explode("_paragraphs").alias("_paragraph"))
     return lone.join(known, ["_key", "_paragraph"], "left_anti").select(
         F.col("_key").alias(key), "section", (F.col("_p") + 1).alias("paragraph"))
