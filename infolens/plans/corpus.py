@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from infolens import schemas
+from infolens.operators.broadcast import checked_broadcast
 from infolens.operators.buckets import bucket_index
 from infolens.functions.dates import quarter_label
 from infolens.functions.infobox import entity_type, first_section_fields, with_typed_parts
@@ -157,21 +158,27 @@ def latest_revisions(articles: DataFrame) -> DataFrame:
     """One row per identifier: its latest revision (greatest ``date_modified``,
     then character count and name), with ``n_rows`` the rows it had.
 
-    A keyed maximum, not a window: each task keeps one candidate per
-    identifier before the shuffle, so a heavily repeated identifier never
-    gathers all its rows in one task. The whole row rides in the aggregation
-    buffer, so Spark runs it as a sort-based aggregate (sorting spills to disk).
+    Few identifiers repeat. They are found from the identifiers alone, and only their articles
+    are shuffled; all others go straight from the scan to the result. Among repeated ones the
+    choice is a keyed maximum, not a window: each task keeps one candidate per
+    identifier before the shuffle, so a heavily repeated identifier never gathers
+    all its rows in one task. Articles without an identifier count as copies of one.
     """
     n_chars = (F.col("n_chars") if "n_chars" in articles.columns
                else F.col("version.number_of_characters"))
     others = [c for c in articles.columns if c != "identifier"]
-    ranked = articles.select(
+    repeated = checked_broadcast(articles.groupBy(F.col("identifier").alias("_repeated"))
+                                 .agg(F.count(F.lit(1)).alias("n_rows")).where("n_rows > 1").drop("n_rows"))
+    is_repeated = F.col("identifier").eqNullSafe(F.col("_repeated"))
+    single = articles.join(repeated, is_repeated, "left_anti").withColumn("n_rows", F.lit(1).cast("long"))
+    ranked = articles.join(repeated, is_repeated, "left_semi").select(
         "identifier",
         F.struct(F.col("date_modified").alias("_m"), n_chars.alias("_c"), F.col("name").alias("_n"),
                  F.struct(*others).alias("_row")).alias("_key"))
     best = ranked.groupBy("identifier").agg(F.max("_key").alias("_best"),
                                             F.count(F.lit(1)).alias("n_rows"))
-    return best.select("identifier", *[F.col(f"_best._row.{c}").alias(c) for c in others], "n_rows")
+    latest = best.select("identifier", *[F.col(f"_best._row.{c}").alias(c) for c in others], "n_rows")
+    return single.select(latest.columns).union(latest)
 
 
 def repeated_articles(articles: DataFrame) -> DataFrame:

@@ -209,6 +209,8 @@ def test_latest_revisions_and_repeats(spark):
         article(2, "dated", None, n_chars=1, modified=d1),
         article(3, "alone", None, n_chars=None, modified=None),
     ]
+    nameless = articles_df(spark, [article(None, "a", modified=d1), article(None, "b", modified=d2)])
+    assert [(r.name, r.n_rows) for r in corpus.latest_revisions(nameless).collect()] == [("b", 2)]
     df = articles_df(spark, rows)
     latest = {r.identifier: (r.name, r.n_rows) for r in corpus.latest_revisions(df).collect()}
     assert latest == {1: ("new", 3), 2: ("dated", 2), 3: ("alone", 1)}

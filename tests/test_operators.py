@@ -21,6 +21,9 @@ def test_broadcast_only_within_the_bound(spark):
         assert "BroadcastHashJoin" in _plan(within)
         assert "BroadcastHashJoin" not in _plan(beyond)
         assert within.count() == beyond.count() == 10
+        wide = small.withColumn("text", F.repeat(F.lit("x"), F.lit(100)))  # over 1,000 bytes in all
+        for limit, fits in [(1000, False), (2000, True)]:
+            assert ("BroadcastHashJoin" in _plan(big.join(checked_broadcast(wide, max_bytes=limit), "k"))) == fits
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
