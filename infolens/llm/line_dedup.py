@@ -15,14 +15,15 @@ SALTS = 64
 
 def dropped_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   min_chars: int = 20, min_docs: int = 3) -> DataFrame:
-    """Per document that loses lines: ``doc_id``, ``dropped`` (bitmap), ``n_dropped``.
+    """Per document that loses lines: ``doc_id``, ``kept_lines`` (bitmap), ``n_dropped``.
 
     Lines are compared without outer white space and case of A-Z. A line of at
     least ``min_chars`` characters that at least ``min_docs`` documents hold is
     kept only in the largest ``doc_id`` holding it, there at each place. The
-    bitmap is an array of longs: bit *i* of element *g* stands for line
-    ``32 g + i``. Rows that share an id count as one document; rows without an
-    id neither count nor lose lines.
+    bitmap has a bit for each line, set if the line is kept, in words of 64 lines. Words
+    that keep every line are left out: each element has the number of such words
+    ``skip``-ped before it and its own ``bits``. Rows that share an id count as one
+    document; rows without an id neither count nor lose lines.
 
     Only hashes travel. They are range-partitioned by hash and sub-group, and sorted
     by document and position, so one pass meets each sub-group's first occurrence.
@@ -48,22 +49,26 @@ def dropped_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
               .where(F.col("n") >= min_docs)
               .select("line", "keeper", F.explode("salts").alias("salt")))
     bits = (places.join(common, ["line", "salt"]).where(F.col("doc") < F.col("keeper"))
-            .groupBy("doc", F.shiftright("at", 5).alias("group"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, at & 31)")).alias("bits")))
-    by_group = F.map_from_entries(F.col("entries"))
-    dense = let(by_group, lambda m: F.transform(
-        F.sequence(F.lit(0), F.col("last")), lambda g: F.coalesce(m[g], F.lit(0).cast("long"))))
+            .groupBy("doc", F.shiftright("at", 6).alias("word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, at & 63)")).alias("bits")))
+    bitmap = let(F.array_sort("words"), lambda words: F.transform(words, lambda w, i: F.struct(
+        (w["word"] - F.coalesce(F.get(words, i - 1)["word"], F.lit(-1)) - 1).alias("skip"),
+        F.bitwise_not(w["bits"]).alias("bits"))))
     return (bits.groupBy(F.col("doc").alias(doc_id))
-            .agg(F.collect_list(F.struct("group", "bits")).alias("entries"),
-                 F.max("group").alias("last"), F.sum(F.bit_count("bits")).alias("n_dropped"))
-            .select(doc_id, dense.alias("dropped"), "n_dropped"))
+            .agg(F.collect_list(F.struct("word", "bits")).alias("words"),
+                 F.sum(F.bit_count("bits")).alias("n_dropped"))
+            .select(doc_id, bitmap.alias("kept_lines"), "n_dropped"))
 
 
-def kept_text(text: Column, dropped: Column) -> Column:
-    """The text without the lines that a bitmap of :func:`dropped_lines` marks; null marks none."""
-    def is_kept(i: Column) -> Column:
-        bits = F.coalesce(F.get(dropped, F.shiftright(i, 5)), F.lit(0).cast("long"))
-        return F.call_function("shiftright", bits, i.bitwiseAND(31)).bitwiseAND(1) == 0
+def kept_text(text: Column, kept_lines: Column) -> Column:
+    """The lines of a text that a bitmap of :func:`dropped_lines` keeps; null keeps the text whole."""
+    all_kept = F.lit(-1).cast("long")
+    every_word = F.flatten(F.transform(kept_lines, lambda w: F.concat(
+        F.array_repeat(all_kept, w["skip"]), F.array(w["bits"]))))
 
-    kept = let(lines(text), lambda all_lines: F.filter(all_lines, lambda _, i: is_kept(i)))
-    return F.when(dropped.isNull(), F.coalesce(text, F.lit(""))).otherwise(F.array_join(kept, "\n"))
+    def is_kept(words: Column, i: Column) -> Column:
+        word = F.coalesce(F.get(words, F.shiftright(i, 6)), all_kept)
+        return F.call_function("shiftright", word, i.bitwiseAND(63)).bitwiseAND(1) == 1
+
+    kept = let(every_word, lambda words: F.filter(lines(text), lambda _, i: is_kept(words, i)))
+    return F.when(kept_lines.isNull(), F.coalesce(text, F.lit(""))).otherwise(F.array_join(kept, "\n"))

@@ -51,7 +51,7 @@ def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select(
         "doc_id", F.size(lines(F.col("text"))).cast("long").alias("n_lines"),
         F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
-        _sha256(kept_text(F.col("text"), F.col("dropped"))).alias("kept_sha256"))
+        _sha256(kept_text(F.col("text"), F.col("kept_lines"))).alias("kept_sha256"))
 
 
 # Shares of the training mix by kind of source, then by language.
