@@ -39,8 +39,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     A document that would lose over half of its text this way is a copy rather than one with
     repeated lines. It stays whole, so that the next stage can tell what it is a copy of.
     """
-    marks = dropped_lines(docs).select(F.col("doc_id").alias("_id"), F.col("dropped").alias("_dropped"))
-    left = kept_text(F.col("text"), F.col("_dropped"))
+    marks = dropped_lines(docs).select(F.col("doc_id").alias("_id"), F.col("kept_lines").alias("_kept_lines"))
+    left = kept_text(F.col("text"), F.col("_kept_lines"))
     cut = with_computed(docs.join(marks, F.col("doc_id") == F.col("_id"), "left"), _left=left)
     text = F.when(2 * F.length("_left") >= F.length("text"), F.col("_left")).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(
